@@ -202,8 +202,8 @@ WIN_FEATURES = [
 ]
 
 
-def enhanced_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Add the seven win-model features to every processed entry.
+def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Processed entries with the seven win-model features added.
 
     Rolling windows include the current race, as the win-model history does.
     Missing temperature and a one-entry consistency take exact whole-table
@@ -222,10 +222,19 @@ def enhanced_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
         "Constructor_Form": W.rolling_mean(["constructorId"], ENTRY_ORDER, "points", 3),
     })
     cons_median = column_stats(e, ["Driver_Consistency"], "median")["Driver_Consistency"]
-    e = e.withColumn(
+    return e.withColumn(
         "Driver_Consistency", F.coalesce("Driver_Consistency", F.lit(cons_median).cast("double"))
     )
-    return e.select("resultId", *WIN_FEATURES, "win")
+
+
+def enhanced_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
+    """The seven win-model features and the win label of every processed entry."""
+    return win_feature_entries(processed, circuits).select("resultId", *WIN_FEATURES, "win")
+
+
+def feature_history(t: dict[str, DataFrame]) -> DataFrame:
+    """Processed entry columns together with the win-model features, one row per result."""
+    return win_feature_entries(processed_entries(t), t["circuits"])
 
 
 ENHANCED_CTE = f"""
@@ -250,6 +259,13 @@ FROM e
 
 ENHANCED_WIN_FEATURES_SQL = f"SELECT * FROM ({ENHANCED_CTE})"
 
+# Enhanced features joined to processed entry columns on resultId.
+FEATURE_HISTORY_CTE = f"""
+SELECT p.*, e.Quali_Race_Delta, e.Track_Difficulty, e.Weather_Impact, e.Driver_Consistency,
+  e.Constructor_Form, e.Avg_Stint_Length
+FROM ({PROCESSED_CTE}) p JOIN ({ENHANCED_CTE}) e ON p.resultId = e.resultId
+"""
+
 
 # --------------------------------------------------------------------------
 # Form features for finishing-position models (since 2018)
