@@ -38,26 +38,32 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int = 64, descending: bool
     return out, "_qb"
 
 
-def _offsets(df: DataFrame, bucket: str, weight: Column | None = None) -> DataFrame:
-    """Exclusive prefix totals of bucket sizes; the bucket table is small."""
-    w = weight if weight is not None else F.lit(1)
-    sizes = df.groupBy(bucket).agg(F.sum(w).alias("_size"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+def _offsets(df: DataFrame, bucket: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exclusive prefix totals of bucket sizes within each group; the table is small."""
+    sizes = df.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(*by, bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], bucket: Column, name: str = "rank") -> DataFrame:
-    """Exact 1-based row number of every row in a total order.
+def global_rank(
+    df: DataFrame,
+    order: Sequence[Column],
+    bucket: Column,
+    name: str = "rank",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Exact 1-based row number of every row in a total order (within ``by`` groups).
 
     ``bucket`` must be monotone in ``order``: a row in a smaller bucket always
-    sorts first. The bucket totals table is bounded by the number of buckets,
-    so it is broadcast.
+    sorts first. The window then runs per (group, bucket), so a group as
+    large as the whole table is still spread over many tasks. The table of
+    bucket totals is bounded by groups x buckets and is broadcast.
     """
     withb = df.withColumn("_bucket", bucket)
-    offs = _offsets(withb, "_bucket")
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    offs = _offsets(withb, "_bucket", by)
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
     return (
-        withb.join(F.broadcast(offs), "_bucket")
+        withb.join(F.broadcast(offs), [*by, "_bucket"])
         .withColumn(name, (F.row_number().over(w) + F.col("_offset")).cast("long"))
         .drop("_bucket", "_offset")
     )
