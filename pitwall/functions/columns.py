@@ -195,13 +195,9 @@ def parse_duration_seconds(col: ColumnOrName) -> Column:
 
 
 def parse_double(col: ColumnOrName) -> Column:
-    """Text to double: surrounding space ignored; non-numbers and NaN become NULL."""
-    c = _c(col)
-    trimmed = F.trim(c.cast("string"))
-    number = F.when(
-        trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), trimmed.try_cast("double")
-    )
-    return number
+    """Decimal text to double: surrounding space ignored; anything else becomes NULL."""
+    trimmed = F.trim(_c(col).cast("string"))
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), trimmed.try_cast("double"))
 
 
 def nan_to_null(col: ColumnOrName) -> Column:
