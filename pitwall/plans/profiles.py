@@ -494,6 +494,8 @@ def column_defaults(df: DataFrame, numeric=DEFAULT_NUMERIC_COLUMNS, text=DEFAULT
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("numeric_default"), F.lit(None).cast("string").alias("text_default"))
         for c in numeric
     ])))
+    if not text:
+        return num_rows
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in text
     ]))).where(F.col("value").isNotNull())
