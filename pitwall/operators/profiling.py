@@ -61,30 +61,29 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 
     r is NULL when fewer than two rows are complete or a column is constant on
-    them. Each unordered pair is computed once and mirrored, so r(a, b) equals
-    r(b, a) exactly.
+    them. Each row is spread into one (pair, x, y) record per unordered pair,
+    and the records are aggregated per pair with map-side partial sums, so
+    the work is one small aggregate rather than one very wide one. Each pair
+    is computed once and mirrored, so r(a, b) equals r(b, a) exactly.
     """
-    xs = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            k = f"{i}_{j}"
-            aggs += [
-                F.count(F.when(xs[a].isNotNull() & xs[b].isNotNull(), F.lit(1))).alias(f"n{k}"),
-                F.regr_sxy(xs[b], xs[a]).alias(f"sxy{k}"),
-                F.regr_sxx(xs[b], xs[a]).alias(f"sxx{k}"),
-                F.regr_syy(xs[b], xs[a]).alias(f"syy{k}"),
-            ]
-            pairs.append((a, b, k))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"sxy{k}") / denom)))
-        for x, y in {(a, b), (b, a)}:
-            structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"n{k}").cast("long").alias("pairs"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    xs = [nan_to_null(F.col(c).cast("double")) for c in cols]
+    spread = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), xs[i].alias("x"), xs[j].alias("y")) for i, j in pairs
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = spread.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("pairs"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, j, cols[i], cols[j]) for i, j in pairs] + [(i, j, cols[j], cols[i]) for i, j in pairs if i != j],
+        "i int, j int, col_a string, col_b string",
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / denom)))
+    # The pair-name table has one row per ordered column pair.
+    out = names.join(F.broadcast(stats.select("i", "j", "pairs", r.alias("r"))), ["i", "j"], "left")
+    return out.select("col_a", "col_b", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "r")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

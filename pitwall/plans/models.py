@@ -14,13 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import unit_hash
+from pitwall.operators.ml_steps import MedianImputer
 from pitwall.plans import entries as E
 from pitwall.plans import evaluation as V
 from pitwall.sources.tables import once, read_tables, write_table
@@ -55,7 +56,7 @@ def feature_stages(numeric: Sequence[str], categorical: Sequence[str] = (), scal
     casts = ", ".join(f"nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS `{_num(c)}`" for c in numeric)
     cats = "".join(f", CAST(`{c}` AS STRING) AS `{c}__txt`" for c in categorical)
     stages: list = [SQLTransformer(statement=f"SELECT *, {casts}{cats} FROM __THIS__")]
-    stages.append(Imputer(inputCols=[_num(c) for c in numeric], outputCols=[_imp(c) for c in numeric], strategy="median"))
+    stages.append(MedianImputer(inputCols=[_num(c) for c in numeric], outputCols=[_imp(c) for c in numeric]))
     numeric_vec = VectorAssembler(inputCols=[_imp(c) for c in numeric], outputCol="numeric_features", handleInvalid="keep")
     stages.append(numeric_vec)
     num_out = "numeric_features"
@@ -268,7 +269,10 @@ def last_races_split(df: DataFrame, races: DataFrame, test_share: float = 0.2, v
     present = races.select("raceId", "date").join(df.select("raceId").distinct(), "raceId", "left_semi")
     n = present.count()
     n_train = int(math.floor(round((1 - test_share) * n, 9)))
-    n_fit = n_train - int(math.floor(round(valid_share * n_train, 9)))
+    n_valid = int(math.floor(round(valid_share * n_train, 9)))
+    if valid_share > 0 and n_train >= 2:
+        n_valid = max(1, n_valid)
+    n_fit = n_train - n_valid
     # One row per race: numbering the calendar is cheap.
     num = present.withColumn("_k", F.row_number().over(Window.orderBy("date", "raceId")))
     role = F.when(F.col("_k") > n_train, "test").when(F.col("_k") > n_fit, "valid").otherwise("train")
@@ -304,8 +308,10 @@ def train_position_regressor(spark: SparkSession, root: str, rounds: int = 200)
         fit_rows = rows.where(F.col("split") != "test")
         gbt = GBTRegressor(
             featuresCol="features", labelCol="positionOrder", maxIter=rounds, maxDepth=5, stepSize=0.1,
-            lossType="squared", validationIndicatorCol="is_valid", seed=SEED,
+            lossType="squared", seed=SEED,
         )
+        if fit_rows.where("is_valid").limit(1).count() > 0:
+            gbt.setValidationIndicatorCol("is_valid")
         model = Pipeline(stages=[*feature_stages(POSITION_NUMERIC, POSITION_CATEGORICAL), gbt]).fit(fit_rows)
         save_pipeline(model, output_path(spark, root, "position_pipeline"))
         scored = model.transform(rows.where(F.col("split") == "test"))
