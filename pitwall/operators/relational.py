@@ -28,16 +28,18 @@ def join_with_suffixes(
     return left.select(*lsel).join(right.select(*rsel), on=on, how=how)
 
 
-def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
+def pit_stop_summary(pit_stops: DataFrame, by=("driverId",)) -> DataFrame:
     """Per (raceId, driverId): stop count, total and longest stationary time.
 
-    Repeated deliveries count once. Partial aggregation runs map-side before
-    the shuffle on the two keys.
+    Repeated deliveries count once. Stops are hash-partitioned once on ``by``
+    (a subset of the keys, by default the driver, matching per-driver plans),
+    and the de-duplication, the aggregation and a later join on the keys all
+    reuse that partitioning.
     """
     from pitwall.sources.tables import once
 
     return (
-        once(pit_stops, "pit_stops", ["milliseconds"])
+        once(pit_stops, "pit_stops", ["milliseconds"], by=list(by))
         .groupBy("raceId", "driverId")
         .agg(
             F.count("stop").alias("pit_stop_count"),

@@ -67,7 +67,8 @@ def pre_race_form_and_stops(t: dict[str, DataFrame], since: int = 2018) -> DataF
     The year filter is applied to races before the per-driver window.
     """
     races = t["races"].where(F.col("year") >= since).select("raceId", "year", "date")
-    entries = once(t["race_results"], "race_results", ["raceId", "driverId", "positionOrder"]).join(races, "raceId")
+    entries = once(t["race_results"], "race_results", ["raceId", "driverId", "positionOrder"], by=["driverId"])
+    entries = entries.join(races, "raceId")
     entries = entries.withColumn(
         "prior_form", W.prior_rolling_mean(["driverId"], ENTRY_ORDER, "positionOrder", 3)
     )

@@ -126,15 +126,22 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return code == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def once(df: DataFrame, table: str, cols=None) -> DataFrame:
+def once(df: DataFrame, table: str, cols=None, by=None) -> DataFrame:
     """Rows of a fact table with repeated deliveries counted once.
 
     Projects ``cols`` first (keeping the copy key), so the scan and the
-    shuffle carry only the needed columns.
+    shuffle carry only the needed columns. ``by`` names the key the next
+    step groups, windows or joins on: rows are hash-partitioned on it once,
+    and since copies agree on it, the de-duplication and the next step both
+    run on that single shuffle.
     """
     key = list(COPY_KEYS[table])
     if cols is not None:
-        df = df.select(*dict.fromkeys([*key, *cols]))
+        df = df.select(*dict.fromkeys([*key, *(by or []), *cols]))
+    if by:
+        # Copies agree on every column, so adding ``by`` to the key changes
+        # nothing but lets the de-duplication reuse the partitioning.
+        return df.repartition(*by).dropDuplicates(list(dict.fromkeys([*by, *key])))
     return df.dropDuplicates(key)
 
 
