@@ -130,16 +130,24 @@ def samples_in_laps(samples: DataFrame, laps: DataFrame, keys: Sequence[str] = D
     lap_min = laps.withColumn(
         "_m", F.explode(F.sequence(minute_index(F.col("lap_start")), minute_index(F.col("lap_end"))))
     )
-    pts = samples.withColumn("_m", minute_index(F.col("t")))
+    pts = samples if "_m" in samples.columns else samples.withColumn("_m", minute_index(F.col("t")))
     on = [*keys, "_m"]
     joined = pts.join(lap_min, on)
     return joined.where((F.col("t") >= F.col("lap_start")) & (F.col("t") < F.col("lap_end"))).drop("_m")
 
 
+def telemetry_by_minute(telemetry: DataFrame, cols) -> DataFrame:
+    """Telemetry once per delivery with its minute index, clustered by
+    (driver, session, minute): the de-duplication and the join to laps share
+    one shuffle, and a driver's samples spread over their minutes."""
+    with_minute = telemetry.withColumn("_m", minute_index(F.col("t")))
+    return once(with_minute, "telemetry", cols, by=[*DRIVER_KEY, "_m"])
+
+
 def fastest_lap_telemetry(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Telemetry samples within each driver's fastest lap of every session."""
     best = fastest_laps(laps).select(*DRIVER_KEY, "lap_number", "lap_start", "lap_end")
-    tel = once(telemetry, "telemetry", ["Speed", "Throttle", "Brake", "nGear"])
+    tel = telemetry_by_minute(telemetry, ["Speed", "Throttle", "Brake", "nGear"])
     return samples_in_laps(tel, best).select(*DRIVER_KEY, "lap_number", "t", "Speed", "Throttle", "Brake", "nGear")
 
 
@@ -159,7 +167,7 @@ FROM s JOIN b ON s.year = b.year AND s.event = b.event AND s.session = b.session
 def lap_telemetry_summary(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per lap: samples, top and mean speed (NaN ignored), mean throttle and braking share."""
     lp = once(laps, "laps", ["lap_start", "lap_end"])
-    tel = once(telemetry, "telemetry", ["Speed", "Throttle", "Brake"])
+    tel = telemetry_by_minute(telemetry, ["Speed", "Throttle", "Brake"])
     j = samples_in_laps(tel, lp)
     speed = nan_to_null("Speed")
     return j.groupBy(*DRIVER_KEY, "lap_number").agg(

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -39,11 +39,30 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0)) for x in r)
+
+
 def rows(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in df[list(cols)].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_row(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+            if not math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+            if not math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(spark_df, root: str, sql: str, cols=None):
@@ -54,4 +73,4 @@ def assert_same(spark_df, root: str, sql: str, cols=None):
     g, w = rows(got, cols), rows(want, cols)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert same_row(a, b), f"{a} != {b}"

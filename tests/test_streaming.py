@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwall.sources.tables import read_table
 from pitwall.streaming import jobs as J
-from tests.oracle import assert_same, rows
+from tests.oracle import assert_same, rows, same_row
 
 CASES = [
     (J.stream_lap_board_job, J.STREAM_LAP_BOARD_SQL),
@@ -42,7 +42,8 @@ def test_restart_resumes_without_loss_or_double_count(spark, odd, tmp_path):
     got = J.run_aggregate(spark, f"{landing}/*", "laps", J.lap_board, J.DRIVER_KEY, J.LAP_BOARD_COLUMNS, work)
     want = J.lap_board(read_table(spark, odd, "laps"))
     cols = J.LAP_BOARD_COLUMNS
-    assert rows(got.toPandas(), cols) == rows(want.toPandas(), cols)
+    g, w = rows(got.toPandas(), cols), rows(want.toPandas(), cols)
+    assert len(g) == len(w) and all(same_row(a, b) for a, b in zip(g, w))
 
 
 def test_feed_upsert_replaces_superseded_fetch(spark, tmp_path):
