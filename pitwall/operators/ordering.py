@@ -92,3 +92,10 @@ def running_totals(
     out = withb.join(F.broadcast(offs), b)
     out = out.withColumns({f"{prefix}{c}": F.sum(c).over(w) + F.col(f"_o_{c}") for c in value_cols})
     return out.drop(b, *[f"_o_{c}" for c in value_cols])
+
+
+def number_by_date(df: DataFrame, date_col: str = "date", key: str = "raceId", name: str = "race_number") -> DataFrame:
+    """0-based number of every row in (date, key) order, ranked per calendar year
+    and offset by the sizes of earlier years."""
+    out = global_rank(df, [F.col(date_col), F.col(key)], F.year(F.col(date_col)), name)
+    return out.withColumn(name, F.col(name) - 1)

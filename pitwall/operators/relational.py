@@ -94,3 +94,23 @@ def expand_scenarios(drivers: DataFrame, scenarios: DataFrame, broadcast_limit:
 def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Distinct combinations of the given columns."""
     return df.select(*cols).distinct()
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:
+    """Sort by keys; missing values go last in either direction."""
+    asc = [ascending] * len(keys) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(k).asc_nulls_last() if a else F.col(k).desc_nulls_last() for k, a in zip(keys, asc)]
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, keys: Sequence[str], k: int, ascending: Sequence[bool] | bool = True) -> DataFrame:
+    """The first k rows in key order; Spark keeps at most k rows per task while sorting."""
+    return sort_rows(df, keys, ascending).limit(k)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; absent columns become NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

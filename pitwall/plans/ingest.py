@@ -48,9 +48,13 @@ def load_race_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
         path = f"{out}/{name}"
         write_table(df, path)
         stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-        total = stored.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = stored.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        counts.append(total.join(distinct, how="inner").select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))
+        # Group equal rows: the group sizes add up to the rows, the groups are the distinct rows.
+        groups = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("_n"))
+        counts.append(groups.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        ))
     return reduce(DataFrame.unionByName, counts)
 
 

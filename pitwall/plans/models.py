@@ -10,6 +10,7 @@ trained with. Splits are by race, so no race contributes to both sides.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import unit_hash
 from pitwall.operators.ml_steps import MedianImputer
+from pitwall.operators.ordering import global_rank, hash_bucket, number_by_date
 from pitwall.plans import entries as E
 from pitwall.plans import evaluation as V
 from pitwall.sources.tables import once, read_tables, write_table
@@ -121,12 +123,13 @@ def slot_names(model: PipelineModel, sample: DataFrame) -> list[str]:
 def race_holdout(df: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Mark entries of the ceil(share x races) races with the largest raceId hash as 'test'.
 
-    The per-race table is small; the cut is found with a per-race ranking on it.
+    Races are ranked by hash within hash buckets, so no single task ranks
+    the whole calendar.
     """
     races = df.select("raceId").distinct().withColumn("_h", unit_hash("raceId", seed))
     n = races.count()
     k = int(math.ceil(round(test_share * n, 9)))
-    ranked = races.withColumn("_r", F.row_number().over(Window.orderBy(F.col("_h").desc(), F.col("raceId").desc())))
+    ranked = global_rank(races, [F.col("_h").desc(), F.col("raceId").desc()], hash_bucket(F.col("_h"), 6, True), "_r")
     marks = ranked.select("raceId", F.when(F.col("_r") <= k, "test").otherwise("train").alias("split"))
     return df.join(marks, "raceId")
 
@@ -148,21 +151,28 @@ def _class_weights(train: DataFrame) -> tuple[float, float, float]:
     return w0, w1, pos
 
 
+def with_class_weights(train: DataFrame) -> DataFrame:
+    """Training rows with the two weight columns the classifiers fit with:
+    balanced (total / (2 x class count)) and positive (negatives / positives
+    for winners, 1 otherwise). Weights are used when fitting only, so they are
+    not part of the stored pipeline."""
+    w0, w1, pos = _class_weights(train)
+    return train.withColumns({
+        "balanced_weight": F.when(F.col("win") == 1, F.lit(w1)).otherwise(F.lit(w0)),
+        "positive_weight": F.when(F.col("win") == 1, F.lit(pos)).otherwise(F.lit(1.0)),
+    })
+
+
 def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150) -> dict[str, Pipeline]:
     """The three win classifiers, each behind the same feature steps.
 
     Logistic regression: at most 1000 iterations, class-balanced weights and
     an L2 penalty equal to one unit per total weight. Random forest: 100
     trees. Boosted trees: 150 rounds of depth 6 at step 0.1 with positives
-    weighted by negatives / positives.
+    weighted by negatives / positives. Fit them on ``with_class_weights`` rows.
     """
-    w0, w1, pos = _class_weights(train)
     total_weight = train.count()
     stages = feature_stages(E.WIN_FEATURES)
-    weights = SQLTransformer(
-        statement=f"SELECT *, CASE WHEN win = 1 THEN {w1!r} ELSE {w0!r} END AS balanced_weight, "
-        f"CASE WHEN win = 1 THEN {pos!r} ELSE 1.0 END AS positive_weight FROM __THIS__"
-    )
     logistic = LogisticRegression(
         featuresCol="features", labelCol="win", weightCol="balanced_weight", maxIter=1000,
         regParam=1.0 / max(total_weight, 1), elasticNetParam=0.0, standardization=False,
@@ -176,9 +186,9 @@ def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150)
         maxDepth=6, stepSize=0.1, seed=SEED,
     )
     return {
-        "logistic": Pipeline(stages=[*stages, weights, logistic]),
+        "logistic": Pipeline(stages=[*stages, logistic]),
         "forest": Pipeline(stages=[*stages, forest]),
-        "boosted": Pipeline(stages=[*stages, weights, boosted]),
+        "boosted": Pipeline(stages=[*stages, boosted]),
     }
 
 
@@ -188,7 +198,7 @@ def train_win_classifiers(spark: SparkSession, root: str) -> DataFrame:
     importance, the comparison table and the forest's importance table."""
     rows = win_training_rows(spark, root).persist()
     try:
-        train = rows.where(F.col("split") == "train")
+        train = with_class_weights(rows.where(F.col("split") == "train"))
         test = rows.where(F.col("split") == "test")
         fitted = {name: p.fit(train) for name, p in win_classifiers(train).items()}
         scored = {
@@ -213,25 +223,44 @@ def train_win_classifiers_job(spark: SparkSession, root: str) -> DataFrame:
     return train_win_classifiers(spark, root)
 
 
-def _stored_or_train(spark: SparkSession, root: str, name: str, train) -> PipelineModel:
+_TRAINING = threading.Lock()
+
+
+def _is_missing(err: Exception) -> bool:
+    text = str(err)
+    return any(m in text for m in ("does not exist", "PATH_NOT_FOUND", "No such file", "InvalidInputException"))
+
+
+def stored_or_train(spark: SparkSession, root: str, name: str, train) -> PipelineModel:
+    """Load a stored pipeline; when it is not stored yet, run its training job once.
+
+    Jobs started from several threads of one application wait for a single
+    training run instead of each fitting and writing the same model.
+    """
     path = output_path(spark, root, name)
     try:
         return load_pipeline(path)
     except Exception as err:
-        if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) and "No such file" not in str(err) and "InvalidInputException" not in str(err):
+        if not _is_missing(err):
             raise
-    train(spark, root)
+    with _TRAINING:
+        try:
+            return load_pipeline(path)
+        except Exception as err:
+            if not _is_missing(err):
+                raise
+        train(spark, root)
     return load_pipeline(path)
 
 
 def win_pipeline(spark: SparkSession, root: str) -> PipelineModel:
     """The stored best win pipeline, trained first if it is not stored yet."""
-    return _stored_or_train(spark, root, "win_pipeline", train_win_classifiers)
+    return stored_or_train(spark, root, "win_pipeline", train_win_classifiers)
 
 
 def win_forest_pipeline(spark: SparkSession, root: str) -> PipelineModel:
     """The stored forest win pipeline, trained first if it is not stored yet."""
-    return _stored_or_train(spark, root, "win_forest_pipeline", train_win_classifiers)
+    return stored_or_train(spark, root, "win_forest_pipeline", train_win_classifiers)
 
 
 def feature_importance_table(model: PipelineModel, sample: DataFrame) -> DataFrame:
@@ -273,8 +302,7 @@ def last_races_split(df: DataFrame, races: DataFrame, test_share: float = 0.2, v
     if valid_share > 0 and n_train >= 2:
         n_valid = max(1, n_valid)
     n_fit = n_train - n_valid
-    # One row per race: numbering the calendar is cheap.
-    num = present.withColumn("_k", F.row_number().over(Window.orderBy("date", "raceId")))
+    num = number_by_date(present, name="_k").withColumn("_k", F.col("_k") + 1)
     role = F.when(F.col("_k") > n_train, "test").when(F.col("_k") > n_fit, "valid").otherwise("train")
     return df.join(num.select("raceId", role.alias("split")), "raceId")
 
@@ -372,8 +400,7 @@ def walk_forward_validate(spark: SparkSession, root: str, folds: int = 5) -> Dat
     on the following block; one row of sizes and MAE per fold."""
     rows, races = _next_rows(spark, root)
     present = races.select("raceId", "date").join(rows.select("raceId").distinct(), "raceId", "left_semi")
-    # One row per race: numbering the calendar is cheap.
-    numbered = present.withColumn("race_number", F.row_number().over(Window.orderBy("date", "raceId")) - 1)
+    numbered = number_by_date(present)
     n = numbered.count()
     t = n // (folds + 1)
     data = rows.join(numbered.select("raceId", "race_number"), "raceId").persist()

@@ -510,7 +510,7 @@ def column_defaults(df: DataFrame, numeric=DEFAULT_NUMERIC_COLUMNS, text=DEFAULT
     return num_rows.unionByName(text_rows)
 
 
-def _defaults_input(spark: SparkSession, root: str) -> DataFrame:
+def defaults_input(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, *E.ENTRY_TABLES, "circuits", "drivers", "constructors")
     hist = E.feature_history(t).select("resultId", *[c for c in DEFAULT_NUMERIC_COLUMNS if c not in ("grid", "points", "laps")])
     merged = E.merged_entries(t).select("resultId", "grid", "points", "laps", *DEFAULT_TEXT_COLUMNS)
@@ -519,7 +519,7 @@ def _defaults_input(spark: SparkSession, root: str) -> DataFrame:
 
 def column_defaults_job(spark: SparkSession, root: str) -> DataFrame:
     """Scoring-time defaults per feature column."""
-    return column_defaults(_defaults_input(spark, root))
+    return column_defaults(defaults_input(spark, root))
 
 
 def _column_defaults_sql() -> str:

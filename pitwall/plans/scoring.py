@@ -58,6 +58,11 @@ def format_predictions(preds: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def scenario_table(spark: SparkSession, rows, schema: str = "scenario_id long, temperature double, rainfall double, is_wet int") -> DataFrame:
+    """A table of future-race scenarios (or requests) from a list of rows."""
+    return spark.createDataFrame(rows, schema)
+
+
 # --------------------------------------------------------------------------
 # Aligning partial requests to the win model's inputs
 # --------------------------------------------------------------------------
@@ -92,7 +97,7 @@ def align_features(requests: DataFrame, defaults: dict[str, float | None], stats
 
 def numeric_defaults(spark: SparkSession, root: str) -> dict[str, float | None]:
     """Scoring-time numeric defaults (exact medians) of the win features."""
-    d = PR.column_defaults(PR._defaults_input(spark, root), numeric=PR.DEFAULT_NUMERIC_COLUMNS, text=[])
+    d = PR.column_defaults(PR.defaults_input(spark, root), numeric=PR.DEFAULT_NUMERIC_COLUMNS, text=[])
     return {r["column_name"]: r["numeric_default"] for r in d.collect()}
 
 
@@ -198,7 +203,7 @@ def train_field_models(spark: SparkSession, root: str, trees: int = 100) -> None
 
 
 def _field_model(spark, root, name):
-    return M._stored_or_train(spark, root, name, train_field_models)
+    return M.stored_or_train(spark, root, name, train_field_models)
 
 
 def _history_and_active(spark: SparkSession, root: str):

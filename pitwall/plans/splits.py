@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null, unit_hash
-from pitwall.operators.ordering import global_rank, hash_bucket, quantile_bucket
+from pitwall.operators.ordering import global_rank, hash_bucket, number_by_date, quantile_bucket
 from pitwall.plans import entries as E
 from pitwall.sources.tables import once, read_tables
 
@@ -95,10 +95,11 @@ SELECT resultId, win, CASE WHEN rn <= ceil(round(0.33 * n, 9)) THEN 'test' ELSE
 def race_numbers(results: DataFrame, races: DataFrame) -> DataFrame:
     """Races with at least one result, numbered 0..n-1 by (date, raceId).
 
-    The table has one row per race, so numbering it in order is cheap.
+    Races are ranked within their calendar year, so no single task numbers
+    the whole calendar.
     """
     raced = races.select("raceId", "date").join(once(results, "race_results", ["raceId"]).select("raceId").distinct(), "raceId", "left_semi")
-    return raced.withColumn("race_number", (F.row_number().over(Window.orderBy("date", "raceId")) - 1).cast("long"))
+    return number_by_date(raced)
 
 
 def time_series_folds(numbered: DataFrame, folds: int = 5) -> DataFrame:
@@ -362,13 +363,15 @@ def label_encode(df: DataFrame, cols, key: str = "resultId") -> DataFrame:
     """Replace text by its 0-based rank among the column's sorted distinct values.
 
     NULL is encoded as the text 'nan'. The distinct values of each column
-    form a small table that is ranked and joined back.
+    are ranked in buckets of their first two characters (a prefix keeps the
+    byte order) and joined back.
     """
     filled = df.select(key, *[F.coalesce(F.col(c), F.lit("nan")).alias(c) for c in cols])
     out = filled
     for c in cols:
-        codes = filled.select(c).distinct().withColumn(
-            f"{c}_code", (F.dense_rank().over(Window.orderBy(c)) - 1).cast("int")
+        distinct = filled.select(c).distinct()
+        codes = global_rank(distinct, [F.col(c)], F.substring(F.col(c), 1, 2), "_r").select(
+            c, (F.col("_r") - 1).cast("int").alias(f"{c}_code")
         )
         out = out.join(codes, c, "left")
     return out.select(key, *[f"{c}_code" for c in cols])
@@ -397,11 +400,10 @@ FROM f
 def race_order_split(df: DataFrame, races: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Mark rows of the first floor(share x races) races by (date, raceId) as training."""
     present = races.select("raceId", "date").join(df.select("raceId").distinct(), "raceId", "left_semi")
-    # One row per race: numbering the race calendar is cheap.
-    numbered = present.withColumn("_rn", F.row_number().over(Window.orderBy("date", "raceId")))
+    numbered = number_by_date(present, name="_rn")
     n = present.count()
     cut = int(math.floor(round(train_share * n, 9)))
-    marks = numbered.select("raceId", F.when(F.col("_rn") <= cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    marks = numbered.select("raceId", F.when(F.col("_rn") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
     return df.join(marks, "raceId", "left")
 
 
@@ -412,7 +414,9 @@ def one_hot_slots(df: DataFrame, cols, fit_mask, key: str = "resultId") -> DataF
     result = out.select(key, *cols)
     for c in cols:
         seen = out.where(F.col("_fit") & F.col(c).isNotNull()).select(c).distinct()
-        slots = seen.withColumn(f"{c}_slot", (F.row_number().over(Window.orderBy(c)) - 1).cast("int"))
+        slots = global_rank(seen, [F.col(c)], F.substring(F.col(c), 1, 2), "_r").select(
+            c, (F.col("_r") - 1).cast("int").alias(f"{c}_slot")
+        )
         width = seen.count()
         result = result.join(slots, c, "left").withColumn(f"{c}_width", F.lit(width).cast("int"))
     return result

@@ -9,7 +9,6 @@ that overlap their minute instead of every lap of the session.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,12 +22,9 @@ SESSION_KEY = ["year", "event", "session"]
 DRIVER_KEY = ["year", "event", "session", "Driver"]
 LAP_COLUMNS = [f.name for f in SCHEMAS["laps"].fields]
 
-_EPOCH = datetime.datetime(1970, 1, 1)
-
-
 def minute_index(ts: Column) -> Column:
     """Whole minutes since 1970-01-01 of a zone-free timestamp (no time-zone shifts)."""
-    return F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -48,8 +48,14 @@ def dataset_key(root: str) -> str:
 
 
 def output_path(spark: SparkSession, data_root: str, name: str) -> str:
-    """Path of stored output ``name`` derived from the dataset at ``data_root``."""
-    return f"{shared_root(spark)}/pitwall/{dataset_key(data_root)}/{name}"
+    """Path of stored output ``name`` derived from the dataset at ``data_root``.
+
+    The library version is part of the path, so outputs stored by another
+    version (another feature definition or model) are never read back.
+    """
+    from pitwall import __version__
+
+    return f"{shared_root(spark)}/pitwall/{__version__}/{dataset_key(data_root)}/{name}"
 
 
 def new_run_dir(spark: SparkSession, data_root: str, name: str) -> str:
