@@ -31,6 +31,10 @@ from pitwall.store import output_path
 
 SEED = 42
 
+# Execution settings of deep forests: larger node batches per pass over the
+# data and cached node positions. They change the work, not the model.
+FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
 # --------------------------------------------------------------------------
 # Pipelines
 # --------------------------------------------------------------------------
@@ -179,7 +183,7 @@ def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150)
     )
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="win", numTrees=trees, maxDepth=20,
-        featureSubsetStrategy="sqrt", seed=SEED,
+        featureSubsetStrategy="sqrt", seed=SEED, **FOREST_EXECUTION,
     )
     boosted = GBTClassifier(
         featuresCol="features", labelCol="win", weightCol="positive_weight", maxIter=boost_rounds,
@@ -364,7 +368,7 @@ def next_position_pipeline(trees: int = 150, depth: int = 12) -> Pipeline:
     """Random forest of the next finishing position: every feature at each split."""
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="next_position", numTrees=trees, maxDepth=depth,
-        featureSubsetStrategy="all", seed=SEED,
+        featureSubsetStrategy="all", seed=SEED, **FOREST_EXECUTION,
     )
     return Pipeline(stages=[*feature_stages(NEXT_NUMERIC, NEXT_CATEGORICAL, scale=False), forest])
 

@@ -192,7 +192,7 @@ def train_field_models(spark: SparkSession, root: str, trees: int = 100) -> None
     train = rows.where(F.col("split") == "train").persist()
     try:
         def forest(cls, label, feats):
-            est = cls(featuresCol="features", labelCol=label, numTrees=trees, seed=M.SEED)
+            est = cls(featuresCol="features", labelCol=label, numTrees=trees, seed=M.SEED, **M.FOREST_EXECUTION)
             return Pipeline(stages=[*M.feature_stages(feats, scale=False), est]).fit(train)
 
         M.save_pipeline(forest(RandomForestRegressor, "positionOrder", FIELD_FEATURES), output_path(spark, root, "field_position_pipeline"))
