@@ -41,6 +41,14 @@ def prior_mean(keys, order, col) -> Column:
     return F.avg(F.col(col)).over(_w(keys, order).rowsBetween(Window.unboundedPreceding, -1))
 
 
+def all_but_last_mean(keys, order, col) -> Column:
+    """Mean of the group's values without its last row, the same on every row of
+    the group; NULL for a one-row group. (Each value is shifted one row down in
+    order, which drops the last, and the shifted values are averaged.)"""
+    shifted = F.lag(F.col(col)).over(_w(keys, order))
+    return F.avg(shifted).over(Window.partitionBy(*keys))
+
+
 def running_mean(keys, order, col) -> Column:
     """Mean over all earlier rows and the current row."""
     return F.avg(F.col(col)).over(_w(keys, order).rowsBetween(Window.unboundedPreceding, 0))

@@ -19,7 +19,7 @@ from pitwall.operators import windows as W
 from pitwall.operators.cleaning import column_stats
 from pitwall.operators.relational import pit_stop_summary
 from pitwall.sources.tables import once, read_tables, scan_first_available, store_and_read, write_table
-from pitwall.store import output_path
+from pitwall.store import output_path, shared_root
 
 ENTRY_ORDER = ["date", "raceId", "resultId"]
 RESULT_COLS = ["resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder", "points", "laps"]
@@ -208,24 +208,28 @@ def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
 
     Rolling windows include the current race, as the win-model history does.
     Missing temperature and a one-entry consistency take exact whole-table
-    medians, fitted once.
+    medians, fitted once. The windowed table is checkpointed to the shared
+    checkpoint folder first, so fitting the medians and the later stages
+    read it instead of recomputing the joins and windows.
     """
     refs = circuits.select("circuitId", "circuitRef").dropDuplicates(["circuitId"])
     e = processed.join(refs, "circuitId", "left")
-    temp_median = column_stats(processed, ["temperature"], "median")["temperature"]
-    temperature = F.coalesce(F.col("temperature"), F.lit(temp_median).cast("double"))
+    e = e.withColumns({
+        "Driver_Consistency": W.rolling_std(["driverId"], ENTRY_ORDER, "positionOrder", 5),
+        "Constructor_Form": W.rolling_mean(["constructorId"], ENTRY_ORDER, "points", 3),
+    })
+    shared_root(e.sparkSession)
+    e = e.checkpoint(eager=True)
+    fill = column_stats(e, ["temperature", "Driver_Consistency"], "median")
+    temperature = F.coalesce(F.col("temperature"), F.lit(fill["temperature"]).cast("double"))
     e = e.withColumns({
         "Quali_Race_Delta": C.quali_race_delta("grid", "positionOrder"),
         "Avg_Stint_Length": C.stint_estimate("laps", "pit_stop_count"),
         "Track_Difficulty": C.track_difficulty("circuitRef"),
         "Weather_Impact": C.weather_impact(F.coalesce("rainfall", F.lit(0.0)), temperature, "is_wet"),
-        "Driver_Consistency": W.rolling_std(["driverId"], ENTRY_ORDER, "positionOrder", 5),
-        "Constructor_Form": W.rolling_mean(["constructorId"], ENTRY_ORDER, "points", 3),
+        "Driver_Consistency": F.coalesce("Driver_Consistency", F.lit(fill["Driver_Consistency"]).cast("double")),
     })
-    cons_median = column_stats(e, ["Driver_Consistency"], "median")["Driver_Consistency"]
-    return e.withColumn(
-        "Driver_Consistency", F.coalesce("Driver_Consistency", F.lit(cons_median).cast("double"))
-    )
+    return e
 
 
 def enhanced_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
