@@ -19,7 +19,7 @@ from pitwall.operators import windows as W
 from pitwall.operators.cleaning import column_stats
 from pitwall.operators.relational import pit_stop_summary
 from pitwall.sources.tables import once, read_tables, scan_first_available, store_and_read, write_table
-from pitwall.store import output_path, shared_root
+from pitwall.store import materialize, output_path
 
 ENTRY_ORDER = ["date", "raceId", "resultId"]
 RESULT_COLS = ["resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder", "points", "laps"]
@@ -218,8 +218,7 @@ def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
         "Driver_Consistency": W.rolling_std(["driverId"], ENTRY_ORDER, "positionOrder", 5),
         "Constructor_Form": W.rolling_mean(["constructorId"], ENTRY_ORDER, "points", 3),
     })
-    shared_root(e.sparkSession)
-    e = e.checkpoint(eager=True)
+    e = materialize(e)
     fill = column_stats(e, ["temperature", "Driver_Consistency"], "median")
     temperature = F.coalesce(F.col("temperature"), F.lit(fill["temperature"]).cast("double"))
     e = e.withColumns({

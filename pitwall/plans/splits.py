@@ -18,6 +18,7 @@ from pitwall.functions.columns import nan_to_null, unit_hash
 from pitwall.operators.ordering import global_rank, hash_bucket, number_by_date, quantile_bucket
 from pitwall.plans import entries as E
 from pitwall.sources.tables import once, read_tables
+from pitwall.store import materialize
 
 SEED = 42
 
@@ -427,7 +428,7 @@ def one_hot_encode_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ["race_results", "races", "drivers", "constructors", "circuits", "weather"])
     form = E.form_features(t)
     res = once(t["race_results"], "race_results", ["raceId"]).select("resultId", "raceId")
-    marked = race_order_split(form.join(res, "resultId"), t["races"])
+    marked = materialize(race_order_split(materialize(form.join(res, "resultId")), t["races"]))
     out = one_hot_slots(marked, ["Team", "raceName"], F.col("split") == "train")
     return out.select("resultId", "Team_slot", "Team_width", "raceName_slot", "raceName_width")
 

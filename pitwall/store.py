@@ -63,3 +63,15 @@ def new_run_dir(spark: SparkSession, data_root: str, name: str) -> str:
     import uuid
 
     return output_path(spark, data_root, f"runs/{name}/{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write a DataFrame once to the shared checkpoint folder and continue from it.
+
+    Used where several actions (fitting statistics, counts, pipeline stages)
+    read the same derived table: they read the stored copy instead of
+    recomputing its joins and windows, and the lineage is cut, so a lost
+    executor re-reads files rather than recomputing the whole plan.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -150,10 +150,8 @@ def test_window_helpers_total_order_no_single_partition(spark):
 
 def test_all_but_last_and_prior_means(spark):
     df = spark.createDataFrame([(1, 0, 4), (1, 1, 2), (1, 2, 6), (2, 0, 5)], "g long, i long, p long")
-    shifted = df.withColumn("s", F.lit(None))
     out = df.select("g", "i", W.all_but_last_mean(["g"], ["i"], "p").alias("a"), W.prior_mean(["g"], ["i"], "p").alias("b"))
     got = {(r.g, r.i): (r.a, r.b) for r in out.collect()}
     assert [got[(1, i)][0] for i in range(3)] == [3.0, 3.0, 3.0]
     assert [got[(1, i)][1] for i in range(3)] == [None, 4.0, 3.0]
     assert got[(2, 0)] == (None, None)
-    assert shifted.count() == 4
