@@ -28,19 +28,20 @@ def join_with_suffixes(
     return left.select(*lsel).join(right.select(*rsel), on=on, how=how)
 
 
-def pit_stop_summary(pit_stops: DataFrame, by=("driverId",)) -> DataFrame:
+def pit_stop_summary(pit_stops: DataFrame, by=("driverId",), carry=()) -> DataFrame:
     """Per (raceId, driverId): stop count, total and longest stationary time.
 
     Repeated deliveries count once. Stops are hash-partitioned once on ``by``
-    (a subset of the keys, by default the driver, matching per-driver plans),
-    and the de-duplication, the aggregation and a later join on the keys all
-    reuse that partitioning.
+    (by default the driver), and the de-duplication, the aggregation and a
+    later join on the keys all reuse that partitioning. ``carry`` names
+    columns determined by the race (such as its season) that are kept as
+    extra grouping keys, so ``by`` may include them.
     """
     from pitwall.sources.tables import once
 
     return (
-        once(pit_stops, "pit_stops", ["milliseconds"], by=list(by))
-        .groupBy("raceId", "driverId")
+        once(pit_stops, "pit_stops", ["milliseconds", *carry], by=list(by))
+        .groupBy("raceId", "driverId", *carry)
         .agg(
             F.count("stop").alias("pit_stop_count"),
             F.coalesce(F.sum("milliseconds"), F.lit(0)).cast("long").alias("total_pit_time"),

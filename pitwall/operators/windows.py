@@ -78,3 +78,78 @@ def group_max_ratio(df: DataFrame, keys, col: str, out: str) -> DataFrame:
     """col / max(col) per group, via a grouped aggregate joined back on the keys."""
     mx = df.groupBy(*keys).agg(F.max(col).alias("_max"))
     return df.join(mx, list(keys), "left").withColumn(out, F.try_divide(F.col(col).cast("double"), F.col("_max").cast("double"))).drop("_max")
+
+
+def split_window(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: str,
+    outputs: dict,
+    before: int = 0,
+    after: int = 0,
+    distinct_on: Sequence[str] | None = None,
+    shuffle: bool = True,
+) -> DataFrame:
+    """Row-frame window functions per key, computed per (key, chunk).
+
+    ``chunk`` names a column monotone in ``order`` (for example the season
+    of the race date), so one key's rows are spread over many tasks instead
+    of one. With ``shuffle=False`` the caller has already hash-partitioned
+    ``df`` by (keys, chunk) and that partitioning is reused.
+    ``outputs`` maps a column name to (function of the per-(key, chunk)
+    window spec returning the windowed column, direction), where direction
+    is "back" for frames reaching at most ``before`` rows back (and none
+    ahead) and "ahead" for frames reaching at most ``after`` rows ahead (and
+    none back). ``distinct_on`` drops repeated deliveries (rows equal on
+    those columns are copies) on the same shuffle.
+
+    The table is shuffled once, by (key, chunk), windowed per chunk and
+    checkpointed to the shared checkpoint folder. Rows far enough inside
+    their chunk already see their whole frame and are kept as they are.
+    Only the first ``before`` and last ``after`` rows of each chunk are
+    computed again, on a small table that adds the ``before`` rows preceding
+    the chunk and the ``after`` rows following it; the result is the union
+    of both parts, so nothing large is joined or shuffled again.
+    """
+    from pitwall.store import materialize
+
+    keys, order = list(keys), list(order)
+    part = [*keys, chunk]
+    base = df.repartition(*part) if shuffle else df
+    if distinct_on:
+        base = base.dropDuplicates([*part, *distinct_on])
+    w = Window.partitionBy(*part).orderBy(*order)
+    names = list(outputs)
+    if before == 0 and after == 0:
+        return base.withColumns({n: fn(w) for n, (fn, _) in outputs.items()})
+    pos = F.row_number().over(w)
+    rpos = F.row_number().over(Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order]))
+    local = base.withColumns({"_pos": pos, "_rpos": rpos})
+    local = materialize(local.withColumns({n: fn(w) for n, (fn, _) in outputs.items()}))
+    cols = [c for c in df.columns]
+    edge_cond = (F.col("_pos") <= before) | (F.col("_rpos") <= after)
+    edge = local.where(edge_cond)
+    chunks = edge.select(*keys, F.col(chunk).alias("_target")).distinct()
+    small = edge.withColumn("_halo", F.lit(False))
+    for n, rank, earlier, pick in (
+        (before, "_rpos", True, [F.col(c).desc() for c in order]),
+        (after, "_pos", False, [F.col(c).asc() for c in order]),
+    ):
+        if n == 0:
+            continue
+        near = local.where(F.col(rank) <= n).select(*cols)
+        cand = near.join(chunks, keys)
+        cand = cand.where(F.col(chunk) < F.col("_target") if earlier else F.col(chunk) > F.col("_target"))
+        cand = last_n(cand, [*keys, "_target"], pick, n, "_near")
+        halo = cand.select(*[c for c in cols if c != chunk], F.col("_target").alias(chunk))
+        halo = halo.withColumns({"_pos": F.lit(None).cast("int"), "_rpos": F.lit(None).cast("int"), "_halo": F.lit(True)})
+        halo = halo.withColumns({nm: F.lit(None).cast(local.schema[nm].dataType) for nm in names})
+        small = small.unionByName(halo)
+    redo = small.withColumns({f"_fix_{nm}": fn(w) for nm, (fn, _) in outputs.items()}).where(~F.col("_halo"))
+    needs = {"back": F.col("_pos") <= before, "ahead": F.col("_rpos") <= after}
+    redo = redo.withColumns({
+        nm: F.when(needs[way], F.col(f"_fix_{nm}")).otherwise(F.col(nm)) for nm, (_, way) in outputs.items()
+    })
+    keep = [*cols, *names]
+    return local.where(~edge_cond).select(*keep).unionByName(redo.select(*keep))

@@ -19,7 +19,7 @@ from pitwall.operators import windows as W
 from pitwall.operators.cleaning import column_stats
 from pitwall.operators.relational import pit_stop_summary
 from pitwall.sources.tables import once, read_tables, scan_first_available, store_and_read, write_table
-from pitwall.store import materialize, output_path
+from pitwall.store import output_path
 
 ENTRY_ORDER = ["date", "raceId", "resultId"]
 RESULT_COLS = ["resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder", "points", "laps"]
@@ -64,16 +64,24 @@ def pre_race_form_and_stops(t: dict[str, DataFrame], since: int = 2018) -> DataF
     """Going into each race since ``since``: a driver's form over the previous three races
     (mean finishing order) and the pit stops they then made.
 
-    The year filter is applied to races before the per-driver window.
+    The year filter is applied to races before the per-driver window. Results
+    and pit stops are each shuffled once, by (driver, season): the window runs
+    per driver season (so one driver's long history is spread over many
+    tasks), and the pit totals join on the same layout.
     """
     races = t["races"].where(F.col("year") >= since).select("raceId", "year", "date")
-    entries = once(t["race_results"], "race_results", ["raceId", "driverId", "positionOrder"], by=["driverId"])
-    entries = entries.join(races, "raceId")
-    entries = entries.withColumn(
-        "prior_form", W.prior_rolling_mean(["driverId"], ENTRY_ORDER, "positionOrder", 3)
+    results = once(
+        t["race_results"].select("resultId", "raceId", "driverId", "positionOrder").join(races, "raceId"),
+        "race_results", ["raceId", "positionOrder", "date"], by=["driverId", "year"],
+    )
+    stops = t["pit_stops"].join(races.select("raceId", "year"), "raceId")
+    pits = pit_stop_summary(stops, by=("driverId", "year"), carry=("year",))
+    entries = results.join(pits, ["raceId", "driverId", "year"], "left")
+    out = W.split_window(
+        entries, ["driverId"], ENTRY_ORDER, "year",
+        {"prior_form": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-3, -1)), "back")},
+        before=3, shuffle=False,
     )
-    pits = pit_stop_summary(t["pit_stops"])
-    out = entries.join(pits, ["raceId", "driverId"], "left")
     return out.select(
         "resultId", "raceId", "year", "driverId", "prior_form",
         F.coalesce("pit_stop_count", F.lit(0)).cast("long").alias("pit_stop_count"),
@@ -203,22 +211,32 @@ WIN_FEATURES = [
 ]
 
 
+SEASON = "_season"
+
+
+def with_season(df: DataFrame) -> DataFrame:
+    """Add the chunk column of per-season windows: the race year, with entries
+    of unknown races (no date, so first in entry order) in a season before all."""
+    return df.withColumn(SEASON, F.coalesce(F.col("year"), F.lit(-1).cast("long")))
+
+
 def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
     """Processed entries with the seven win-model features added.
 
     Rolling windows include the current race, as the win-model history does.
     Missing temperature and a one-entry consistency take exact whole-table
-    medians, fitted once. The windowed table is checkpointed to the shared
-    checkpoint folder first, so fitting the medians and the later stages
-    read it instead of recomputing the joins and windows.
+    medians, fitted once. The driver and team windows run per season
+    (``split_window``), whose checkpointed output the median fitting and
+    later stages read instead of recomputing the joins and windows.
     """
     refs = circuits.select("circuitId", "circuitRef").dropDuplicates(["circuitId"])
-    e = processed.join(refs, "circuitId", "left")
-    e = e.withColumns({
-        "Driver_Consistency": W.rolling_std(["driverId"], ENTRY_ORDER, "positionOrder", 5),
-        "Constructor_Form": W.rolling_mean(["constructorId"], ENTRY_ORDER, "points", 3),
-    })
-    e = materialize(e)
+    e = with_season(processed.join(refs, "circuitId", "left"))
+    e = W.split_window(e, ["driverId"], ENTRY_ORDER, SEASON, {
+        "Driver_Consistency": (lambda w: F.stddev_samp(F.col("positionOrder").cast("double")).over(w.rowsBetween(-4, 0)), "back"),
+    }, before=4)
+    e = W.split_window(e, ["constructorId"], ENTRY_ORDER, SEASON, {
+        "Constructor_Form": (lambda w: F.avg("points").over(w.rowsBetween(-2, 0)), "back"),
+    }, before=2).drop(SEASON)
     fill = column_stats(e, ["temperature", "Driver_Consistency"], "median")
     temperature = F.coalesce(F.col("temperature"), F.lit(fill["temperature"]).cast("double"))
     e = e.withColumns({
@@ -308,11 +326,10 @@ def _team_race_form(entries: DataFrame, lo: int, hi: int) -> DataFrame:
 
 def form_features(t: dict[str, DataFrame], since: int = 2018) -> DataFrame:
     """Point-in-time form features: everything is known before the race starts."""
-    e = _form_entries(t, since)
-    e = e.withColumns({
-        "rolling_3race_avg": W.prior_rolling_mean(["driverId"], ENTRY_ORDER, "positionOrder", 3),
-        "track_avg_position": W.prior_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"),
-    })
+    e = W.split_window(_form_entries(t, since), ["driverId"], ENTRY_ORDER, "year", {
+        "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-3, -1)), "back"),
+    }, before=3)
+    e = e.withColumn("track_avg_position", W.prior_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"))
     team = _team_race_form(e, -3, -1)
     progress = season_progress(t["races"].where(F.col("year") >= since))
     out = e.join(team, ["constructorId", "raceId"], "left").join(progress, "raceId", "left")
@@ -361,9 +378,10 @@ LEFT JOIN sp ON sp.raceId = e.raceId
 
 def form_features_unlagged(t: dict[str, DataFrame], since: int = 2018) -> DataFrame:
     """Dashboard variant of the form features whose means include the current race."""
-    e = _form_entries(t, since)
+    e = W.split_window(_form_entries(t, since), ["driverId"], ENTRY_ORDER, "year", {
+        "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-2, 0)), "back"),
+    }, before=2)
     e = e.withColumns({
-        "rolling_3race_avg": W.rolling_mean(["driverId"], ENTRY_ORDER, "positionOrder", 3),
         "track_avg_position": W.partition_mean(["driverId", "circuitId"], "positionOrder"),
         "team_rolling_avg": W.rolling_mean(["constructorId", "year"], ENTRY_ORDER, "positionOrder", 3),
     })
@@ -398,12 +416,11 @@ def next_race_features(t: dict[str, DataFrame]) -> DataFrame:
     """
     races = t["races"].select("raceId", "series_id", "year", "round", "circuitId", "date")
     res = once(t["race_results"], "race_results", ["raceId", "driverId", "constructorId", "grid", "positionOrder"])
-    e = res.join(races, "raceId")
-    e = e.withColumns({
-        "next_position": W.next_value(["driverId"], ENTRY_ORDER, "positionOrder"),
-        "rolling_3race_avg": W.rolling_mean(["driverId"], ENTRY_ORDER, "positionOrder", 3),
-        "track_avg_position": W.running_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"),
-    })
+    e = W.split_window(res.join(races, "raceId"), ["driverId"], ENTRY_ORDER, "year", {
+        "next_position": (lambda w: F.lead("positionOrder").over(w), "ahead"),
+        "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-2, 0)), "back"),
+    }, before=2, after=1)
+    e = e.withColumn("track_avg_position", W.running_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"))
     team = _team_race_form(e, -2, 0)
     progress = season_progress(t["races"])
     out = e.join(team, ["constructorId", "raceId"], "left").join(progress, "raceId", "left")

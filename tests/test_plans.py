@@ -41,14 +41,15 @@ def test_entry_pages_is_the_python_step(spark, sf0001):
 
 
 def test_year_filter_and_projection_reach_the_scan(spark, sf0001):
-    text = plan_text(E.pre_race_form_and_stops_job(spark, sf0001))
-    assert "GreaterThanOrEqual(year,2018)" in text
-    assert "ReadSchema: struct<resultId:bigint,raceId:bigint,driverId:bigint,positionOrder:bigint>" in text
+    text = plan_text(E.season_winners_job(spark, sf0001))
+    assert "EqualTo(year,2023)" in text
+    text = plan_text(P.career_summary_job(spark, sf0001))
+    assert "ReadSchema: struct<resultId:bigint,driverId:bigint,positionOrder:bigint,points:double>" in text
 
 
-def test_flagship_shuffles_each_input_once(spark, sf0001):
+def test_flagship_reads_its_windowed_table_once(spark, sf0001):
     text = plan_text(E.pre_race_form_and_stops_job(spark, sf0001))
-    # One exchange for results (by driver) and one for pit stops; races are broadcast.
-    import re
-
-    assert len(re.findall(r"^\(\d+\) Exchange$", text, flags=re.M)) == 2
+    # The windowed entries are checkpointed; the final plan scans them and
+    # recomputes only the season-edge rows, never the parquet results.
+    assert "Scan parquet" not in text
+    assert "Union" in text
