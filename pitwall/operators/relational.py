@@ -28,12 +28,13 @@ def join_with_suffixes(
     return left.select(*lsel).join(right.select(*rsel), on=on, how=how)
 
 
-def pit_stop_summary(pit_stops: DataFrame, by=("driverId",), carry=()) -> DataFrame:
+def pit_stop_summary(pit_stops: DataFrame, by=("raceId", "driverId"), carry=()) -> DataFrame:
     """Per (raceId, driverId): stop count, total and longest stationary time.
 
     Repeated deliveries count once. Stops are hash-partitioned once on ``by``
-    (by default the driver), and the de-duplication, the aggregation and a
-    later join on the keys all reuse that partitioning. ``carry`` names
+    (by default race and driver, which spreads one driver's stops over their
+    races), and the de-duplication, the aggregation and a later join on the
+    keys all reuse that partitioning. ``carry`` names
     columns determined by the race (such as its season) that are kept as
     extra grouping keys, so ``by`` may include them.
     """

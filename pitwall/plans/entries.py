@@ -156,10 +156,12 @@ def processed_entries(t: dict[str, DataFrame]) -> DataFrame:
     Weather is first reduced to one row per race and joined to the race
     calendar, so results meet race attributes in a single join on raceId.
     """
-    res = once(t["race_results"], "race_results", RESULT_COLS)
+    # Results are clustered by (race, driver), the key of the pit totals, so
+    # de-duplication and the pit join share one shuffle.
+    res = once(t["race_results"], "race_results", RESULT_COLS, by=["raceId", "driverId"])
     race_info = races_with_weather(t["races"], t.get("weather"))
     pits = pit_stop_summary(t["pit_stops"]).select("raceId", "driverId", "pit_stop_count", "total_pit_time")
-    out = res.join(race_info, "raceId", "left").join(pits, ["raceId", "driverId"], "left")
+    out = res.join(pits, ["raceId", "driverId"], "left").join(race_info, "raceId", "left")
     stops = F.coalesce("pit_stop_count", F.lit(0)).cast("long")
     total = F.coalesce("total_pit_time", F.lit(0)).cast("long")
     out = out.withColumns({"pit_stop_count": stops, "total_pit_time": total})
