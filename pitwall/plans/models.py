@@ -27,7 +27,7 @@ from pitwall.operators.ordering import global_rank, hash_bucket, number_by_date
 from pitwall.plans import entries as E
 from pitwall.plans import evaluation as V
 from pitwall.sources.tables import once, read_tables, write_table
-from pitwall.store import materialize, output_path
+from pitwall.store import materialize, materialize_for_fitting, output_path
 
 SEED = 42
 
@@ -142,7 +142,7 @@ def win_training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Win-model rows: the seven pre-race features, the label and the race split."""
     t = read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])
     rows = E.win_feature_entries(E.processed_entries(t), t["circuits"]).select("resultId", "raceId", "driverId", *E.WIN_FEATURES, "win")
-    return materialize(race_holdout(rows))
+    return materialize_for_fitting(race_holdout(rows))
 
 
 def _class_weights(train: DataFrame) -> tuple[float, float, float]:
@@ -324,7 +324,7 @@ def assemble_features_job(spark: SparkSession, root: str) -> DataFrame:
 def _position_rows(t: dict[str, DataFrame]) -> DataFrame:
     form = E.form_features(t)
     res = once(t["race_results"], "race_results", ["raceId"]).select("resultId", "raceId")
-    return materialize(last_races_split(materialize(form.join(res, "resultId")), t["races"], 0.2, 0.1))
+    return materialize_for_fitting(last_races_split(materialize(form.join(res, "resultId")), t["races"], 0.2, 0.1))
 
 
 def train_position_regressor(spark: SparkSession, root: str, rounds: int = 200) -> DataFrame:
@@ -377,7 +377,7 @@ def _next_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = read_tables(spark, root, ["race_results", "races", "circuits"])
     feats = E.next_race_features(t)
     res = once(t["race_results"], "race_results", ["raceId"]).select("resultId", "raceId")
-    return materialize(feats.join(res, "resultId")), t["races"]
+    return materialize_for_fitting(feats.join(res, "resultId")), t["races"]
 
 
 def train_next_position_regressor(spark: SparkSession, root: str) -> DataFrame:

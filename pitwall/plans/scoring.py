@@ -21,7 +21,7 @@ from pitwall.plans import entries as E
 from pitwall.plans import models as M
 from pitwall.plans import profiles as PR
 from pitwall.sources.tables import read_tables
-from pitwall.store import output_path
+from pitwall.store import materialize_for_fitting, output_path
 
 # --------------------------------------------------------------------------
 # Active drivers and presentation
@@ -189,7 +189,7 @@ def train_field_models(spark: SparkSession, root: str, trees: int = 100) -> None
     scenario models (win and position from grid, pit and weather inputs).
     All are random forests fitted on training races."""
     rows = M.race_holdout(E.feature_history(read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])))
-    train = rows.where(F.col("split") == "train").persist()
+    train = materialize_for_fitting(rows.where(F.col("split") == "train"))
     try:
         def forest(cls, label, feats):
             est = cls(featuresCol="features", labelCol=label, numTrees=trees, seed=M.SEED, **M.FOREST_EXECUTION)

@@ -75,3 +75,14 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_for_fitting(df):
+    """Materialize the rows an iterative estimator passes over many times,
+    spread evenly over the application's cores.
+
+    Adaptive execution may coalesce a small derived table into one or two
+    partitions; an estimator would then run every pass in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return materialize(df.repartition(parallelism))
