@@ -129,12 +129,16 @@ def feed_upsert_writer(sink: str, quarantine: str) -> Callable[[DataFrame, int],
     valid fetch of the batch under the batch number."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = feeds.with_validity(batch.select("doc_id", "url", "fetched_at", "body"))
-        v.where(F.col("reason").isNotNull()).select("doc_id", "url", "fetched_at", "reason") \
-            .write.mode("overwrite").parquet(f"{quarantine}/_batch={batch_id}")
-        good = v.where(F.col("reason").isNull())
-        latest = good.groupBy("url").agg(F.max(F.struct("fetched_at", "doc_id", "body")).alias("_k"))
-        latest.select("url", "_k.fetched_at", "_k.doc_id", "_k.body").write.mode("overwrite").parquet(f"{sink}/_batch={batch_id}")
+        # Both outputs read the parsed batch; parse it once.
+        v = feeds.with_validity(batch.select("doc_id", "url", "fetched_at", "body")).persist()
+        try:
+            v.where(F.col("reason").isNotNull()).select("doc_id", "url", "fetched_at", "reason") \
+                .write.mode("overwrite").parquet(f"{quarantine}/_batch={batch_id}")
+            good = v.where(F.col("reason").isNull())
+            latest = good.groupBy("url").agg(F.max(F.struct("fetched_at", "doc_id", "body")).alias("_k"))
+            latest.select("url", "_k.fetched_at", "_k.doc_id", "_k.body").write.mode("overwrite").parquet(f"{sink}/_batch={batch_id}")
+        finally:
+            v.unpersist()
 
     return write
 
