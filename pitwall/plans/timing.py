@@ -20,7 +20,6 @@ from pitwall.store import output_path
 
 SESSION_KEY = ["year", "event", "session"]
 DRIVER_KEY = ["year", "event", "session", "Driver"]
-LAP_COLUMNS = [f.name for f in SCHEMAS["laps"].fields]
 
 def minute_index(ts: Column) -> Column:
     """Whole minutes since 1970-01-01 of a zone-free timestamp (no time-zone shifts)."""
@@ -36,25 +35,44 @@ def seconds_between(start: Column, end: Column) -> Column:
 # Stored session laps
 # --------------------------------------------------------------------------
 
-def store_session_laps(laps: DataFrame, path: str) -> None:
-    """Store laps once per delivery, partitioned by year, event and session."""
-    write_table(once(laps, "laps").repartition(*SESSION_KEY), path, partition_by=SESSION_KEY)
+# Partition columns of the session tables: season, event and session type.
+SESSION_PARTITIONS = {
+    "laps": ["year", "event", "session"],
+    "telemetry": ["year", "event", "session"],
+    "weather": ["Year", "event", "session"],
+}
 
 
-def read_session_laps(spark: SparkSession, path: str, sessions: Iterable[tuple[int, str, str]]) -> DataFrame:
-    """Read the laps of the requested (year, event, session) triples.
+def store_sessions(df: DataFrame, table: str, path: str) -> None:
+    """Store a session table once per delivery, partitioned by season, event and session."""
+    keys = SESSION_PARTITIONS[table]
+    write_table(once(df, table).repartition(*keys), path, partition_by=keys)
 
-    The filter is on partition columns only, so Spark lists and reads only
-    the requested partition folders.
-    """
+
+def read_sessions(spark: SparkSession, path: str, table: str, sessions: Iterable[tuple[int, str, str]]) -> DataFrame:
+    """Read the rows of the requested (season, event, session) triples of a stored
+    session table. The filter is on partition columns only, so Spark lists and
+    reads only the requested partition folders."""
+    year, event, session = SESSION_PARTITIONS[table]
     cond = None
-    for year, event, session in sessions:
-        c = (F.col("year") == F.lit(year)) & (F.col("event") == F.lit(event)) & (F.col("session") == F.lit(session))
+    for y, e, ss in sessions:
+        c = (F.col(year) == F.lit(y)) & (F.col(event) == F.lit(e)) & (F.col(session) == F.lit(ss))
         cond = c if cond is None else cond | c
-    df = spark.read.schema(SCHEMAS["laps"]).parquet(path)
+    df = spark.read.schema(SCHEMAS[table]).parquet(path)
+    cols = [f.name for f in SCHEMAS[table].fields]
     if cond is None:
-        return df.limit(0).select(*LAP_COLUMNS)
-    return df.where(cond).select(*LAP_COLUMNS)
+        return df.limit(0).select(*cols)
+    return df.where(cond).select(*cols)
+
+
+def store_session_laps(laps: DataFrame, path: str) -> None:
+    """Store laps once per delivery, partitioned by year, event and session."""
+    store_sessions(laps, "laps", path)
+
+
+def read_session_laps(spark: SparkSession, path: str, sessions: Iterable[tuple[int, str, str]]) -> DataFrame:
+    """Read the laps of the requested (year, event, session) triples."""
+    return read_sessions(spark, path, "laps", sessions)
 
 
 def session_laps_job(spark: SparkSession, root: str, sessions: Sequence[tuple[int, str, str]] | None = None) -> DataFrame:

@@ -76,3 +76,16 @@ def test_session_read_prunes_partitions(spark, sf001):
     want = duck(sf001, f"SELECT count(*) AS n FROM (SELECT DISTINCT * FROM laps WHERE year = {triple[0]} "
                 f"AND event = '{triple[1]}' AND session = '{triple[2]}')").n[0]
     assert df.count() == want > 0
+
+
+def test_stored_telemetry_sessions_read_back(spark, sf001, tmp_path):
+    from pitwall.sources.tables import read_table
+
+    tel = read_table(spark, sf001, "telemetry")
+    first = tel.select("year", "event", "session").orderBy("year", "event", "session").first()
+    path = str(tmp_path / "telemetry")
+    T.store_sessions(tel, "telemetry", path)
+    got = T.read_sessions(spark, path, "telemetry", [tuple(first)])
+    want = tel.where((tel.year == first.year) & (tel.event == first.event) & (tel.session == first.session)).dropDuplicates()
+    assert got.columns == tel.columns
+    assert got.count() == want.count() > 0
