@@ -64,6 +64,19 @@ def previous_value(keys, order, col) -> Column:
     return F.lag(F.col(col)).over(_w(keys, order))
 
 
+def frame_median(col: Column, window) -> Column:
+    """Exact median (mean of the two middle values for an even count) of the
+    non-NULL values in a bounded row frame; NULL when the frame has none.
+
+    The frame's values are collected (a frame of a few rows) and sorted.
+    """
+    vals = F.array_sort(F.collect_list(col).over(window))
+    n = F.size(vals)
+    lo = F.element_at(vals, F.floor((n + 1) / 2).cast("int"))
+    hi = F.element_at(vals, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lo + hi) / 2.0)
+
+
 def last_n(df: DataFrame, keys, order_desc: Sequence[Column], n: int = 5, rank_col: str = "_recent") -> DataFrame:
     """The last n rows of each group, given the order from latest to earliest.
 

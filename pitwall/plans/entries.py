@@ -251,6 +251,45 @@ def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
     return e
 
 
+def pre_race_win_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
+    """The seven win features using only what is known before each race.
+
+    Windows end at the previous entry: consistency is the sample deviation of
+    the previous five finishing positions, team form the mean points of the
+    team's previous three entries. The race's own places lost and stint
+    length are unknown before it, so they are replaced by the driver's
+    median over the previous five entries. Grid, track tier and race weather
+    are kept. Features without earlier entries are NULL.
+    """
+    refs = circuits.select("circuitId", "circuitRef").dropDuplicates(["circuitId"])
+    e = with_season(processed.join(refs, "circuitId", "left")).withColumns({
+        "_delta": C.quali_race_delta("grid", "positionOrder").cast("double"),
+        "_stint": C.stint_estimate("laps", "pit_stop_count"),
+    })
+    prev5 = (-5, -1)
+    e = W.split_window(e, ["driverId"], ENTRY_ORDER, SEASON, {
+        "Driver_Consistency": (lambda w: F.stddev_samp(F.col("positionOrder").cast("double")).over(w.rowsBetween(*prev5)), "back"),
+        "Quali_Race_Delta": (lambda w: W.frame_median(F.col("_delta"), w.rowsBetween(*prev5)), "back"),
+        "Avg_Stint_Length": (lambda w: W.frame_median(F.col("_stint"), w.rowsBetween(*prev5)), "back"),
+    }, before=5)
+    e = W.split_window(e, ["constructorId"], ENTRY_ORDER, SEASON, {
+        "Constructor_Form": (lambda w: F.avg("points").over(w.rowsBetween(-3, -1)), "back"),
+    }, before=3)
+    temp_median = column_stats(e, ["temperature"], "median")["temperature"]
+    temperature = F.coalesce(F.col("temperature"), F.lit(temp_median).cast("double"))
+    e = e.withColumns({
+        "Track_Difficulty": C.track_difficulty("circuitRef"),
+        "Weather_Impact": C.weather_impact(F.coalesce("rainfall", F.lit(0.0)), temperature, "is_wet"),
+    })
+    return e.select("resultId", *WIN_FEATURES, "win")
+
+
+def pre_race_win_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The seven win features from information available before each race."""
+    t = _t(spark, root, *ENTRY_TABLES, "circuits")
+    return pre_race_win_features(processed_entries(t), t["circuits"])
+
+
 def enhanced_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
     """The seven win-model features and the win label of every processed entry."""
     return win_feature_entries(processed, circuits).select("resultId", *WIN_FEATURES, "win")
@@ -283,6 +322,27 @@ FROM e
 
 ENHANCED_WIN_FEATURES_SQL = f"SELECT * FROM ({ENHANCED_CTE})"
 
+PRE_RACE_WIN_FEATURES_SQL = f"""
+WITH p AS ({PROCESSED_CTE}),
+e AS (
+  SELECT p.*, c.circuitRef,
+    stddev_samp(p.positionOrder) OVER (PARTITION BY p.driverId ORDER BY p.date, p.raceId, p.resultId
+        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS Driver_Consistency,
+    median((p.positionOrder - p.grid)::DOUBLE) OVER (PARTITION BY p.driverId ORDER BY p.date, p.raceId, p.resultId
+        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS Quali_Race_Delta,
+    median(p.laps / (p.pit_stop_count + 1)) OVER (PARTITION BY p.driverId ORDER BY p.date, p.raceId, p.resultId
+        ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS Avg_Stint_Length,
+    avg(p.points) OVER (PARTITION BY p.constructorId ORDER BY p.date, p.raceId, p.resultId
+        ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS Constructor_Form
+  FROM p LEFT JOIN circuits c ON p.circuitId = c.circuitId)
+SELECT resultId, grid, Quali_Race_Delta,
+  (CASE WHEN circuitRef IN ('monaco', 'marina_bay', 'hungaroring') THEN 3
+        WHEN circuitRef IN ('spa', 'silverstone', 'interlagos') THEN 2 ELSE 1 END)::INTEGER AS Track_Difficulty,
+  0.7 * coalesce(rainfall, 0.0) + 0.3 * coalesce(temperature, (SELECT median(temperature) FROM p)) * is_wet AS Weather_Impact,
+  Driver_Consistency, Constructor_Form, Avg_Stint_Length, win
+FROM e
+"""
+
 # Enhanced features joined to processed entry columns on resultId.
 FEATURE_HISTORY_CTE = f"""
 SELECT p.*, e.Quali_Race_Delta, e.Track_Difficulty, e.Weather_Impact, e.Driver_Consistency,

@@ -16,6 +16,7 @@ CASES = [
     (E.next_race_features_job, E.NEXT_RACE_FEATURES_SQL),
     (E.clean_history_job, E.CLEAN_HISTORY_SQL),
     (E.season_winners_job, E.SEASON_WINNERS_SQL),
+    (E.pre_race_win_features_job, E.PRE_RACE_WIN_FEATURES_SQL),
 ]
 
 
