@@ -251,7 +251,7 @@ def win_feature_entries(processed: DataFrame, circuits: DataFrame) -> DataFrame:
     return e
 
 
-def pre_race_win_features(processed: DataFrame, circuits: DataFrame) -> DataFrame:
+def pre_race_win_features(processed: DataFrame, circuits: DataFrame, keep=()) -> DataFrame:
     """The seven win features using only what is known before each race.
 
     Windows end at the previous entry: consistency is the sample deviation of
@@ -281,7 +281,7 @@ def pre_race_win_features(processed: DataFrame, circuits: DataFrame) -> DataFram
         "Track_Difficulty": C.track_difficulty("circuitRef"),
         "Weather_Impact": C.weather_impact(F.coalesce("rainfall", F.lit(0.0)), temperature, "is_wet"),
     })
-    return e.select("resultId", *WIN_FEATURES, "win")
+    return e.select("resultId", *keep, *WIN_FEATURES, "win")
 
 
 def pre_race_win_features_job(spark: SparkSession, root: str) -> DataFrame:

@@ -196,11 +196,11 @@ def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150)
     }
 
 
-def train_win_classifiers(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the three win classifiers on training races, compare them by held-out
-    ROC AUC, store the best as the scoring pipeline, the forest for feature
-    importance, the comparison table and the forest's importance table."""
-    rows = win_training_rows(spark, root).persist()
+def compare_and_store(spark: SparkSession, root: str, rows: DataFrame, prefix: str) -> DataFrame:
+    """Fit the three win classifiers on the training races of ``rows``, compare
+    them by held-out ROC AUC, and store under ``prefix``: the best pipeline,
+    the forest pipeline, the comparison table and the forest's importances."""
+    rows = rows.persist()
     try:
         train = with_class_weights(rows.where(F.col("split") == "train"))
         test = rows.where(F.col("split") == "test")
@@ -210,18 +210,38 @@ def train_win_classifiers(spark: SparkSession, root: str) -> DataFrame:
             for name, m in fitted.items()
         }
         comparison = V.compare_models(scored)
-        comp_path = output_path(spark, root, "win_model_comparison")
+        comp_path = output_path(spark, root, f"{prefix}_model_comparison")
         write_table(comparison, comp_path)
         stored = spark.read.parquet(comp_path)
         best = stored.where("is_best").first()["model"]
-        save_pipeline(fitted[best], output_path(spark, root, "win_pipeline"))
-        save_pipeline(fitted["forest"], output_path(spark, root, "win_forest_pipeline"))
-        write_table(feature_importance_table(fitted["forest"], train), output_path(spark, root, "win_feature_importance"))
+        save_pipeline(fitted[best], output_path(spark, root, f"{prefix}_pipeline"))
+        save_pipeline(fitted["forest"], output_path(spark, root, f"{prefix}_forest_pipeline"))
+        write_table(feature_importance_table(fitted["forest"], train), output_path(spark, root, f"{prefix}_feature_importance"))
         return stored
     finally:
         rows.unpersist()
 
 
+def train_win_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the three win classifiers on training races, compare them by held-out
+    ROC AUC, store the best as the scoring pipeline, the forest for feature
+    importance, the comparison table and the forest's importance table."""
+    return compare_and_store(spark, root, win_training_rows(spark, root), "win")
+
+
+def pre_race_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-race win features, the label and the race split."""
+    t = read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])
+    rows = E.pre_race_win_features(E.processed_entries(t), t["circuits"], keep=("raceId", "driverId"))
+    return materialize_for_fitting(race_holdout(rows))
+
+
+def train_pre_race_win_classifiers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The win-classifier comparison on features known before each race; the
+    best model is stored as the pre-race scoring pipeline."""
+    return compare_and_store(spark, root, pre_race_training_rows(spark, root), "pre_race_win")
+
+
 def train_win_classifiers_job(spark: SparkSession, root: str) -> DataFrame:
     """Train, compare and store the win classifiers; return the comparison."""
     return train_win_classifiers(spark, root)

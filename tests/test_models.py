@@ -73,3 +73,10 @@ def test_walk_forward_windows_grow(spark, sf001):
     assert [r.fold for r in rows] == [0, 1, 2, 3, 4]
     assert all(a.train_races < b.train_races for a, b in zip(rows, rows[1:]))
     assert all(r.mae >= 0 and r.test_rows > 0 for r in rows)
+
+
+def test_pre_race_classifiers_compare(spark, sf001):
+    rows = M.train_pre_race_win_classifiers_job(spark, sf001).collect()
+    assert sorted(r.model for r in rows) == ["boosted", "forest", "logistic"]
+    assert sum(r.is_best for r in rows) == 1
+    assert all(r.roc_auc is None or 0.0 <= r.roc_auc <= 1.0 for r in rows)
