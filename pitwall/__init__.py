@@ -6,4 +6,4 @@ features; trains and evaluates Spark ML models; and ranks whole fields for
 future-race scenarios. Every job is a DataFrame plan that Spark distributes.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

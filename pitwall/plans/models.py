@@ -72,7 +72,9 @@ def feature_stages(numeric: Sequence[str], categorical: Sequence[str] = (), scal
     onehots = []
     for c in categorical:
         stages.append(StringIndexer(inputCol=f"{c}__txt", outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=_onehot(c), dropLast=True, handleInvalid="keep"))
+        # Unseen and NULL values get the indexer's extra last index; dropping the
+        # last slot encodes them as all zeros.
+        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=_onehot(c), dropLast=True))
         onehots.append(_onehot(c))
     stages.append(VectorAssembler(inputCols=[num_out, *onehots], outputCol="features", handleInvalid="keep"))
     return stages

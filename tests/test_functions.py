@@ -155,3 +155,19 @@ def test_all_but_last_and_prior_means(spark):
     assert [got[(1, i)][0] for i in range(3)] == [3.0, 3.0, 3.0]
     assert [got[(1, i)][1] for i in range(3)] == [None, 4.0, 3.0]
     assert got[(2, 0)] == (None, None)
+
+
+def test_weather_bins_match_pandas_cut(spark):
+    import pandas as pd
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.floats(-3, 12, allow_nan=False).map(lambda v: round(v, 2)), min_size=1, max_size=30))
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, x double")
+        got = [r.c for r in df.select("i", C.weather_category("x", "right").alias("c")).orderBy("i").collect()]
+        want = pd.cut(pd.Series(values), bins=list(C.WEATHER_EDGES), labels=list(C.WEATHER_LABELS), right=True)
+        assert got == [None if pd.isna(w) else str(w) for w in want]
+
+    check()

@@ -80,3 +80,30 @@ def test_pre_race_classifiers_compare(spark, sf001):
     assert sorted(r.model for r in rows) == ["boosted", "forest", "logistic"]
     assert sum(r.is_best for r in rows) == 1
     assert all(r.roc_auc is None or 0.0 <= r.roc_auc <= 1.0 for r in rows)
+
+
+def test_assembled_vector_width_and_centring(spark, sf001):
+    out = M.assemble_features_job(spark, sf001).toPandas()
+    t = M.read_tables(spark, sf001, ["race_results", "races", "drivers", "constructors", "circuits", "weather"])
+    rows = M._position_rows(t).toPandas()
+    fit = rows[rows.split != "test"]
+    width = len(M.POSITION_NUMERIC) + sum(fit[c].dropna().nunique() for c in M.POSITION_CATEGORICAL)
+    assert set(out.n_features) == {width}
+    train = out[out.split != "test"]
+    import numpy as np
+
+    numeric = np.array([f[: len(M.POSITION_NUMERIC)] for f in train.features])
+    assert np.allclose(numeric.mean(axis=0), 0.0, atol=1e-9)
+    onehot = np.array([f[len(M.POSITION_NUMERIC):] for f in train.features])
+    assert set(np.unique(onehot)) <= {0.0, 1.0}
+    assert (onehot.sum(axis=1) <= len(M.POSITION_CATEGORICAL)).all()
+
+
+def test_unseen_category_encodes_as_zeros(spark):
+    from pyspark.ml import Pipeline
+
+    train = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "c")], "x double, team string")
+    apply = spark.createDataFrame([(1.0, "c"), (1.0, "zz"), (1.0, None)], "x double, team string")
+    model = Pipeline(stages=M.feature_stages(["x"], ["team"], scale=False)).fit(train)
+    vecs = [list(r.features.toArray()) for r in model.transform(apply).collect()]
+    assert vecs == [[1.0, 0.0, 0.0, 1.0], [1.0, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0]]
