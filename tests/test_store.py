@@ -16,4 +16,10 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     df = spark.range(100).selectExpr("id", "id * 2 AS twice").where("id % 3 = 0")
     m = materialize(df)
     assert sorted(tuple(r) for r in m.collect()) == sorted(tuple(r) for r in df.collect())
-    assert "Filter" not in m._jdf.queryExecution().optimizedPlan().toString()
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        m.explain()
+    assert "Filter" not in buf.getvalue() and "Range" not in buf.getvalue()
