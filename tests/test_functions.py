@@ -171,3 +171,39 @@ def test_weather_bins_match_pandas_cut(spark):
         assert got == [None if pd.isna(w) else str(w) for w in want]
 
     check()
+
+
+def test_stints_from_stops_on_laps_10_and_30(spark):
+    from pitwall.plans.profiles import avg_stint_length
+
+    stops = spark.createDataFrame(
+        [(1, 7, 1, 10, "t", "d", 20000), (1, 7, 2, 30, "t", "d", 21000)],
+        "raceId long, driverId long, stop long, lap long, time string, duration string, milliseconds long",
+    )
+    results = spark.createDataFrame([(100, 1, 7, 57), (101, 1, 8, 57)], "resultId long, raceId long, driverId long, laps long")
+    got = {r.resultId: (r.pit_stop_count, r.avg_stint_length, r.stint_estimate) for r in avg_stint_length(results, stops).collect()}
+    assert got[100] == (2, 15.0, 19.0)
+    assert got[101] == (0, 57.0, 57.0)
+
+
+def test_label_codes_follow_text_order(spark):
+    from pitwall.plans.splits import label_encode
+
+    df = spark.createDataFrame([(1, "1"), (2, "10"), (3, "2"), (4, None)], "resultId long, Driver string")
+    got = {r.resultId: r.Driver_code for r in label_encode(df, ["Driver"]).collect()}
+    assert got == {1: 0, 2: 1, 3: 2, 4: 3}
+
+
+def test_fold_boundaries_for_fourteen_races(spark):
+    import datetime
+
+    from pitwall.plans.splits import time_series_folds
+
+    races = spark.createDataFrame(
+        [(i, datetime.date(2020, 1, 1) + datetime.timedelta(days=7 * i), i) for i in range(14)],
+        "raceId long, date date, race_number long",
+    )
+    rows = time_series_folds(races).collect()
+    tests = {f: sorted(r.race_number for r in rows if r.fold == f and r.role == "test") for f in range(5)}
+    assert tests == {0: [4, 5], 1: [6, 7], 2: [8, 9], 3: [10, 11], 4: [12, 13]}
+    assert sorted(r.race_number for r in rows if r.fold == 0 and r.role == "train") == [0, 1, 2, 3]
