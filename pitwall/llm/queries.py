@@ -7,8 +7,11 @@ Every job takes a Spark session and the folder that holds ``documents``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, fingerprints
+from pitwall.llm import bpe, decontamination, domain, fingerprints, language_id, quality, toxicity
+from pitwall.llm.labels import held_out
+from pitwall.store import shared_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +26,34 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of all documents and the texts decoded from them, as digests."""
     return bpe.round_trip_digests(table(spark, folder, "documents"), bpe.default_ranks())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labelled ones that are not held out."""
+    documents = table(spark, folder, "documents")
+    return toxicity.score(documents, toxicity.fit(documents, table(spark, folder, "labels")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, learned from the labelled ones that are not held out."""
+    documents = table(spark, folder, "documents")
+    return quality.score(documents, quality.fit(documents, table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from those that are not held out."""
+    documents = table(spark, folder, "documents")
+    return language_id.predict(documents, language_id.fit(documents))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document occurs in benchmark items, and in which."""
+    shared_root(spark)
+    return decontamination.report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to the documents labelled good than to all documents."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
+    return domain.score(documents, domain.fit(documents.join(good, "doc_id", "left_semi"), documents))

@@ -95,8 +95,8 @@ def _language_table(rows: np.ndarray, owner: np.ndarray, language: np.ndarray, c
     return np.log(table / table.sum(axis=0))
 
 
-def train(sample: pa.Table, epochs: int = 8, batch: int = 64, rate: float = 0.05, seed: int = 7) -> Model:
-    """Fit on ``text, label, lang``; every fifth row only sets the thresholds."""
+def train(sample: pa.Table, steps: int = 200, batch: int = 64, rate: float = 0.05, seed: int = 7) -> Model:
+    """Fit on ``text, label, lang`` in about ``steps`` steps; every fifth row only sets the thresholds."""
     rng = np.random.default_rng(seed)
     parts = [word_rows(x.column("text")) for x in blocks(sample.combine_chunks().to_batches())]
     docs = [rows[a:b] for rows, offsets in parts for a, b in zip(offsets, offsets[1:], strict=False)]
@@ -119,7 +119,7 @@ def train(sample: pa.Table, epochs: int = 8, batch: int = 64, rate: float = 0.05
         fitted = usable
     balance = np.where(truth > 0, 0.5 / max(truth[fitted].mean(), 1e-3), 0.5 / max(1 - truth[fitted].mean(), 1e-3))
     squares = [np.full(x.shape, 1e-3, np.float32) for x in (model.embedding, model.filters, model.bias, model.output)]
-    for _ in range(epochs):
+    for _ in range(max(3, steps * batch // fitted.size)):
         for chosen in np.array_split(rng.permutation(fitted), max(1, fitted.size // batch)):
             _step(model, squares, [docs[i] for i in chosen], truth[chosen], balance[chosen], rate)
     del model._table
@@ -131,8 +131,10 @@ def train(sample: pa.Table, epochs: int = 8, batch: int = 64, rate: float = 0.05
     model.thresholds = np.full(model.language.shape[1], overall)
     for i in range(model.thresholds.size):
         own = spoken == i
-        if 10 <= truth[checked][own].sum() <= own.sum() - 10:
-            model.thresholds[i] = best_threshold(logits[own], truth[checked][own])
+        toxic = truth[checked][own].sum()
+        if 0 < toxic < own.sum():  # the fewer examples, the closer to the threshold of all languages
+            trust = toxic / (toxic + 20)
+            model.thresholds[i] += trust * (best_threshold(logits[own], truth[checked][own]) - overall)
     del model._table
     return model
 

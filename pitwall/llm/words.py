@@ -45,6 +45,7 @@ def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
 NOT_SPACE = byte_class((0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF))
 #: ASCII letters and all bytes of characters beyond ASCII.
 LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+ASCII_LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A))
 #: Everything but line feeds.
 LINES = byte_class((0x00, 0x09), (0x0B, 0xFF))
 
