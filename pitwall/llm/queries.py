@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, decontamination, domain, fingerprints, language_id, quality, toxicity
+from pitwall.llm import bpe, decontamination, domain, fingerprints, language_id, quality, repeated_windows, toxicity
 from pitwall.llm.labels import held_out
 from pitwall.store import shared_root
 
@@ -57,3 +57,8 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
     return domain.score(documents, domain.fit(documents.join(good, "doc_id", "left_semi"), documents))
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without windows of 20 words that occur earlier."""
+    return repeated_windows.digests(table(spark, folder, "documents"))
