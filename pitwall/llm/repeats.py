@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import blocks
+from pitwall.llm.words import blocks, equal_runs
 
 #: Documents whose ids agree but for these low bits get their repeats together.
 ID_BITS = 8
@@ -55,9 +55,10 @@ def packed_repeats(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((places, ids))
     ids, places = ids[order], places[order]
     ranges = ids >> ID_BITS
-    cuts = np.flatnonzero(np.diff(ranges, prepend=ranges[:1] - 1)) if ids.size else np.zeros(0, int)
-    ends = np.append(cuts[1:], ids.size)
-    rows = [(int(ranges[a]), steps(ids[a:b] - (ranges[a] << ID_BITS), np.uint8), pack(places[a:b].astype(np.uint32))) for a, b in zip(cuts, ends, strict=True)]
+    rows = [
+        (int(ranges[a]), steps(ids[a:b] - (ranges[a] << ID_BITS), np.uint8), pack(places[a:b].astype(np.uint32)))
+        for a, b in zip(*equal_runs(ranges), strict=True)
+    ]
     numbers, who, where = zip(*rows, strict=True) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays(
         [pa.array(numbers, pa.int64()), pa.array(who, pa.binary()), pa.array(where, pa.binary())], ["id_range", "ids", "places"]
@@ -105,8 +106,8 @@ def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
             bucket = (hashes[left] >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             left, bucket = left[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            parts = [left[a:b] for a, b in zip(cuts, np.append(cuts[1:], left.size), strict=True)]
+            cuts, ends = equal_runs(bucket)
+            parts = [left[a:b] for a, b in zip(cuts, ends, strict=True)]
             shared = steps(ids, np.int64), steps(offsets[:-1], np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -143,8 +144,8 @@ def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
             who, where = who[order], where[order]
             order = np.lexsort((where, who, hashes))
             hashes, who, where = hashes[order], who[order], where[order]
-            begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if hashes.size else np.zeros(0, int)
-            first = np.repeat(begins, np.diff(np.append(begins, hashes.size)))
+            begins, ends = equal_runs(hashes)
+            first = np.repeat(begins, ends - begins)
             later = (who != who[first]) | (where != where[first])
             done.append(packed_repeats(who[later], where[later]))
         kind = pa.schema([("id_range", pa.int64()), ("ids", pa.binary()), ("places", pa.binary())])

@@ -164,3 +164,11 @@ def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The document index of every word."""
     return np.repeat(np.arange(offsets.size - 1), np.diff(offsets))
+
+
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal neighbours."""
+    if not keys.size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    return starts, np.append(starts[1:], keys.size)
