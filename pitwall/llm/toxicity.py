@@ -86,7 +86,8 @@ class Model:
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
         rows, offsets = word_rows(batch.column("text"))
-        return sigmoid(self.logits(rows, offsets) - self.thresholds[languages_of(rows, offsets, self.language)])
+        logits = self.logits(rows, offsets) - self.thresholds[languages_of(rows, offsets, self.language)]
+        return sigmoid(np.where(np.diff(offsets) > 0, logits, -3.0))
 
 
 def _language_table(rows: np.ndarray, owner: np.ndarray, language: np.ndarray, count: int) -> np.ndarray:
@@ -185,7 +186,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = FITTED) -> Mod
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row; texts without words score alike."""
+    """``doc_id, held_out, score, predicted`` for every row; texts without words score low."""
     return score_documents(documents, model.score, CUT)
 
 
