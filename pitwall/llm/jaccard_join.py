@@ -1,11 +1,10 @@
 """Linking documents whose word n-grams overlap, and grouping them by links.
 
 Sets that share enough of their union differ in few members. When the members
-are dealt out over more segments than two such sets can differ in, some segment
-is the same in both, so documents that may link meet by the hash of a segment.
-Small sets are dealt out several times, because their segments can be empty.
-Documents that meet, directly or through others, are then compared with a
-signature tree.
+are dealt out over segments of about eight, some segments are the same in both
+sets, so documents that may link meet by the hash of a segment. Sets are dealt
+out anew until two that link fail to meet at most once in 10**9 times. Documents
+that meet, directly or through others, are then compared with a signature tree.
 
 Equal sets are linked at once within a block of documents, and each block sends
 a segment hash only once, so large groups of copies stay cheap.
@@ -13,6 +12,9 @@ a segment hash only once, so large groups of copies stay cheap.
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,24 +56,31 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(ends)
 
 
+@cache
+def segments(high: int, percent: int) -> tuple[int, int, int]:
+    """How to deal out sets of fewer than ``high`` members: segments, turns, and members that a segment needs."""
+    differences = 2 * high * (100 - percent) // (100 + percent)
+    count = max(high // 8, min(differences + 1, 4))
+    same = 0.85 * (1 - 1 / count) ** differences if count > 1 else 1 - 1e-9
+    return count, math.ceil(math.log(1e-9) / (count * math.log(1 - same))), min(3, max(1, high // 8))
+
+
 def segment_hashes(members: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """One hash for each segment of a set in which a linked set may be the same."""
-    size = members.size
-    own = int(np.searchsorted(ends, size, "right"))
+    """Hashes of the segments of a set in which a linked set may be the same."""
+    own = int(np.searchsorted(ends, members.size, "right"))
     found = []
     for level in (own, own + 1):
-        if level > own and 100 * size < percent * ends[own]:
+        if level > own and 100 * members.size < percent * ends[own]:
             break  # no linked set is so large
-        count = 2 * int(ends[level]) * (100 - percent) // (100 + percent) + 1
-        for turn in range(5 if size < 64 else 2 if size < 256 else 1):
-            salt = mix(np.array([level * 8 + turn], np.uint64))
-            dealt = mix(members ^ salt)
-            sums = np.zeros(count, np.uint64)
-            where = (dealt % np.uint64(count)).astype(np.int64)
-            with np.errstate(over="ignore"):
-                np.add.at(sums, where, mix(dealt))
-            used = np.flatnonzero(np.bincount(where, minlength=count))
-            found.append(mix(sums[used] ^ mix(used + salt)))
+        count, turns, least = segments(int(ends[level]), percent)
+        turn = np.arange(turns)[:, None]
+        dealt = mix(members ^ mix(turn + (level << 16)))
+        where = ((dealt % np.uint64(count)).astype(np.int64) + turn * count).ravel()
+        sums = np.zeros(count * turns, np.uint64)
+        with np.errstate(over="ignore"):
+            np.add.at(sums, where, mix(dealt).ravel())
+        used = np.flatnonzero(np.bincount(where, minlength=sums.size) >= least)
+        found.append(mix(sums[used] ^ mix(used + (level << 32))))
     return np.concatenate(found)
 
 
