@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
@@ -180,8 +180,7 @@ def link(documents: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataF
     members = near.union(near.select("component", "component").distinct())
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
     members = members.join(sizes, "component")
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST)))
-    texts = documents.select(key.alias("node"), "text").join(members, "node").select(F.col("node").alias("doc_id"), "text", "component", "parts")
+    texts = documents.select(_node().alias("node"), "text").join(members, "node").select(F.col("node").alias("doc_id"), "text", "component", "parts")
     tasks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Small groups share tasks. Large ones are cut, and every part also gets the same few documents.
     part = F.pmod(F.xxhash64("doc_id"), "parts")
@@ -220,14 +219,19 @@ def _compare_rest(texts: DataFrame, large: DataFrame, grouped: DataFrame, width:
     return _compare(texts.select(F.explode(tasks).alias("task"), "doc_id", "text", "component"), width, percent)
 
 
+def _node() -> Column:
+    """A document's node: its id, with null as the largest number."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST)))
+
+
 def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row; an unlinked document is its own group."""
     sizes, grouped = link(documents, width, percent)
-    joined = sizes.join(grouped, sizes["doc_id"] == grouped["node"], "left")
+    joined = sizes.join(grouped, _node() == F.col("node"), "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents with the smallest id of each group, with all their columns."""
     _, grouped = link(documents, width, percent)
-    return documents.join(grouped.select("node"), documents["doc_id"] == F.col("node"), "left_anti")
+    return documents.join(grouped.select("node"), _node() == F.col("node"), "left_anti")
