@@ -23,6 +23,8 @@ def recommended(shuffle_partitions: int = 2000, partition_bytes: str = "256m") -
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": partition_bytes,
+        # Joins and windows may share a shuffle on part of their keys.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":

@@ -195,8 +195,8 @@ def parse_duration_seconds(col: ColumnOrName) -> Column:
 
 
 def parse_double(col: ColumnOrName) -> Column:
-    """Decimal text to double: surrounding space ignored; anything else becomes NULL."""
-    trimmed = F.trim(_c(col).cast("string"))
+    """Decimal text to double: surrounding white space ignored; anything else becomes NULL."""
+    trimmed = F.btrim(_c(col).cast("string"), F.lit(" \t\n\x0b\f\r\u00a0"))
     return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), trimmed.try_cast("double"))
 
 

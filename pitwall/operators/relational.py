@@ -81,16 +81,13 @@ def active_drivers(results: DataFrame, races: DataFrame, drivers: DataFrame) ->
     return counted.join(refs, "driverId", "left").select("driverId", "driverRef", "entries")
 
 
-def expand_scenarios(drivers: DataFrame, scenarios: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def expand_scenarios(drivers: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Pair every driver with every scenario, so whole fields are scored in one plan.
 
-    The product is the point of the operator. The scenario table is broadcast
-    only when its counted size is within ``broadcast_limit``; otherwise Spark
-    plans a partitioned product.
+    The product is the point of the operator; Spark chooses by size whether to
+    give every task a copy of one side.
     """
-    n = scenarios.count()
-    side = F.broadcast(scenarios) if n <= broadcast_limit else scenarios
-    return drivers.crossJoin(side)
+    return drivers.crossJoin(scenarios)
 
 
 def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:

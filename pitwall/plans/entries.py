@@ -19,7 +19,7 @@ from pitwall.operators import windows as W
 from pitwall.operators.cleaning import column_stats
 from pitwall.operators.relational import pit_stop_summary
 from pitwall.sources.tables import once, read_tables, scan_first_available, store_and_read, write_table
-from pitwall.store import output_path
+from pitwall.store import new_run_dir, output_path
 
 ENTRY_ORDER = ["date", "raceId", "resultId"]
 RESULT_COLS = ["resultId", "raceId", "driverId", "constructorId", "grid", "positionOrder", "points", "laps"]
@@ -258,8 +258,9 @@ def pre_race_win_features(processed: DataFrame, circuits: DataFrame, keep=()) ->
     the previous five finishing positions, team form the mean points of the
     team's previous three entries. The race's own places lost and stint
     length are unknown before it, so they are replaced by the driver's
-    median over the previous five entries. Grid, track tier and race weather
-    are kept. Features without earlier entries are NULL.
+    median over the previous five entries. Grid and track tier are kept;
+    ``processed`` must hold the weather of qualifying (see
+    ``with_qualifying_weather``), since the race's own is not known yet. Features without earlier entries are NULL.
     """
     refs = circuits.select("circuitId", "circuitRef").dropDuplicates(["circuitId"])
     e = with_season(processed.join(refs, "circuitId", "left")).withColumns({
@@ -284,9 +285,14 @@ def pre_race_win_features(processed: DataFrame, circuits: DataFrame, keep=()) ->
     return e.select("resultId", *keep, *WIN_FEATURES, "win")
 
 
+def with_qualifying_weather(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same tables with only the weather that was measured before the races."""
+    return t | {"weather": t["weather"].where(F.col("session") == "Q")}
+
+
 def pre_race_win_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The seven win features from information available before each race."""
-    t = _t(spark, root, *ENTRY_TABLES, "circuits")
+    t = with_qualifying_weather(_t(spark, root, *ENTRY_TABLES, "circuits"))
     return pre_race_win_features(processed_entries(t), t["circuits"])
 
 
@@ -322,8 +328,10 @@ FROM e
 
 ENHANCED_WIN_FEATURES_SQL = f"SELECT * FROM ({ENHANCED_CTE})"
 
+QUALIFYING_PROCESSED_CTE = PROCESSED_CTE.replace("FROM weather)", "FROM weather WHERE session = 'Q')")
+
 PRE_RACE_WIN_FEATURES_SQL = f"""
-WITH p AS ({PROCESSED_CTE}),
+WITH p AS ({QUALIFYING_PROCESSED_CTE}),
 e AS (
   SELECT p.*, c.circuitRef,
     stddev_samp(p.positionOrder) OVER (PARTITION BY p.driverId ORDER BY p.date, p.raceId, p.resultId
@@ -523,9 +531,9 @@ WHERE f.next_position IS NOT NULL
 
 HISTORY_ID_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "circuitId")
 PROCESSED_STAGE_COLUMNS = [
-    "resultId", "raceId", "year", "driverId", "constructorId", "circuitId", "date", "grid",
-    "positionOrder", "points", "laps", "pit_stop_count", "total_pit_time", "temperature",
-    "rainfall", "is_wet", "win",
+    "resultId", "raceId", "year", "round", "driverId", "constructorId", "circuitId", "date", "grid", "positionOrder",
+    "points", "laps", "pit_stop_count", "total_pit_time", "avg_pit_time", "temperature", "rainfall", "is_wet", "win",
+    "position_gain",
 ]
 
 
@@ -556,17 +564,18 @@ def clean_history(df: DataFrame) -> DataFrame:
 CLEAN_HISTORY_SQL = f"""
 WITH p AS (SELECT {", ".join(PROCESSED_STAGE_COLUMNS)} FROM ({PROCESSED_CTE}))
 SELECT resultId, raceId, coalesce(year::DOUBLE, (SELECT median(year) FROM p)) AS year,
-  driverId, constructorId, circuitId, date,
+  coalesce(round::DOUBLE, (SELECT median(round) FROM p)) AS round, driverId, constructorId, circuitId, date,
   coalesce(grid::DOUBLE, (SELECT median(grid) FROM p)) AS grid,
   coalesce(positionOrder::DOUBLE, (SELECT median(positionOrder) FROM p)) AS positionOrder,
   coalesce(points, (SELECT median(points) FROM p)) AS points,
   coalesce(laps::DOUBLE, (SELECT median(laps) FROM p)) AS laps,
   coalesce(pit_stop_count::DOUBLE, (SELECT median(pit_stop_count) FROM p)) AS pit_stop_count,
   coalesce(total_pit_time::DOUBLE, (SELECT median(total_pit_time) FROM p)) AS total_pit_time,
+  coalesce(avg_pit_time::DOUBLE, (SELECT median(avg_pit_time) FROM p)) AS avg_pit_time,
   coalesce(temperature, (SELECT median(temperature) FROM p)) AS temperature,
   coalesce(rainfall, (SELECT median(rainfall) FROM p)) AS rainfall,
   coalesce(is_wet::DOUBLE, (SELECT median(is_wet) FROM p)) AS is_wet,
-  win
+  win, coalesce(position_gain::DOUBLE, (SELECT median(position_gain) FROM p)) AS position_gain
 FROM p
 """
 
@@ -656,16 +665,14 @@ def next_race_features_job(spark: SparkSession, root: str) -> DataFrame:
 def clean_history_job(spark: SparkSession, root: str) -> DataFrame:
     """History for scoring jobs from the first stored stage output that exists.
 
-    Stage outputs are looked up in the order enhanced, merged, processed. When
-    none exists yet, the processed stage is built and stored first.
+    Stage outputs are looked up in the order enhanced, merged, processed. The
+    job stores the processed stage afresh in a folder of its own run, so that
+    it follows the input tables.
     """
-    stages = [output_path(spark, root, f"stages/{s}") for s in ("enhanced", "merged", "processed")]
-    try:
-        _, df = scan_first_available(spark, stages)
-    except FileNotFoundError:
-        processed = processed_entries(_t(spark, root, *ENTRY_TABLES)).select(*PROCESSED_STAGE_COLUMNS)
-        write_table(processed, stages[-1])
-        _, df = scan_first_available(spark, stages)
+    store = new_run_dir(spark, root, "clean_history")
+    stages = [f"{store}/{name}" for name in ("enhanced_win_features", "merged_race_entries", "processed_race_entries")]
+    write_table(processed_entries(_t(spark, root, *ENTRY_TABLES)).select(*PROCESSED_STAGE_COLUMNS), stages[-1])
+    _, df = scan_first_available(spark, stages)
     return clean_history(df)
 
 

@@ -145,8 +145,14 @@ WHERE resultId NOT IN (SELECT resultId FROM c)
 # --------------------------------------------------------------------------
 
 def parse_race_feeds_job(spark: SparkSession, root: str) -> DataFrame:
-    """One row per race of the latest valid stored response per request url."""
-    return feeds.parse_race_feeds(read_table(spark, root, "race_feeds"))
+    """One row per race of the latest valid stored response per request url.
+
+    Responses that cannot be used are stored in the dataset's
+    ``race_feeds_quarantine`` with their reason.
+    """
+    responses = read_table(spark, root, "race_feeds")
+    write_table(feeds.invalid_documents(responses), output_path(spark, root, "race_feeds_quarantine"))
+    return feeds.parse_race_feeds(responses)
 
 
 def feed_results_job(spark: SparkSession, root: str) -> DataFrame:

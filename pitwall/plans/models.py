@@ -234,7 +234,7 @@ def train_win_classifiers(spark: SparkSession, root: str) -> DataFrame:
 def pre_race_training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Pre-race win features, the label and the race split."""
     t = read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])
-    rows = E.pre_race_win_features(E.processed_entries(t), t["circuits"], keep=("raceId", "driverId"))
+    rows = E.pre_race_win_features(E.processed_entries(E.with_qualifying_weather(t)), t["circuits"], keep=("raceId", "driverId"))
     return materialize_for_fitting(race_holdout(rows))
 
 

@@ -217,7 +217,7 @@ GROUP BY l.year, l.event, l.session, l.Driver, l.lap_number
 def late_telemetry(telemetry: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
     """Per session: samples, samples delivered more than a minute late, the largest
     delay, and samples delivered before an earlier-taken sample of the same driver."""
-    tel = once(telemetry, "telemetry", ["received_at"])
+    tel = once(telemetry, "telemetry", ["received_at"], by=DRIVER_KEY)
     delay = seconds_between(F.col("t"), F.col("received_at"))
     earlier = Window.partitionBy(*DRIVER_KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     tel = tel.withColumns({"_delay": delay, "_prev_max": F.max("received_at").over(earlier)})

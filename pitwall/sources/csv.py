@@ -4,7 +4,8 @@ doubled inside, and backslash-N for NULL."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 NULL_TOKEN = "\\N"
 
@@ -19,6 +20,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", True)
         .option("nullValue", NULL_TOKEN)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -29,7 +32,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool
     ``multiline`` allows line breaks inside quoted text, at the cost of reading
     each file in one task.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
@@ -38,5 +41,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("multiLine", multiline)
+        .option("emptyValue", "")
         .csv(path)
     )
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in text}) if text else rows

@@ -27,15 +27,21 @@ from pitwall.store import new_run_dir
 DRIVER_KEY = ["year", "event", "session", "Driver"]
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1, only_file: str | None = None) -> DataFrame:
-    """Stream a table's Parquet files from ``folder`` in arrival order with its fixed schema.
+#: Files that a micro-batch takes at most, unless a job is told otherwise.
+FILES_PER_BATCH = 1000
 
-    ``only_file`` restricts the source to one file name (a glob) inside the folder.
+
+def table_files(root: str, table: str) -> str:
+    """A dataset's table as a stream source: one Parquet file or a folder of them.
+
+    A file source takes a single file only by a pattern, so the path is one.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    if only_file:
-        reader = reader.option("pathGlobFilter", only_file)
-    return reader.parquet(folder)
+    return f"{root}/{table}.parque[t]"
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream a table's Parquet files from ``folder`` in arrival order with its fixed schema."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
@@ -160,19 +166,19 @@ def feed_table(spark: SparkSession, sink: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def run_aggregate(spark: SparkSession, folder: str, table: str, build, key, columns, work: str,
-                  only_file: str | None = None) -> DataFrame:
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run one of the aggregating streams to the end of the available files and
     return the current table. ``work`` holds the checkpoint and the changelog;
     rerunning with the same ``work`` resumes where the last run stopped."""
-    src = table_stream(spark, folder, table, only_file=only_file)
+    src = table_stream(spark, folder, table, files_per_batch)
     q = run_to_changelog(build(src), f"{work}/changelog", f"{work}/checkpoint")
     q.awaitTermination()
     return current_table(spark, f"{work}/changelog", key, columns)
 
 
-def run_feed_upsert(spark: SparkSession, folder: str, work: str, only_file: str | None = None) -> DataFrame:
+def run_feed_upsert(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the response stream into the upserted results table; return its current rows."""
-    src = table_stream(spark, folder, "race_feeds", only_file=only_file)
+    src = table_stream(spark, folder, "race_feeds", files_per_batch)
     q = (
         src.writeStream.foreachBatch(feed_upsert_writer(f"{work}/changelog", f"{work}/quarantine"))
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
@@ -181,28 +187,28 @@ def run_feed_upsert(spark: SparkSession, folder: str, work: str, only_file: str
     return feed_table(spark, f"{work}/changelog")
 
 
-def stream_lap_board_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_lap_board_job(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lap board kept by a stream over the dataset's laps."""
-    return run_aggregate(spark, root, "laps", lap_board, DRIVER_KEY, LAP_BOARD_COLUMNS,
-                         new_run_dir(spark, root, "stream_lap_board"), only_file="laps.parquet")
+    return run_aggregate(spark, table_files(root, "laps"), "laps", lap_board, DRIVER_KEY, LAP_BOARD_COLUMNS,
+                         new_run_dir(spark, root, "stream_lap_board"), files_per_batch)
 
 
-def stream_telemetry_minute_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_telemetry_minute_job(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-minute car statistics kept by a stream over the dataset's telemetry."""
-    return run_aggregate(spark, root, "telemetry", telemetry_minutes, [*DRIVER_KEY, "minute"], TELEMETRY_MINUTE_COLUMNS,
-                         new_run_dir(spark, root, "stream_telemetry_minute"), only_file="telemetry.parquet")
+    return run_aggregate(spark, table_files(root, "telemetry"), "telemetry", telemetry_minutes, [*DRIVER_KEY, "minute"], TELEMETRY_MINUTE_COLUMNS,
+                         new_run_dir(spark, root, "stream_telemetry_minute"), files_per_batch)
 
 
-def stream_rain_onset_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_rain_onset_job(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rain onset per session kept by a stream over the dataset's weather samples."""
-    table = run_aggregate(spark, root, "weather", rain_onset, ["Year", "event", "session"], RAIN_COLUMNS,
-                          new_run_dir(spark, root, "stream_rain_onset"), only_file="weather.parquet")
+    table = run_aggregate(spark, table_files(root, "weather"), "weather", rain_onset, ["Year", "event", "session"], RAIN_COLUMNS,
+                          new_run_dir(spark, root, "stream_rain_onset"), files_per_batch)
     return table.where(F.col("rain_samples") > 0)
 
 
-def stream_feed_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_feed_upsert_job(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Results table kept current by a stream over the dataset's API responses."""
-    return run_feed_upsert(spark, root, new_run_dir(spark, root, "stream_feed_upsert"), only_file="race_feeds.parquet")
+    return run_feed_upsert(spark, table_files(root, "race_feeds"), new_run_dir(spark, root, "stream_feed_upsert"), files_per_batch)
 
 
 STREAM_LAP_BOARD_SQL = """
