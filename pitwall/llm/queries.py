@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, decontamination, domain, fingerprints, jaccard_join, language_id, quality, repeated_windows, toxicity
+from pitwall.llm import bpe, decontamination, domain, fingerprints, jaccard_join, language_id, quality, repeated_bytes, repeated_windows, toxicity
 from pitwall.llm.labels import held_out
 from pitwall.store import shared_root
 
@@ -68,3 +68,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 85 % of their runs of four words."""
     shared_root(spark)
     return jaccard_join.groups(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that start in an earlier one."""
+    return repeated_bytes.digests(table(spark, folder, "documents"))

@@ -50,13 +50,13 @@ def id_numbers(column: pa.Array) -> np.ndarray:
     return np.asarray(column.cast(pa.int64()).fill_null(LAST))
 
 
-def packed_repeats(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Places in documents, in rows for each range of ids."""
+def packed_repeats(ids: np.ndarray, places: np.ndarray, kind=np.uint32) -> pa.RecordBatch:
+    """Places in documents, as numbers of the given kind, in rows for each range of ids."""
     order = np.lexsort((places, ids))
     ids, places = ids[order], places[order]
     ranges = ids >> ID_BITS
     rows = [
-        (int(ranges[a]), steps(ids[a:b] - (ranges[a] << ID_BITS), np.uint8), pack(places[a:b].astype(np.uint32)))
+        (int(ranges[a]), steps(ids[a:b] - (ranges[a] << ID_BITS), np.uint8), pack(places[a:b].astype(kind)))
         for a, b in zip(*equal_runs(ranges), strict=True)
     ]
     numbers, who, where = zip(*rows, strict=True) if rows else ((), (), ())
@@ -65,9 +65,11 @@ def packed_repeats(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
+def repeated_places(documents: DataFrame, hashed: Callable, first_too: bool = False) -> DataFrame:
     """Places whose hash also occurs earlier: in a smaller doc_id, or before it in the same document.
 
+    With ``first_too``, the earliest place of each repeated hash is among them.
+
     ``hashed(column)`` gets texts and returns a hash for some of their places,
     the places in rising order over all texts, and the first place of each text.
     The result has packed rows for ranges of ids.
@@ -91,7 +93,10 @@ def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
             known = (who != who[first]) | (where != where[first])
             if known.any():
                 # These need no comparison; any task can pass them on.
-                repeats = packed_repeats(who[known], where[known])
+                passed = known.copy()
+                if first_too:
+                    passed[first[known]] = True
+                repeats = packed_repeats(who[passed], where[passed])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array((np.arange(repeats.num_rows) + 7 * number) % (1 << bits), pa.int32()),
@@ -146,7 +151,7 @@ def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
             hashes, who, where = hashes[order], who[order], where[order]
             begins, ends = equal_runs(hashes)
             first = np.repeat(begins, ends - begins)
-            later = (who != who[first]) | (where != where[first])
+            later = (who != who[first]) | (where != where[first]) | first_too
             done.append(packed_repeats(who[later], where[later]))
         kind = pa.schema([("id_range", pa.int64()), ("ids", pa.binary()), ("places", pa.binary())])
         return pa.Table.from_batches([batch.cast(kind) for batch in done], kind)
@@ -155,7 +160,7 @@ def repeated_places(documents: DataFrame, hashed: Callable) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(compare, FOUND)
 
 
-def with_repeats(documents: DataFrame, found: DataFrame, finish: Callable, schema) -> DataFrame:
+def with_repeats(documents: DataFrame, found: DataFrame, finish: Callable, schema, kind=np.uint32) -> DataFrame:
     """Give documents to ``finish`` together with their repeated places.
 
     ``finish(batch, places)`` gets a record batch with the columns of
@@ -168,7 +173,7 @@ def with_repeats(documents: DataFrame, found: DataFrame, finish: Callable, schem
         rows = list(zip(repeats.column("ids").to_pylist(), repeats.column("places").to_pylist(), strict=True))
         base = own.column("_range")[0].as_py() << ID_BITS
         ids = np.concatenate([np.zeros(0, np.int64), *(unstep(a, np.uint8) + base for a, _ in rows)])
-        places = np.concatenate([np.zeros(0, np.uint32), *(unpack(b, np.uint32) for _, b in rows)])
+        places = np.concatenate([np.zeros(0, kind), *(unpack(b, kind) for _, b in rows)])
         order = np.argsort(ids, kind="stable")
         ids, places = ids[order], places[order]
         out = []

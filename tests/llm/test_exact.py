@@ -7,7 +7,7 @@ import re
 import pytest
 import tiktoken
 
-from pitwall.llm import bpe, decontamination, fingerprints, jaccard_join, repeated_windows
+from pitwall.llm import bpe, decontamination, fingerprints, jaccard_join, repeated_bytes, repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,7 +125,21 @@ def test_empty_tables(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     for result in (
         bpe.round_trip_digests(nothing, tokens), fingerprints.compare_with_edits(nothing), repeated_windows.digests(nothing),
-        repeated_windows.cut_repeats(nothing), jaccard_join.groups(nothing), jaccard_join.drop_near_copies(nothing),
+        repeated_windows.cut_repeats(nothing), repeated_bytes.digests(nothing), jaccard_join.groups(nothing), jaccard_join.drop_near_copies(nothing),
         decontamination.report(nothing, benchmark),
     ):
         assert result.count() == 0
+
+
+def test_removed_strings_start_in_an_earlier_document(documents, odd_texts):
+    texts = sorted(dict(odd_texts).items(), key=lambda row: order(row[0]))
+    first, expected = {}, {}
+    for doc_id, text in texts:
+        data = (text or "").encode()
+        gone = bytearray(len(data) + 1)
+        for at in range(len(data) - 49):
+            if first.setdefault(data[at : at + 50], doc_id) != doc_id:
+                gone[at : at + 50] = b"\1" * 50
+        spans = sum(1 for i in range(len(data)) if gone[i] and (i == 0 or not gone[i - 1]))
+        expected[doc_id] = (doc_id, len(data), sum(gone), spans, sha(bytes(b for i, b in enumerate(data) if not gone[i])))
+    assert rows(repeated_bytes.digests(documents)) == sorted((expected[i] for i, _ in odd_texts), key=str)
