@@ -22,6 +22,8 @@ from pitwall.llm.repeats import FOUND, id_numbers, pack, packed_repeats, repeate
 from pitwall.llm.words import equal_runs, gather_runs, hash_runs, mix, rolling, utf8
 
 WIDTH, ANCHOR = 50, 24
+#: Pieces that are put in order together, about.
+TOGETHER = 1000
 _VALUES = mix(np.arange(256))
 
 
@@ -96,20 +98,22 @@ def find(documents: DataFrame) -> DataFrame:
         at = np.concatenate([np.zeros(0, np.int64), *places]) + texts[owner]
         starts = np.maximum(at - (WIDTH - ANCHOR), texts[owner])
         lengths = np.minimum(at + WIDTH, texts[owner + 1]) - starts
-        bucket = (hash_runs(data, at, np.full(at.size, ANCHOR)) % np.uint64(buckets)).astype(np.int32)
+        hashes = hash_runs(data, at, np.full(at.size, ANCHOR))
+        bucket, lot = (hashes % np.uint64(buckets)).astype(np.int32), (hashes >> np.uint64(56)).astype(np.uint8)
         order = np.argsort(bucket, kind="stable")
         ids, inner = id_numbers(batch.column("doc_id"))[owner], (starts - texts[owner]).astype(np.uint32)
         parts = [order[a:b] for a, b in zip(*equal_runs(bucket[order]), strict=True)]
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([int(bucket[x[0]]) for x in parts], pa.int32()),
             "pieces": pa.array([gather_runs(data, starts[x], lengths[x]).tobytes() for x in parts], pa.binary()),
+            "lots": pa.array([lot[x].tobytes() for x in parts], pa.binary()),
             "lengths": pa.array([lengths[x].astype(np.uint8).tobytes() for x in parts], pa.binary()),
             "ids": pa.array([pack(ids[x]) for x in parts], pa.binary()),
             "starts": pa.array([pack(inner[x]) for x in parts], pa.binary()),
         })
 
     def compare(table: pa.Table) -> pa.Table:
-        texts, sizes, ids, inner = (table.column(i).to_pylist() for i in (1, 2, 3, 4))
+        texts, lots, sizes, ids, inner = (table.column(i).to_pylist() for i in (1, 2, 3, 4, 5))
         data = np.frombuffer(b"".join(texts), np.uint8)
         lengths = np.frombuffer(b"".join(sizes), np.uint8).astype(np.int64)
         who, inner = np.concatenate([unpack(x, np.int64) for x in ids]), np.concatenate([unpack(x, np.uint32) for x in inner])
@@ -118,28 +122,31 @@ def find(documents: DataFrame) -> DataFrame:
         _, sample, which = np.unique(hash_runs(data, starts, lengths), return_index=True, return_inverse=True)
         least = np.full(sample.size, np.iinfo(np.int64).max)
         np.minimum.at(least, which, who)
-        own = lengths[sample]
-        walled = gather_runs(np.append(np.uint8(0), data), starts[sample], own + 1)
-        begins = np.cumsum(own + 1) - own
-        order, number = _equal_strings(walled, begins, own)
-        found = [np.zeros(0, np.int64)] * 2
-        if order.size:
-            piece = np.searchsorted(begins, order, "right") - 1
-            first, _ = equal_runs(number)
-            smallest = np.minimum.reduceat(least[piece], first)[number]
-            table_ = np.zeros((sample.size, 2 * WIDTH), np.int64)
-            table_[piece, order - begins[piece]] = smallest
-            strings = lengths - WIDTH + 1
-            occurrence = np.repeat(np.arange(who.size), strings)
-            at = np.arange(occurrence.size) - np.repeat(np.cumsum(strings) - strings, strings)
-            gone = who[occurrence] > table_[which[occurrence], at]
-            a, b = equal_runs(2 * occurrence + gone)
-            a, b = a[gone[a]], b[gone[a]]
-            found = [who[occurrence[a]], (inner[occurrence[a]].astype(np.int64) + at[a]) << 8 | (b - a + WIDTH - 1)]
+        padded = np.append(np.uint8(0), data)
+        earliest = np.zeros((sample.size, 2 * WIDTH), np.int64)
+        # Collections that fit a processor's cache are ordered much faster; an anchor's pieces stay together.
+        lot = np.frombuffer(b"".join(lots), np.uint8)[sample].astype(np.int64) * (1 + sample.size // TOGETHER) >> 8
+        by_lot = np.argsort(lot, kind="stable")
+        for a, b in zip(*equal_runs(lot[by_lot]), strict=True):
+            chosen = by_lot[a:b]
+            own = lengths[sample[chosen]]
+            begins = np.cumsum(own + 1) - own
+            order, number = _equal_strings(gather_runs(padded, starts[sample[chosen]], own + 1), begins, own)
+            if order.size:
+                piece = np.searchsorted(begins, order, "right") - 1
+                first, _ = equal_runs(number)
+                earliest[chosen[piece], order - begins[piece]] = np.minimum.reduceat(least[chosen[piece]], first)[number]
+        strings = np.maximum(lengths - WIDTH + 1, 0)
+        occurrence = np.repeat(np.arange(who.size), strings)
+        at = np.arange(occurrence.size) - np.repeat(np.cumsum(strings) - strings, strings)
+        gone = who[occurrence] > earliest[which[occurrence], at]
+        a, b = equal_runs(2 * occurrence + gone)
+        a, b = a[gone[a]], b[gone[a]]
+        found = who[occurrence[a]], (inner[occurrence[a]].astype(np.int64) + at[a]) << 8 | (b - a + WIDTH - 1)
         return pa.Table.from_batches([packed_repeats(*found, np.uint64)])
 
     again = repeated_places(rows, anchors, first_too=True)
-    schema = "bucket int, pieces binary, lengths binary, ids binary, starts binary"
+    schema = "bucket int, pieces binary, lots binary, lengths binary, ids binary, starts binary"
     return with_repeats(rows, again, cut, schema).groupBy("bucket").applyInArrow(compare, FOUND)
 
 
