@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitwall.llm.repeats import FOUND, id_numbers, pack, packed_repeats, repeated_places, unpack, with_repeats
-from pitwall.llm.words import equal_runs, gather_runs, hash_runs, mix, rolling, utf8
+from pitwall.llm.words import blocks, equal_runs, gather_runs, hash_runs, mix, rolling, utf8
 
 WIDTH, ANCHOR = 50, 24
 #: Pieces that are put in order together, about.
@@ -39,9 +39,21 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and place of every anchor, and where each text begins."""
+    _, texts = utf8(column)
+    hashes, places, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    # Few texts at a time, so that the arrays stay in a processor's cache.
+    for part in blocks([pa.RecordBatch.from_arrays([column], ["text"])], limit=1 << 16):
+        found, at, size = _anchors(part.column(0))
+        hashes.append(found)
+        places.append(at + done)
+        done += size
+    return np.concatenate(hashes), np.concatenate(places), texts
+
+
+def _anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
     data, texts = utf8(column)
     if data.size < WIDTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), texts
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), data.size
     hashes = rolling(_VALUES[data], ANCHOR)
     around = WIDTH - ANCHOR + 1
     least = _extreme(hashes, around, np.minimum)
@@ -50,7 +62,7 @@ def anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least[np.arange(least.size) + WIDTH > ends] = 0
     edge = np.zeros(around - 1, np.uint64)
     places = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), around, np.maximum) == hashes)
-    return hashes[places], places, texts
+    return hashes[places], places, data.size
 
 
 def suffix_order(pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
