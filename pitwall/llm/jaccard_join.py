@@ -109,35 +109,60 @@ def _meetings(documents: DataFrame, width: int, percent: int) -> DataFrame:
             hashes, who = np.concatenate(hashes), np.concatenate(who)
             hashes, place, which = np.unique(hashes, return_index=True, return_inverse=True)
             meet = np.unique(np.stack([who, who[place][which]], axis=1), axis=0)
-            rows = [(int(b), SEGMENT, hashes[own], who[place][own]) for b, own in _by(hashes % np.uint64(buckets))]
             pairs = np.array(links, np.int64).reshape(-1, 2)
+            rows = [(int(b), SEGMENT, hashes[own], who[place][own]) for b, own in _by(hashes % np.uint64(buckets))]
             for kind, (one, other) in ((MEETING, meet[meet[:, 0] != meet[:, 1]].T), (LINK, pairs.T), (SIZE, (ids, sizes))):
-                rows += [(int(b), kind, one[own].astype(np.uint64), other[own]) for b, own in _by(one % buckets)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([pack(r[2]) for r in rows], pa.binary()), pa.array([pack(np.ascontiguousarray(r[3])) for r in rows], pa.binary())],
-                ["bucket", "kind", "one", "other"],
-            )
+                rows += _dealt(kind, one, other, buckets)
+            yield pa.RecordBatch.from_pydict(_columns(rows))
 
     def meet(table: pa.Table) -> pa.Table:
-        parts: dict[int, list] = {kind: [] for kind in range(4)}
-        for kind, one, other in zip(*(table.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-            parts[kind].append((unpack(one, np.uint64), unpack(other, np.int64)))
-        joined = {kind: [np.concatenate(x) for x in zip(*own, strict=True)] for kind, own in parts.items() if own}
-        out = [(kind, one.astype(np.int64), other) for kind, (one, other) in joined.items() if kind != SEGMENT]
-        if SEGMENT in joined:
-            hashes, who = joined[SEGMENT]
-            order = np.lexsort((who, hashes))
-            hashes, who = hashes[order], who[order]
-            begins, ends = equal_runs(hashes)
-            least = np.repeat(who[begins], ends - begins)
-            pairs = np.unique(np.stack([who, least], axis=1)[who != least], axis=0)
-            out.append((MEETING, pairs[:, 0], pairs[:, 1]))
-        kinds = np.concatenate([np.full(one.size, kind, np.int32) for kind, one, _ in out])
-        return pa.table({"kind": kinds, "a": np.concatenate([x[1] for x in out]), "b": np.concatenate([x[2] for x in out])})
-
-    sent = documents.select("doc_id", "text").mapInArrow(deal, "bucket int, kind int, one binary, other binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "kind int, a long, b long")
+        rows = []
+        for kind, (one, other) in _joined(table).items():
+            if kind == SEGMENT:
+                order = np.lexsort((other, one))
+                hashes, who = one[order], other[order]
+                begins, ends = equal_runs(hashes)
+                least = np.repeat(who[begins], ends - begins)
+                pairs = np.unique(np.stack([who, least], axis=1)[who != least], axis=0)
+                kind, one, other = MEETING, pairs[:, 0], pairs[:, 1]
+            rows += _dealt(kind, one.astype(np.int64), other, buckets)
+        return pa.table(_columns(rows))
+
+    def settle(table: pa.Table) -> pa.Table:
+        """Documents that met by several segments did so once."""
+        out = []
+        for kind, (one, other) in _joined(table).items():
+            pairs = np.stack([one.astype(np.int64), other], axis=1)
+            pairs = np.unique(pairs, axis=0) if kind == MEETING else pairs
+            out.append((np.full(len(pairs), kind, np.int32), pairs[:, 0], pairs[:, 1]))
+        return pa.table(dict(zip(("kind", "a", "b"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+
+    packed = "bucket int, kind int, one binary, other binary"
+    sent = documents.select("doc_id", "text").mapInArrow(deal, packed)
+    met = sent.groupBy("bucket").applyInArrow(meet, packed)
+    return met.groupBy("bucket").applyInArrow(settle, "kind int, a long, b long")
+
+
+def _dealt(kind: int, one: np.ndarray, other: np.ndarray, buckets: int) -> list[tuple]:
+    """Pairs in a row for each bucket of their first number."""
+    return [(int(b), kind, one[own].astype(np.uint64), other[own]) for b, own in _by(one % buckets)]
+
+
+def _columns(rows: list[tuple]) -> dict:
+    return {
+        "bucket": pa.array([r[0] for r in rows], pa.int32()),
+        "kind": pa.array([r[1] for r in rows], pa.int32()),
+        "one": pa.array([pack(r[2]) for r in rows], pa.binary()),
+        "other": pa.array([pack(np.ascontiguousarray(r[3])) for r in rows], pa.binary()),
+    }
+
+
+def _joined(table: pa.Table) -> dict[int, list[np.ndarray]]:
+    """The unpacked pairs of each kind."""
+    parts: dict[int, list] = {}
+    for kind, one, other in zip(*(table.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+        parts.setdefault(kind, []).append((unpack(one, np.uint64), unpack(other, np.int64)))
+    return {kind: [np.concatenate(x) for x in zip(*own, strict=True)] for kind, own in parts.items()}
 
 
 def _by(keys: np.ndarray):
