@@ -17,6 +17,7 @@ from pitwall.llm.words import blocks
 
 #: Longer documents (in characters) are scored, but not used for fitting.
 LONGEST_FITTED = 50_000
+SLICES = 256
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
@@ -36,8 +37,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_lab
     known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).alias("label"))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     totals = known.groupBy("label").agg(F.count("*").alias("total"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    # Choosing within slices first bounds what one task sees of a label to SLICES * per_label rows.
+    chosen = known.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(SLICES)))
+    for group in (["label", "slice"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
     chosen = chosen.join(totals, "label").select(
         F.col("doc_id").alias("_id"), "label", (F.col("total") / F.least("total", F.lit(per_label))).alias("weight")
     )
