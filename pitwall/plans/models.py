@@ -169,12 +169,12 @@ def with_class_weights(train: DataFrame) -> DataFrame:
     })
 
 
-def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150) -> dict[str, Pipeline]:
+def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150, forest_depth: int = 20) -> dict[str, Pipeline]:
     """The three win classifiers, each behind the same feature steps.
 
     Logistic regression: at most 1000 iterations, class-balanced weights and
     an L2 penalty equal to one unit per total weight. Random forest: 100
-    trees. Boosted trees: 150 rounds of depth 6 at step 0.1 with positives
+    trees of at most ``forest_depth`` levels (Spark allows 30). Boosted trees: 150 rounds of depth 6 at step 0.1 with positives
     weighted by negatives / positives. Fit them on ``with_class_weights`` rows.
     """
     total_weight = train.count()
@@ -184,7 +184,7 @@ def win_classifiers(train: DataFrame, trees: int = 100, boost_rounds: int = 150)
         regParam=1.0 / max(total_weight, 1), elasticNetParam=0.0, standardization=False,
     )
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="win", numTrees=trees, maxDepth=20,
+        featuresCol="features", labelCol="win", numTrees=trees, maxDepth=forest_depth,
         featureSubsetStrategy="sqrt", seed=SEED, **FOREST_EXECUTION,
     )
     boosted = GBTClassifier(
