@@ -20,7 +20,7 @@ from pitwall.operators.relational import active_drivers, attach_names, expand_sc
 from pitwall.plans import entries as E
 from pitwall.plans import models as M
 from pitwall.plans import profiles as PR
-from pitwall.sources.tables import read_tables
+from pitwall.sources.tables import once, read_tables
 from pitwall.store import materialize_for_fitting, output_path
 
 # --------------------------------------------------------------------------
@@ -175,7 +175,8 @@ def predicted_winners_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Inputs of the field position model: win features, driver pit and result
 # history, and race conditions.
-FIELD_PROFILE = [*E.WIN_FEATURES, "pit_stop_count", "total_pit_time", "points", "laps"]
+RACE_PACE = ["milliseconds", "rank"]
+FIELD_PROFILE = [*E.WIN_FEATURES, "pit_stop_count", "total_pit_time", "points", "laps", *RACE_PACE]
 FIELD_CONDITIONS = ["temperature", "rainfall", "is_wet", "circuitId", "year"]
 FIELD_FEATURES = [*FIELD_PROFILE, *FIELD_CONDITIONS]
 
@@ -184,11 +185,17 @@ SCENARIO_FEATURES = ["grid", "pit_stop_count", "total_pit_time", "temperature",
 DEFAULT_SCENARIO_TEMPERATURE = 25.0
 
 
+def field_history(t: dict[str, DataFrame]) -> DataFrame:
+    """Entry history with race time and the rank of the fastest lap, one row per result."""
+    pace = once(t["race_results"], "race_results", RACE_PACE).select("resultId", *RACE_PACE)
+    return E.feature_history(t).join(pace, "resultId", "left")
+
+
 def train_field_models(spark: SparkSession, root: str, trees: int = 100) -> None:
     """Fit and store the position model used to rank fields, and the pair of
     scenario models (win and position from grid, pit and weather inputs).
     All are random forests fitted on training races."""
-    rows = M.race_holdout(E.feature_history(read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])))
+    rows = M.race_holdout(field_history(read_tables(spark, root, [*E.ENTRY_TABLES, "circuits"])))
     train = materialize_for_fitting(rows.where(F.col("split") == "train"))
     try:
         def forest(cls, label, feats):
@@ -206,9 +213,9 @@ def _field_model(spark, root, name):
     return M.stored_or_train(spark, root, name, train_field_models)
 
 
-def _history_and_active(spark: SparkSession, root: str):
+def _history_and_active(spark: SparkSession, root: str, history=E.feature_history):
     t = read_tables(spark, root, [*E.ENTRY_TABLES, "circuits", "drivers"])
-    hist = E.feature_history(t)
+    hist = history(t)
     active = active_drivers(t["race_results"], t["races"], t["drivers"]).select("driverId")
     latest = hist.agg(F.max("year")).first()[0]
     return t, hist, active, latest
@@ -221,7 +228,7 @@ def rank_field(spark: SparkSession, root: str, scenarios: DataFrame) -> DataFram
     medians when missing); the driver's estimates override scenario values,
     which fill the race conditions. Both stored pipelines score each pair.
     """
-    t, hist, active, latest = _history_and_active(spark, root)
+    t, hist, active, latest = _history_and_active(spark, root, field_history)
     profile = PR.recent_profile(hist, FIELD_PROFILE)
     medians = column_stats(hist, FIELD_FEATURES, "median")
     drivers = active.join(profile, "driverId", "left")
