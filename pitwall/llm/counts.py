@@ -1,53 +1,132 @@
-"""Corpus-wide counts in a table of fixed size.
+"""Corpus-wide counts of hashed items, kept in a distributed table.
 
-Every task counts hashed items of all its documents into one table and sends
-it in blocks; the blocks are added up in parallel. What is sent grows with the
-number of tasks, so with the corpus, while the sum always has the same size and
-can be given to every task.
+The table has one row for each range of hashes, so what a task holds depends on
+the number of ranges, and the table grows with the corpus. Tasks add up what
+they count before they send it. Hashes are 64 bits long and in rising order, and
+numbers are sent as compressed columns of bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-BLOCK = 1 << 14
+from pitwall.llm.repeats import pack, unpack, unstep
+from pitwall.llm.words import blocks, equal_runs
+from pitwall.store import materialize
 
+#: Counted items that a task holds before it sends them, about.
+HELD = 3 << 20
+TABLE = "bucket int, n int, hashes binary, target binary, background binary"
 
-def table_counts(documents: DataFrame, count: Callable, size: int) -> np.ndarray:
-    """Sum over all tasks of the tables that ``count`` makes.
 
-    ``count(batches)`` gets a task's record batches and returns an array of
-    ``size`` whole numbers, a multiple of 16,384. The sum has ``size``
-    64-bit numbers, whatever the number of documents.
+def squeeze(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def restore(data: bytes, n: int, kind, read: Callable = unpack) -> np.ndarray:
+    """``n`` numbers of which ``squeeze`` got the packed bytes."""
+    return read(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind) if n else np.zeros(0, kind)
+
+
+def squeeze_hashes(hashes: np.ndarray) -> bytes:
+    """Rising hashes by their differences."""
+    return squeeze(pack(np.diff(hashes, prepend=np.uint64(0))))
+
+
+def hashes_of(data: bytes, n: int) -> np.ndarray:
+    return restore(data, n, np.uint64, unstep).view(np.uint64)
+
+
+def ranges(hashes: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """Each range's number and its part of the rising hashes."""
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return [(int(bucket[a]), slice(a, b)) for a, b in zip(*equal_runs(bucket), strict=True)]
+
+
+def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of all parts in rising order, and their summed counts."""
+    hashes, counts = (np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts, strict=True))
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    begins, _ = equal_runs(hashes)
+    return hashes[begins], np.add.reduceat(counts[order], begins) if begins.size else counts
+
+
+def count_items(target: DataFrame, background: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
+    """How often each item occurs in the texts of both tables: a row of TABLE for each range.
+
+    ``hashed(column)`` returns the hashes of all items in a column of texts.
     """
 
-    def partial(batches):
-        table = count(batches).astype(np.uint32).reshape(-1, BLOCK)
-        used = np.flatnonzero(table.any(axis=1))
-        for part in np.array_split(used, max(1, used.size // 16)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int32()), pa.array([table[i].tobytes() for i in part], pa.binary())],
-                names=["block", "counts"],
-            )
-
-    def total(batches):
-        sums: dict[int, np.ndarray] = {}
+    def count(batches):
+        def send():
+            hashes, counts = add_up(held)
+            rows = [(b, own.stop - own.start, squeeze_hashes(hashes[own]), squeeze(pack(counts[own]))) for b, own in ranges(hashes, buckets)]
+            return pa.RecordBatch.from_pylist([dict(zip(sent.names, row, strict=True)) for row in rows], sent)
+
+        held: list = []
+        for batch in blocks(batches):
+            held.append(np.unique(hashed(batch.column(0)), return_counts=True))
+            if sum(hashes.size for hashes, _ in held) > HELD:
+                yield send()
+                held = []
+        yield send()
+
+    def total(table: pa.Table) -> pa.Table:
+        parts: dict[bool, list] = {True: [], False: []}
+        for row in table.to_pylist():
+            parts[row["wanted"]].append((hashes_of(row["hashes"], row["n"]), restore(row["counts"], row["n"], np.int64)))
+        both = add_up(parts[True]), add_up(parts[False])
+        every = np.union1d(both[0][0], both[1][0])
+        columns = np.zeros((2, every.size), np.int64)
+        for column, (hashes, counts) in zip(columns, both, strict=True):
+            column[np.searchsorted(every, hashes)] = counts
+        made = {"bucket": table.column("bucket")[:1], "n": pa.array([every.size], pa.int32()), "hashes": [squeeze_hashes(every)]}
+        return pa.table(made | {name: [squeeze(pack(x))] for name, x in zip(("target", "background"), columns, strict=True)})
+
+    sent = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+    rows = [
+        table.select("text").mapInArrow(count, "bucket int, n int, hashes binary, counts binary").withColumn("wanted", F.lit(wanted))
+        for table, wanted in ((target, True), (background, False))
+    ]
+    return materialize(rows[0].union(rows[1]).groupBy("bucket").applyInArrow(total, TABLE))
+
+
+def look_up(texts: DataFrame, items: Callable, table: DataFrame, buckets: int) -> DataFrame:
+    """The counts of the items of each block: ``block, bucket, n, target, background``.
+
+    ``items(row)`` returns a block's distinct hashes in rising order. A block's
+    counts, in order of ``bucket``, are in the same order.
+    """
+
+    def ask(batches):
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                row = np.frombuffer(counts.as_buffer(), np.uint32)
-                sums[block] = sums.get(block, 0) + row.astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-            names=["block", "counts"],
-        )
-
-    schema = "block int, counts binary"
-    sums = documents.mapInArrow(partial, schema).repartition("block").mapInArrow(total, schema)
-    table = np.zeros((size // BLOCK, BLOCK), np.int64)
-    for row in sums.toLocalIterator():
-        table[row.block] = np.frombuffer(row.counts, np.int64)
-    return table.reshape(-1)
+            for row in batch.to_pylist():
+                hashes = items(row)
+                found = [(row["block"], b, own.stop - own.start, squeeze_hashes(hashes[own])) for b, own in ranges(hashes, buckets)]
+                yield pa.RecordBatch.from_pylist([dict(zip(asked.names, x, strict=True)) for x in found], asked)
+
+    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+        hashes, counts = np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 2
+        for row in known.to_pylist():
+            hashes = hashes_of(row["hashes"], row["n"])
+            counts = [restore(row[name], row["n"], np.int64) for name in ("target", "background")]
+        counts = [np.append(x, 0) for x in counts]
+        out = []
+        for row in questions.to_pylist():
+            wanted = hashes_of(row.pop("hashes"), row["n"])
+            at = np.searchsorted(hashes, wanted)
+            at[np.append(hashes, np.uint64(0))[at] != wanted] = hashes.size
+            out.append(row | {name: squeeze(pack(x[at])) for name, x in zip(("target", "background"), counts, strict=True)})
+        return pa.Table.from_pylist(out, answered)
+
+    asked = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary())])
+    answered = pa.schema([*list(asked)[:3], ("target", pa.binary()), ("background", pa.binary())])
+    questions = texts.mapInArrow(ask, "block long, bucket int, n int, hashes binary")
+    schema = "block long, bucket int, n int, target binary, background binary"
+    return questions.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, schema)

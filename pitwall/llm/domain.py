@@ -1,11 +1,15 @@
 """Scoring documents by cross-entropy difference between two language models.
 
 One bigram model counts the text of a target domain, the other all documents.
-Both use the same vocabulary (hashed words that the target has more than once;
-all others count as one unknown word), order and smoothing, and the background's
+Both use the same vocabulary (words that the target has more than once; all
+others count as one unknown word), order and smoothing, and the background's
 counts are scaled to the target's size, so only what the texts say differs. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the closer it is to the target.
+
+Every word and word pair has a count of its own, in a table that stays
+distributed. Documents are scored in blocks, which get the counts of their
+distinct words and pairs from it.
 """
 
 from __future__ import annotations
@@ -15,78 +19,95 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitwall.llm.counts import table_counts
+from pitwall.llm.counts import count_items, hashes_of, look_up, restore, squeeze, squeeze_hashes
+from pitwall.llm.repeats import pack
 from pitwall.llm.words import LETTERS, blocks, find_runs, hash_runs, mix
+from pitwall.store import materialize
 
-WORDS, PAIRS = 1 << 18, 1 << 20
+#: Bytes of text that are scored together; larger blocks repeat fewer word pairs.
+TOGETHER = 1 << 22
 #: Weight of a word's overall share against what follows the word before it.
 SMOOTHING = 20.0
 
 
-def word_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table places of each word and of it with the word before, and each text's first word.
-
-    A text's first word follows a start mark.
-    """
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The even hash of each word, and each text's first word."""
     runs = find_runs(column, LETTERS, lower=True)
-    hashes = hash_runs(runs.data, runs.starts, runs.lengths)
-    before = np.append(np.uint64(1), hashes[:-1]) if hashes.size else hashes
-    first = runs.offsets[:-1][np.diff(runs.offsets) > 0]
-    before[first] = 1
-    words = (hashes % np.uint64(WORDS)).astype(np.int64)
-    return words, (mix(before * np.uint64(3) ^ hashes) % np.uint64(PAIRS)).astype(np.int64), runs.offsets
-
+    return hash_runs(runs.data, runs.starts, runs.lengths) & ~np.uint64(1), runs.offsets
 
-def count_pairs(documents: DataFrame) -> np.ndarray:
-    """Counts of all words, then of all word pairs, in every document."""
 
-    def count(batches):
-        table = np.zeros(WORDS + PAIRS, np.int64)
-        for batch in blocks(batches):
-            words, pairs, _ = word_pairs(batch.column(0))
-            table[:WORDS] += np.bincount(words, minlength=WORDS)
-            table[WORDS:] += np.bincount(pairs, minlength=PAIRS)
-        return table
-
-    return table_counts(documents.select("text"), count, WORDS + PAIRS)
+def pair_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The odd hash of each word with the one before; 1 for the first of a text."""
+    pairs = np.ones(words.size, np.uint64)
+    pairs[1:] = mix(words[:-1] * np.uint64(3) ^ words[1:]) | np.uint64(1)
+    pairs[offsets[:-1][np.diff(offsets) > 0]] = 1
+    return pairs
 
 
 @dataclass
 class Counts:
-    share: np.ndarray  # of each word among all
-    count: np.ndarray  # 0 for unknown words
-    pairs: np.ndarray
-
-    @classmethod
-    def of(cls, table: np.ndarray, known: np.ndarray, size: float) -> Counts:
-        """Counts scaled to ``size`` words in all."""
-        scale = size / max(1, table[:WORDS].sum())
-        count = table[:WORDS] * scale
-        unknown = count[~known].sum()
-        share = (np.where(known, count, unknown) + 1) / (size + np.count_nonzero(known) + 1)
-        return cls(*(x.astype(np.float32) for x in (share, np.where(known, count, 0), table[WORDS:] * scale)))
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Minus the log-probability of each word after the one before."""
-        given = np.append(np.float32(0), self.count[words[:-1]])
+    scale: float  # of the counts, to the target's size
+    size: float  # words in all, once scaled
+    known: int  # distinct words of the vocabulary
+    unknown: float  # other words, once scaled
+
+    def losses(self, words: np.ndarray, known: np.ndarray, pairs: np.ndarray, which: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Minus the log-probability of each word after the one before.
+
+        ``words`` and ``known`` belong to distinct words, of which ``which``
+        names each text's; ``pairs`` has the count of each word with the one before.
+        """
+        count = np.where(known, words * self.scale, 0)
+        share = (np.where(known, count, self.unknown) + 1) / (self.size + self.known + 1)
+        given = np.append(0, count[which[:-1]])
         given[first] = 0
-        seen = np.minimum(self.pairs[pairs], np.minimum(given, self.count[words]))
-        return -np.log((seen + SMOOTHING * self.share[words]) / (given + SMOOTHING))
+        seen = np.where((given > 0) & known[which], pairs * self.scale, 0)
+        return -np.log((seen + SMOOTHING * share[which]) / (given + SMOOTHING))
 
 
 @dataclass
 class Models:
+    table: DataFrame  # of the counts of all words and pairs
+    buckets: int
     target: Counts
     background: Counts
 
 
 def fit(target: DataFrame, background: DataFrame) -> Models:
     """Count the texts of both tables, all of them."""
-    wanted, everything = count_pairs(target), count_pairs(background)
-    size = max(1, int(wanted[:WORDS].sum()))
-    known = wanted[:WORDS] > 1
-    return Models(Counts.of(wanted, known, size), Counts.of(everything, known, size))
+
+    def hashed(column):
+        words, offsets = word_hashes(column)
+        pairs = pair_hashes(words, offsets)
+        return np.concatenate([words, pairs[pairs != 1]])
+
+    def sums(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = hashes_of(row["hashes"], row["n"]) & np.uint64(1) == 0
+                wanted, every = (restore(row[name], row["n"], np.int64)[words] for name in ("target", "background"))
+                known = wanted > 1
+                found = known.sum(), wanted.sum(), every.sum(), wanted[~known].sum(), every[~known].sum()
+                yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], names)
+
+    buckets = 2 * int(background.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = count_items(target, background, hashed, buckets)
+    names = ["known", "target", "background", "rare", "other"]
+    totals = table.mapInArrow(sums, ", ".join(f"{name} long" for name in names)).agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in names))
+    known, wanted, every, rare, other = totals.first()
+    size = max(1, wanted)
+    models = (Counts(size / max(1, total), size, known, rest * size / max(1, total)) for total, rest in ((wanted, rare), (every, other)))
+    return Models(table, buckets, *models)
+
+
+def _read(row: dict) -> tuple[np.ndarray, ...]:
+    """A block's distinct words, which of them each word is, and where its texts begin; then the same of its pairs."""
+    words = hashes_of(row["words"], row["n_distinct"])
+    offsets = np.append(0, np.cumsum(np.array(row["sizes"], np.int64)))
+    which = restore(row["which"], int(offsets[-1]), np.uint32)
+    return words, which, offsets, *np.unique(pair_hashes(words[which], offsets), return_inverse=True)
 
 
 def score(documents: DataFrame, models: Models) -> DataFrame:
@@ -95,21 +116,47 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
     Losses are means per word; a text without words has 0 for all.
     """
 
-    def run(batches):
-        for batch in blocks(batches):
-            words, pairs, offsets = word_pairs(batch.column(1))
-            count = np.diff(offsets)
-            some = np.flatnonzero(count)
-            means = np.zeros((2, count.size))
-            if some.size:
-                for mean, model in zip(means, (models.target, models.background), strict=True):
-                    losses = model.losses(words, pairs, offsets[some]).astype(np.float64)
-                    mean[some] = np.add.reduceat(losses, offsets[some]) / count[some]
-            made = [pa.array(x) for x in (count.astype(np.int64), *means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *made], ["doc_id", "n_words", "target_loss", "background_loss", "score"]
-            )
-
+    def read(batches):
+        for batch in blocks(batches, limit=TOGETHER):
+            hashes, offsets = word_hashes(batch.column(1))
+            words, which = np.unique(hashes, return_inverse=True)
+            made = {
+                "ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0)),
+                "sizes": pa.array([np.diff(offsets)], pa.list_(pa.int64())),
+                "n_distinct": pa.array([words.size], pa.int32()),
+                "words": [squeeze_hashes(words)],
+                "which": [squeeze(pack(which.astype(np.uint32)))],
+            }
+            yield pa.RecordBatch.from_pydict(made)
+
+    def items(row):
+        words, _, _, pairs, _ = _read(row)
+        return np.sort(np.concatenate([words, pairs]), kind="stable")
+
+    def join(own: pa.Table, found: pa.Table) -> pa.Table:
+        words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0])
+        order = np.argsort(np.concatenate([words, pairs]), kind="stable")
+        rows = found.sort_by("bucket").to_pylist()
+        counts = np.zeros((2, order.size), np.int64)
+        for count, name in zip(counts, ("target", "background"), strict=True):
+            count[order] = np.concatenate([np.zeros(0, np.int64), *(restore(row[name], row["n"], np.int64) for row in rows)])
+        size = np.diff(offsets)
+        some = offsets[:-1][size > 0]
+        means = np.zeros((2, size.size))
+        if some.size:
+            known = counts[0][: words.size] > 1
+            for mean, count, model in zip(means, counts, both, strict=True):
+                losses = model.losses(count[: words.size], known, count[words.size :][pair], which, some)
+                mean[size > 0] = np.add.reduceat(losses, some) / size[size > 0]
+        ids = own.column("ids").combine_chunks().flatten()
+        return pa.table([ids, *map(pa.array, (size, *means, means[0] - means[1]))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    both = models.target, models.background
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    texts = rows.mapInArrow(read, f"ids array<{kind}>, sizes array<long>, n_distinct int, words binary, which binary")
+    # Stored, so that the counts come back to the very blocks that asked for them.
+    texts = materialize(texts.select(F.monotonically_increasing_id().alias("block"), "*"))
+    counts = look_up(texts.drop("ids"), items, models.table, models.buckets)
+    schema = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
+    return texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(join, schema)

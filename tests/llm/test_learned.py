@@ -1,6 +1,10 @@
 """Operators that learn: held-out accuracy on made-up documents, and odd rows."""
 
+import math
+import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -53,6 +57,34 @@ def test_documents_of_the_target_domain_lose_less(corpus):
     assert max(s for own, s in new if own) < min(s for own, s in new if not own)
 
 
+def test_every_word_pair_has_its_own_count(spark):
+    """Made-up texts of very many distinct words, against counts in dictionaries."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{chr(97 + n % 26)}{'abcdefghij'[n % 10]}{n:b}".translate({48: "x", 49: "y"}) for n in rng.choices(range(300_000), k=4000)) for _ in range(150)]
+    texts += [texts[0] + " " + texts[1], "", "alone"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in domain.score(table, domain.fit(table.where("doc_id < 60"), table)).collect()}
+    split = [t.split() for t in texts]
+    counts = [(Counter(w for t in part for w in t), Counter(p for t in part for p in pairwise(t))) for part in (split[:60], split)]
+    known = {w for w, n in counts[0][0].items() if n > 1}
+    size = counts[0][0].total()
+    for doc_id in (0, 70, 150, 152):
+        losses = []
+        for words, pairs in counts:
+            scale = size / words.total()
+            unknown = sum(n for w, n in words.items() if w not in known) * scale
+            loss = 0
+            for before, word in pairwise([None, *split[doc_id]]):
+                share = ((words[word] * scale if word in known else unknown) + 1) / (size + len(known) + 1)
+                given = words[before] * scale if before in known else 0
+                seen = pairs[before, word] * scale if {before, word} <= known else 0
+                loss -= math.log((seen + domain.SMOOTHING * share) / (given + domain.SMOOTHING))
+            losses.append(loss / len(split[doc_id]))
+        own = found[doc_id]
+        assert (own.target_loss, own.background_loss) == pytest.approx(losses, rel=1e-9) and own.n_words == len(split[doc_id])
+    assert len(found) == len(texts) and found[151].score == found[151].n_words == 0
+
+
 def test_odd_rows_and_nothing_to_learn_from(corpus, documents, nothing):
     labels = corpus.select("doc_id", "toxic", "quality")
     plain = documents.withColumn("lang", documents["component"]).withColumn("n_chars", documents["doc_id"])
