@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from pitwall.llm.words import blocks
 #: Longer documents (in characters) are scored, but not used for fitting.
 LONGEST_FITTED = 50_000
 SLICES = 256
+#: Logits are counted in bins, so many for each unit.
+BINS = 64
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
@@ -26,6 +29,12 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(text.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of every labelled document that is not held out."""
+    known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).alias("label"))
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_label: int, columns: tuple = ()) -> pa.Table:
     """Texts to learn from: at most ``per_label`` documents for each value of ``label``.
 
@@ -34,8 +43,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_lab
     and held-out documents are left out. Returns ``text, label, weight`` and
     the given further columns of ``documents``.
     """
-    known = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).alias("label"))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known_labels(labels, label)
     totals = known.groupBy("label").agg(F.count("*").alias("total"))
     # Choosing within slices first bounds what one task sees of a label to SLICES * per_label rows.
     chosen = known.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(SLICES)))
@@ -51,16 +59,52 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_lab
     return rows.sort_by([("order", "ascending"), ("text", "ascending")]).drop_columns(["order"])
 
 
-def best_threshold(logits: np.ndarray, truth: np.ndarray) -> float:
-    """The threshold with the best mean of both classes' recalls; the middle of the range where ties reach it."""
-    order = np.argsort(logits)
-    logits, truth = logits[order], truth[order].astype(bool)
-    if truth.all() or not truth.any():
+def fitted_rows(count: int) -> np.ndarray:
+    """Which rows of a sample a model learns from: all but every fifth, or all of very few."""
+    rows = np.arange(count)
+    return rows[rows % 5 != 0] if count > 5 else rows
+
+
+def labelled_logits(
+    documents: DataFrame, labels: DataFrame, label: str, logits: Callable, sample: pa.Table, columns: tuple = ()
+) -> tuple[np.ndarray, ...]:
+    """What a model says of all labelled documents that are neither held out nor learned from.
+
+    ``logits(batch)`` returns a group and a logit for each row; rows whose logit
+    is not a number are left out. ``sample`` has the ``doc_id`` of the rows
+    given to the model, which would score better than new documents. Returns
+    groups, logits to the nearest 1 / BINS, labels, and how many documents have these.
+    """
+    learned = sample.column("doc_id").take(pa.array(fitted_rows(sample.num_rows))).combine_chunks()
+
+    def run(batches):
+        for batch in blocks(batches):
+            group, found = logits(batch)
+            bins = np.round(np.clip(np.nan_to_num(found), -60, 60) * BINS).astype(np.int32)
+            made = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(group, pa.int32()), pa.array(bins)], ["doc_id", "group", "bin"])
+            yield made.filter(pc.and_(pa.array(~np.isnan(found)), pc.invert(pc.is_in(made.column("doc_id"), learned))))
+
+    rows = documents.where(~held_out() & (F.length("text") > 0)).select("doc_id", "text", *columns)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    # Texts are scored where they are; only their bins are joined to the labels.
+    scored = rows.mapInArrow(run, f"doc_id {kind}, group int, bin int").join(known_labels(labels, label), "doc_id")
+    counts = scored.groupBy("group", "bin", "label").agg(F.count("*").alias("n")).toArrow()
+    group, found, truth, count = (counts.column(name).to_numpy() for name in ("group", "bin", "label", "n"))
+    return group, found / BINS, truth, count
+
+
+def best_threshold(logits: np.ndarray, truth: np.ndarray, count: np.ndarray) -> float:
+    """The threshold with the best mean of both classes' recalls; the middle of the range where ties reach it.
+
+    Each logit and label stands for ``count`` documents.
+    """
+    values, which = np.unique(logits, return_inverse=True)
+    positive, negative = (np.bincount(which, count * own, values.size) for own in (truth > 0, truth <= 0))
+    if not positive.sum() or not negative.sum():
         return 0.0
-    below = np.append(0, np.cumsum(~truth)) / (~truth).sum()
-    above = 1 - np.append(0, np.cumsum(truth)) / truth.sum()
-    edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
-    best = np.flatnonzero(below + above >= (below + above).max() - 1e-9)
+    recalls = np.append(0, np.cumsum(negative)) / negative.sum() + 1 - np.append(0, np.cumsum(positive)) / positive.sum()
+    edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
+    best = np.flatnonzero(recalls >= recalls.max() - 1e-9)
     return float((edges[best[0]] + edges[best[0] + 1]) / 2)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitwall.llm.labels import best_threshold, labelled_sample, score_documents, sigmoid
+from pitwall.llm.labels import best_threshold, fitted_rows, labelled_logits, labelled_sample, score_documents, sigmoid
 from pitwall.llm.words import LETTERS, LINES, NOT_SPACE, blocks, byte_class, find_runs, hash_runs, mix, owners, utf8
 
 WORDS, BINS, SIZE = 1 << 16, 8, 4
@@ -93,9 +93,13 @@ class Model:
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
         return sigmoid(self.logits(*self.features(batch)))
 
+    def measure(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """One group for all, and each text's logit."""
+        return np.zeros(batch.num_rows, np.int32), self.logits(*self.features(batch))
+
 
 def train(sample: pa.Table, metadata: tuple = (), epochs: int = 8, batch: int = 64, rate: float = 0.05, seed: int = 7) -> Model:
-    """Fit on ``text, label`` and the metadata columns; every fifth row only sets the threshold."""
+    """Fit on ``text, label`` and the metadata columns, all but every fifth row."""
     rng = np.random.default_rng(seed)
     parts = list(blocks(sample.combine_chunks().to_batches()))
     statistics = np.concatenate([structure(x.column("text")) for x in parts]) if parts else np.zeros((1, 8))
@@ -110,8 +114,7 @@ def train(sample: pa.Table, metadata: tuple = (), epochs: int = 8, batch: int =
     if not docs:
         return model
     truth = sample.column("label").to_numpy().astype(np.float64)
-    every = np.arange(len(docs))
-    fitted, checked = (every[every % 5 != 0], every[every % 5 == 0]) if len(docs) > 5 else (every, every)
+    fitted = fitted_rows(len(docs))
     share = min(max(truth[fitted].mean(), 1e-3), 1 - 1e-3)
     balance = np.where(truth > 0, 0.5 / share, 0.5 / (1 - share))
     squares = [np.full(model.weights.shape, 1e-3), np.full(model.vectors.shape, 1e-3)]
@@ -136,17 +139,20 @@ def train(sample: pa.Table, metadata: tuple = (), epochs: int = 8, batch: int =
                 square[unique] += summed**2
                 values[unique] -= rate * summed / np.sqrt(square[unique])
             model.constant -= rate * error.sum()
-    # Documents at the threshold shall score CUT.
-    model.constant -= best_threshold(model.logits(*gather(checked)), truth[checked]) - np.log(CUT / (1 - CUT))
     return model
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_label: int = FITTED, metadata: tuple = ("n_chars",)) -> Model:
-    """Fit on at most ``per_label`` labelled documents of each class, none of them held out.
+    """Fit on at most ``per_label`` labelled documents of each class; all others that are not held out set the threshold.
 
     ``metadata`` names numeric columns of ``documents`` to learn from as well.
     """
-    return train(labelled_sample(documents, labels, "quality", per_label, metadata), metadata)
+    sample = labelled_sample(documents, labels, "quality", per_label, (*metadata, "doc_id"))
+    model = train(sample, metadata)
+    _, *found = labelled_logits(documents, labels, "quality", model.measure, sample, metadata)
+    # Documents at the threshold shall score CUT.
+    model.constant -= best_threshold(*found) - np.log(CUT / (1 - CUT))
+    return model
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

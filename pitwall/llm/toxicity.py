@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitwall.llm.labels import best_threshold, labelled_sample, score_documents, sigmoid
+from pitwall.llm.labels import best_threshold, fitted_rows, labelled_logits, labelled_sample, score_documents, sigmoid
 from pitwall.llm.words import LETTERS, blocks, find_runs, hash_runs
 
 ROWS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
@@ -85,9 +85,24 @@ class Model:
         return np.maximum(pooled + self.bias, 0) @ self.output + self.constant
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
+        spoken, logits = self.measure(batch)
+        return sigmoid(np.where(np.isnan(logits), -3.0, logits - self.thresholds[spoken]))
+
+    def measure(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's language and logit, which is not a number for texts without words."""
         rows, offsets = word_rows(batch.column("text"))
-        logits = self.logits(rows, offsets) - self.thresholds[languages_of(rows, offsets, self.language)]
-        return sigmoid(np.where(np.diff(offsets) > 0, logits, -3.0))
+        return languages_of(rows, offsets, self.language), np.where(np.diff(offsets) > 0, self.logits(rows, offsets), np.nan)
+
+    def calibrate(self, spoken: np.ndarray, logits: np.ndarray, truth: np.ndarray, count: np.ndarray) -> None:
+        """Set each language's threshold by ``count`` documents of each language, logit and label."""
+        overall = best_threshold(logits, truth, count)
+        self.thresholds = np.full(self.language.shape[1], overall)
+        for i in range(self.thresholds.size):
+            own = spoken == i
+            toxic = count[own & (truth > 0)].sum()
+            if 0 < toxic < count[own].sum():  # the fewer examples, the closer to the threshold of all languages
+                trust = toxic / (toxic + 20)
+                self.thresholds[i] += trust * (best_threshold(logits[own], truth[own], count[own]) - overall)
 
 
 def _language_table(rows: np.ndarray, owner: np.ndarray, language: np.ndarray, count: int) -> np.ndarray:
@@ -97,7 +112,7 @@ def _language_table(rows: np.ndarray, owner: np.ndarray, language: np.ndarray, c
 
 
 def train(sample: pa.Table, steps: int = 200, batch: int = 64, rate: float = 0.05, seed: int = 7) -> Model:
-    """Fit on ``text, label, lang`` in about ``steps`` steps; every fifth row only sets the thresholds."""
+    """Fit on ``text, label, lang`` in about ``steps`` steps, all but every fifth row; thresholds are left at 0."""
     rng = np.random.default_rng(seed)
     parts = [word_rows(x.column("text")) for x in blocks(sample.combine_chunks().to_batches())]
     docs = [rows[a:b] for rows, offsets in parts for a, b in zip(offsets, offsets[1:], strict=False)]
@@ -115,7 +130,8 @@ def train(sample: pa.Table, steps: int = 200, batch: int = 64, rate: float = 0.0
     every = np.concatenate([docs[i] for i in usable])
     sizes = np.array([len(docs[i]) for i in usable])
     model.language = _language_table(every, np.repeat(usable, sizes), language, max(1, len(names.dictionary)))
-    fitted, checked = usable[usable % 5 != 0], usable[usable % 5 == 0]
+    model.thresholds = np.zeros(model.language.shape[1])
+    fitted = np.intersect1d(usable, fitted_rows(len(docs)))
     if not fitted.size:
         fitted = usable
     balance = np.where(truth > 0, 0.5 / max(truth[fitted].mean(), 1e-3), 0.5 / max(1 - truth[fitted].mean(), 1e-3))
@@ -124,19 +140,6 @@ def train(sample: pa.Table, steps: int = 200, batch: int = 64, rate: float = 0.0
         for chosen in np.array_split(rng.permutation(fitted), max(1, fitted.size // batch)):
             _step(model, squares, [docs[i] for i in chosen], truth[chosen], balance[chosen], rate)
     del model._table
-    checked = checked if checked.size else fitted
-    rows = np.concatenate([docs[i] for i in checked])
-    offsets = np.append(0, np.cumsum([len(docs[i]) for i in checked]))
-    logits, spoken = model.logits(rows, offsets), languages_of(rows, offsets, model.language)
-    overall = best_threshold(logits, truth[checked])
-    model.thresholds = np.full(model.language.shape[1], overall)
-    for i in range(model.thresholds.size):
-        own = spoken == i
-        toxic = truth[checked][own].sum()
-        if 0 < toxic < own.sum():  # the fewer examples, the closer to the threshold of all languages
-            trust = toxic / (toxic + 20)
-            model.thresholds[i] += trust * (best_threshold(logits[own], truth[checked][own]) - overall)
-    del model._table
     return model
 
 
@@ -181,8 +184,11 @@ def _step(model: Model, squares: list, docs: list, truth: np.ndarray, balance: n
 
 
 def fit(documents: DataFrame, labels: DataFrame, per_label: int = FITTED) -> Model:
-    """Fit on at most ``per_label`` labelled documents of each class, none of them held out."""
-    return train(labelled_sample(documents, labels, "toxic", per_label, ("lang",)))
+    """Fit on at most ``per_label`` labelled documents of each class; all others that are not held out set the thresholds."""
+    sample = labelled_sample(documents, labels, "toxic", per_label, ("lang", "doc_id"))
+    model = train(sample)
+    model.calibrate(*labelled_logits(documents, labels, "toxic", model.measure, sample))
+    return model
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -40,6 +40,16 @@ def test_classifiers_on_held_out_documents(corpus, module, label):
     assert np.mean([r.predicted == truth[r.doc_id] for r in found if r.held_out]) > 0.93
 
 
+@pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality, "quality")])
+def test_thresholds_use_all_labelled_documents(corpus, monkeypatch, module, label):
+    counted = []
+    best = module.best_threshold
+    monkeypatch.setattr(module, "best_threshold", lambda logits, truth, *count: counted.append(np.sum(count or len(truth))) or best(logits, truth, *count))
+    module.fit(corpus.drop("toxic", "quality"), corpus.select("doc_id", label), per_label=50)
+    known = sum(not is_held_out(i) for i in range(800))
+    assert counted[0] == known - 80  # the model learned from 80 of its 100
+
+
 def test_languages_of_held_out_documents(corpus, documents):
     model = language_id.fit(corpus)
     truth = {r.doc_id: r.lang for r in corpus.select("doc_id", "lang").collect()}
