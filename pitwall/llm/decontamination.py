@@ -139,5 +139,8 @@ def report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows without any benchmark passage, with all their columns."""
-    hit = find_passages(documents, benchmark).where(F.size("spans") > 0).select("doc_id").distinct()
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    # An id can be missing, or shared by different texts.
+    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+    hit = find_passages(rows, benchmark).where(F.size("spans") > 0).select("doc_id.*").distinct()
+    same = documents["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(documents["text"]) == hit["hash"])
+    return documents.join(hit, same, "left_anti")

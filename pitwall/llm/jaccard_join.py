@@ -17,11 +17,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
-from pitwall.llm.repeats import LAST, id_numbers, pack, unpack
+from pitwall.llm.keys import numbered
+from pitwall.llm.repeats import KEY, LAST, id_numbers, pack, unpack
 from pitwall.llm.signature_tree import SignatureTree
 from pitwall.llm.words import NOT_SPACE, blocks, equal_runs, find_runs, hash_runs, mix, rolling
 
@@ -138,7 +139,7 @@ def _meetings(documents: DataFrame, width: int, percent: int) -> DataFrame:
         return pa.table(dict(zip(("kind", "a", "b"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     packed = "bucket int, kind int, one binary, other binary"
-    sent = documents.select("doc_id", "text").mapInArrow(deal, packed)
+    sent = documents.select(KEY, "text").mapInArrow(deal, packed)
     met = sent.groupBy("bucket").applyInArrow(meet, packed)
     return met.groupBy("bucket").applyInArrow(settle, "kind int, a long, b long")
 
@@ -196,16 +197,16 @@ def _compare(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def link(documents: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Group documents that share at least ``percent`` of the union of their word n-grams.
 
-    Returns the size of each row's set (``doc_id, n_shingles``) and, for every
+    Documents are told apart by KEY. Returns the size of each row's set (``node, n_shingles``) and, for every
     document but the smallest of its group, the smallest one that links lead to
-    (``node, component``). Rows with one id are one document.
+    (``node, component``).
     """
     met = _meetings(documents, width, percent).checkpoint()
     near = components(met.where(F.col("kind") == MEETING).select("a", "b"))
     members = near.union(near.select("component", "component").distinct())
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
     members = members.join(sizes, "component")
-    texts = documents.select(_node().alias("node"), "text").join(members, "node").select(F.col("node").alias("doc_id"), "text", "component", "parts")
+    texts = documents.select(F.col(KEY).alias("node"), "text").join(members, "node").select(F.col("node").alias("doc_id"), "text", "component", "parts")
     tasks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Small groups share tasks. Large ones are cut, and every part also gets the same few documents.
     part = F.pmod(F.xxhash64("doc_id"), "parts")
@@ -223,8 +224,7 @@ def link(documents: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataF
     if not large.isEmpty():
         links = links.union(_compare_rest(texts.where("parts > 1"), large, grouped, width, percent))
         grouped = components(links)
-    doc_id = F.when(F.col("a") != F.lit(int(LAST)), F.col("a")).alias("doc_id")
-    return met.where(F.col("kind") == SIZE).select(doc_id, F.col("b").alias("n_shingles")), grouped
+    return met.where(F.col("kind") == SIZE).select(F.col("a").alias("node"), F.col("b").alias("n_shingles")), grouped
 
 
 def _compare_rest(texts: DataFrame, large: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
@@ -244,19 +244,21 @@ def _compare_rest(texts: DataFrame, large: DataFrame, grouped: DataFrame, width:
     return _compare(texts.select(F.explode(tasks).alias("task"), "doc_id", "text", "component"), width, percent)
 
 
-def _node() -> Column:
-    """A document's node: its id, with null as the largest number."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST)))
-
-
 def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row; an unlinked document is its own group."""
-    sizes, grouped = link(documents, width, percent)
-    joined = sizes.join(grouped, _node() == F.col("node"), "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    rows, ids = numbered(documents.select("doc_id", "text"))
+    sizes, grouped = link(rows, width, percent)
+    found = sizes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if ids is None:
+        doc_id = lambda name: F.when(F.col(name) != F.lit(int(LAST)), F.col(name))
+        return found.select(doc_id("node").alias("doc_id"), "n_shingles", doc_id("component").alias("component_id"))
+    for node, name in (("node", "doc_id"), ("component", "component_id")):
+        found = found.join(ids.withColumnsRenamed({KEY: node, "_id": name}), node)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents with the smallest id of each group, with all their columns."""
-    _, grouped = link(documents, width, percent)
-    return documents.join(grouped.select("node"), _node() == F.col("node"), "left_anti")
+    rows, _ = numbered(documents)
+    _, grouped = link(rows, width, percent)
+    return rows.join(grouped.select("node"), F.col(KEY) == F.col("node"), "left_anti").drop(KEY)

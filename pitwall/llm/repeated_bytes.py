@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitwall.llm.repeats import FOUND, id_numbers, pack, packed_repeats, repeated_places, unpack, with_repeats
+from pitwall.llm.keys import numbered
+from pitwall.llm.repeats import FOUND, KEY, id_numbers, pack, packed_repeats, repeated_places, unpack, with_repeats
 from pitwall.llm.words import blocks, equal_runs, gather_runs, hash_runs, mix, rolling, utf8
 
 WIDTH, ANCHOR = 50, 24
@@ -101,7 +102,7 @@ def find(documents: DataFrame) -> DataFrame:
     A span is its start times 256 plus its length.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select("doc_id", "text")
+    rows = documents.select(KEY, "text")
 
     def cut(batch, places):
         data, texts = utf8(batch.column("text"))
@@ -113,7 +114,7 @@ def find(documents: DataFrame) -> DataFrame:
         hashes = hash_runs(data, at, np.full(at.size, ANCHOR))
         bucket, lot = (hashes % np.uint64(buckets)).astype(np.int32), (hashes >> np.uint64(56)).astype(np.uint8)
         order = np.argsort(bucket, kind="stable")
-        ids, inner = id_numbers(batch.column("doc_id"))[owner], (starts - texts[owner]).astype(np.uint32)
+        ids, inner = id_numbers(batch.column(KEY))[owner], (starts - texts[owner]).astype(np.uint32)
         parts = [order[a:b] for a, b in zip(*equal_runs(bucket[order]), strict=True)]
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([int(bucket[x[0]]) for x in parts], pa.int32()),
@@ -165,7 +166,7 @@ def find(documents: DataFrame) -> DataFrame:
 def digests(documents: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row.
 
-    Texts count as UTF-8 bytes, null as empty; rows with one id are one document.
+    Texts count as UTF-8 bytes, null as empty; rows with the same id and text are one document.
     """
 
     def finish(batch, places):
@@ -188,7 +189,7 @@ def digests(documents: DataFrame) -> DataFrame:
             "kept_sha256": pa.array([hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(cuts, cuts[1:], strict=False)], pa.string()),
         })
 
-    rows = documents.select("doc_id", "text")
+    rows, _ = numbered(documents.select("doc_id", "text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return with_repeats(rows, find(rows), finish, schema, np.uint64)

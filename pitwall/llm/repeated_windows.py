@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitwall.llm.repeats import repeated_places, with_repeats
+from pitwall.llm.keys import numbered
+from pitwall.llm.repeats import KEY, repeated_places, with_repeats
 from pitwall.llm.words import NOT_SPACE, Runs, find_runs, gather_runs, hash_runs, rolling, utf8, window_starts
 
 WIDTH = 20
@@ -44,7 +45,7 @@ def digests(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` for every row.
 
     The digest is over the kept words joined by one space. Null and empty texts
-    have no words; equal rows, like all rows with one id, count as one document.
+    have no words; rows with the same id and text count as one document.
     """
 
     def finish(batch, places):
@@ -66,7 +67,7 @@ def digests(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         }
         return pa.RecordBatch.from_pydict(made)
 
-    rows = documents.select("doc_id", "text")
+    rows, _ = numbered(documents.select("doc_id", "text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string"
     return with_repeats(rows, find(rows, width), finish, schema)
@@ -80,6 +81,7 @@ def cut_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """
 
     def finish(batch, places):
+        batch = batch.drop_columns([KEY])
         column = batch.column("text")
         runs = find_runs(column, NOT_SPACE)
         removed = covered(runs, places, width)
@@ -103,4 +105,5 @@ def cut_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         gone = np.array([bool(t) and not x.strip() for t, x in zip(touched, new, strict=True)], bool)
         return pa.RecordBatch.from_pydict(columns, batch.schema).filter(pa.array(~gone))
 
-    return with_repeats(documents, find(documents, width), finish, documents.schema)
+    rows, _ = numbered(documents)
+    return with_repeats(rows, find(rows, width), finish, documents.schema)

@@ -22,6 +22,8 @@ from pitwall.llm.words import blocks, equal_runs
 #: Documents whose ids agree but for these low bits get their repeats together.
 ID_BITS = 8
 LAST = np.iinfo(np.int64).max
+#: The column with the number that tells documents apart.
+KEY = "_key"
 FOUND = "id_range long, ids binary, places binary"
 SENT = "bucket int, hashes binary, places binary, ids binary, offsets binary"
 
@@ -66,7 +68,7 @@ def packed_repeats(ids: np.ndarray, places: np.ndarray, kind=np.uint32) -> pa.Re
 
 
 def repeated_places(documents: DataFrame, hashed: Callable, first_too: bool = False) -> DataFrame:
-    """Places whose hash also occurs earlier: in a smaller doc_id, or before it in the same document.
+    """Places whose hash also occurs earlier: in a document with a smaller KEY, or before it in the same document.
 
     With ``first_too``, the earliest place of each repeated hash is among them.
 
@@ -89,7 +91,7 @@ def repeated_places(documents: DataFrame, hashed: Callable, first_too: bool = Fa
             who, where = ids[document], places - offsets[document]
             _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
             first = first[which]
-            # Rows with one id are one document; its equal places are not repeats of each other.
+            # Rows with one KEY are one document; its equal places are not repeats of each other.
             known = (who != who[first]) | (where != where[first])
             if known.any():
                 # These need no comparison; any task can pass them on.
@@ -156,7 +158,7 @@ def repeated_places(documents: DataFrame, hashed: Callable, first_too: bool = Fa
         kind = pa.schema([("id_range", pa.int64()), ("ids", pa.binary()), ("places", pa.binary())])
         return pa.Table.from_batches([batch.cast(kind) for batch in done], kind)
 
-    sent = documents.select("doc_id", "text").mapInArrow(deal, SENT)
+    sent = documents.select(KEY, "text").mapInArrow(deal, SENT)
     return sent.groupBy("bucket").applyInArrow(compare, FOUND)
 
 
@@ -166,7 +168,7 @@ def with_repeats(documents: DataFrame, found: DataFrame, finish: Callable, schem
     ``finish(batch, places)`` gets a record batch with the columns of
     ``documents`` and an array of places for each of its rows.
     """
-    column = F.shiftright(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))), ID_BITS)
+    column = F.shiftright(KEY, ID_BITS)
 
     def join(own: pa.Table, repeats: pa.Table) -> pa.Table:
         # The lists of places are short against the texts of the same documents.
@@ -178,7 +180,7 @@ def with_repeats(documents: DataFrame, found: DataFrame, finish: Callable, schem
         ids, places = ids[order], places[order]
         out = []
         for batch in blocks(own.drop_columns(["_range"]).combine_chunks().to_batches()):
-            numbers = id_numbers(batch.column("doc_id"))
+            numbers = id_numbers(batch.column(KEY))
             cuts = zip(np.searchsorted(ids, numbers), np.searchsorted(ids, numbers, "right"), strict=True)
             out.append(finish(batch, [places[a:b].astype(np.int64) for a, b in cuts]))
         return pa.Table.from_batches(out)

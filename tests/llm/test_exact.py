@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 
 from pitwall.llm import bpe, decontamination, fingerprints, jaccard_join, repeated_bytes, repeated_windows
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -143,3 +144,21 @@ def test_removed_strings_start_in_an_earlier_document(documents, odd_texts):
         spans = sum(1 for i in range(len(data)) if gone[i] and (i == 0 or not gone[i - 1]))
         expected[doc_id] = (doc_id, len(data), sum(gone), spans, sha(bytes(b for i, b in enumerate(data) if not gone[i])))
     assert rows(repeated_bytes.digests(documents)) == sorted((expected[i] for i, _ in odd_texts), key=str)
+
+
+def test_texts_without_an_id_of_their_own(spark):
+    """Made-up texts, several without an id and two with the same one, are documents of their own."""
+    base, clean, short, item = prose(21, 90), prose(22, 70), prose(23, 25), prose(24, 40)
+    texts = [(1, base), (None, base + " end"), (None, clean), (None, short), (5, item), (5, prose(25, 60)), (5, base), (5, "few")]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = lambda frame: {r.text for r in frame.collect()}
+    every = {text for _, text in texts}
+    assert left(jaccard_join.drop_near_copies(table)) == every - {base + " end"} and jaccard_join.drop_near_copies(table).count() == 6
+    found = rows(jaccard_join.groups(table).select("doc_id", "component_id"))
+    assert found == sorted([(1, 1), (None, 1), (None, None), (None, None), (5, 5), (5, 5), (5, 1), (5, 5)], key=str)
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    assert left(decontamination.drop_contaminated(table, benchmark)) == every - {item}
+    assert {clean, short, item, "few", base} <= left(repeated_windows.cut_repeats(table))
+    for module in (repeated_windows, repeated_bytes):
+        whole = [r for r in module.digests(table).collect() if not r.n_removed]
+        assert len(whole) == 6 and {sha(t) for t in (base, clean, short, item, "few")} <= {r.kept_sha256 for r in whole}
