@@ -1,7 +1,7 @@
 """Jobs over a dataset folder: each applies one operator to whole tables.
 
 Every job takes a Spark session and the folder that holds ``documents``,
-``labels`` and ``benchmark`` as Parquet tables, and returns a DataFrame.
+``labels``, ``benchmark`` and ``pages`` as Parquet tables, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, decontamination, domain, fingerprints, jaccard_join, language_id, quality, repeated_bytes, repeated_windows, toxicity
+from pitwall.llm import (
+    bpe, decontamination, domain, filter_audit, fingerprints, jaccard_join, language_id, main_text, quality, repeated_bytes, repeated_windows, toxicity,
+)
 from pitwall.llm.labels import held_out
 from pitwall.store import shared_root
 
@@ -73,3 +75,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that start in an earlier one."""
     return repeated_bytes.digests(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, for each language."""
+    return filter_audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract(table(spark, folder, "pages"))
