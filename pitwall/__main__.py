@@ -20,6 +20,9 @@ JOB_MODULES = (
     "pitwall.plans.models",
     "pitwall.plans.scoring",
     "pitwall.plans.seasons",
+    "pitwall.plans.race_laps",
+    "pitwall.plans.reconciliation",
+    "pitwall.plans.backtest",
     "pitwall.streaming.jobs",
 )
 

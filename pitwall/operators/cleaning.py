@@ -51,6 +51,10 @@ def drop_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
     return df.na.drop(how="any", subset=list(subset) if subset else None)
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a table lacks required columns; names all of them."""
+
+
 def conform_schema(
     df: DataFrame,
     aliases: Mapping[str, Iterable[str]] | None = None,
@@ -76,7 +80,7 @@ def conform_schema(
             exprs[name] = F.lit(value)
     missing = [r for r in required if r not in exprs and r.lower() not in present]
     if missing:
-        raise ValueError("missing required columns: " + ", ".join(missing))
+        raise MissingColumnsError("missing required columns: " + ", ".join(missing))
     keep = [F.col(f"`{c}`") for c in df.columns if c not in consumed and c.lower() not in {k.lower() for k in exprs}]
     return df.select(*keep, *[e.alias(n) for n, e in exprs.items()])
 

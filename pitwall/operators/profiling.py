@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import nan_to_null
 
 
+#: Columns of a text summary after the column's name, and their types.
+TEXT_SUMMARY = {"count": "bigint", "distinct_values": "bigint", "top": "string", "freq": "bigint"}
+
+
 def _stack(labels_and_exprs: Sequence[tuple[str, Sequence[Column]]], names: Sequence[str]) -> Column:
     """An inline array of structs, one per label, for exploding a wide row into rows."""
     structs = []
@@ -57,6 +61,27 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(_stack(rows, ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
 
 
+def describe_text(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Non-NULL values, different values, and the most frequent one of text columns (default: all).
+
+    Values are counted per column first, so a column with as many values as rows
+    is spread over all tasks. Text compares exactly; ties go to the smallest by code point.
+    """
+    cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"] if cols is None else list(cols)
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    if not cols:
+        return names.select("column_name", *[F.lit(None).cast(t).alias(n) for n, t in TEXT_SUMMARY.items()])
+    values = df.select(_stack([(c, [F.col(f"`{c}`")]) for c in cols], ["column_name", "value"])).where(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct_values"), F.min(F.struct((-F.col("n")).alias("less"), "value")).alias("first")
+    )
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+        F.col("first.value").alias("top"), (-F.col("first.less")).alias("freq"),
+    )
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 

@@ -3,12 +3,14 @@ and turn stored API responses and season pages into tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import parse_double
+from pitwall.functions.columns import parse_double, wet_flag
+from pitwall.operators.cleaning import MissingColumnsError, coerce_types, conform_schema
 from pitwall.sources import feeds, pages
 from pitwall.sources.tables import (
     OPTIONAL_TABLES,
@@ -170,6 +172,58 @@ def entry_table_cells_job(spark: SparkSession, root: str) -> DataFrame:
     return pages.entry_table_cells(read_table(spark, root, "entry_pages"))
 
 
+def season_entry_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers and teams listed on every stored season page."""
+    return pages.season_entry_list(read_table(spark, root, "entry_pages"))
+
+
 PARSE_RACE_FEEDS_SQL = feeds.PARSE_RACE_FEEDS_SQL
 FEED_RESULTS_SQL = feeds.FEED_RESULTS_SQL
 INVALID_FEED_DOCUMENTS_SQL = feeds.INVALID_FEED_DOCUMENTS_SQL
+
+
+# --------------------------------------------------------------------------
+# Entry files under different column names
+# --------------------------------------------------------------------------
+
+#: Standard names of entry columns, and the other names that files give them.
+ENTRY_SYNONYMS = {
+    "raceId": ["race_id"], "rainfall": ["Precipitation"], "temperature": ["Temp", "AirTemp"], "is_wet": ["IsRain", "WetRace"],
+}
+#: Types of the conformed entries, and what a column holds that a file lacks. A wet
+#: flag that is missing follows from the rainfall.
+ENTRY_TYPES = {
+    "resultId": "bigint", "raceId": "bigint", "grid": "bigint", "positionOrder": "bigint", "rainfall": "double", "temperature": "double",
+    "is_wet": "int", "pit_stop_count": "bigint",
+}
+ENTRY_DEFAULTS = {"rainfall": 0.0, "temperature": 20.0, "pit_stop_count": 0}
+ENTRY_REQUIRED = ("resultId", "raceId", "grid", "positionOrder")
+
+
+def conform_entries(entries: DataFrame) -> DataFrame:
+    """Entries with the standard column names, types and defaults.
+
+    Columns that are there keep their values, NULL included. Missing required
+    columns are all named in one error.
+    """
+    named = conform_schema(entries, ENTRY_SYNONYMS, ENTRY_DEFAULTS, ENTRY_REQUIRED)
+    if "is_wet" not in named.columns:
+        named = named.withColumn("is_wet", wet_flag("rainfall"))
+    return coerce_types(named, ENTRY_TYPES).select(*ENTRY_TYPES)
+
+
+def read_entry_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """One table from entry files (or folders of files) that name their columns differently.
+
+    The order of the files and of their columns does not matter. If files lack
+    required columns, one error names them all.
+    """
+    tables, faults = [], []
+    for path in paths:
+        try:
+            tables.append(conform_entries(spark.read.parquet(path)))
+        except MissingColumnsError as err:
+            faults.append(f"{path}: {err}")
+    if faults:
+        raise MissingColumnsError("; ".join(faults))
+    return reduce(DataFrame.unionByName, tables)

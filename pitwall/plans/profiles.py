@@ -13,8 +13,9 @@ from pitwall.functions import columns as C
 from pitwall.operators import profiling as P
 from pitwall.operators import windows as W
 from pitwall.operators.cleaning import column_stats, impute
+from pitwall.operators.relational import union_all
 from pitwall.plans import entries as E
-from pitwall.sources.tables import once, read_tables
+from pitwall.sources.tables import COPY_KEYS, SCHEMAS, once, read_tables
 
 def latest_first():
     """Entry order from the latest entry to the earliest."""
@@ -269,6 +270,34 @@ DESCRIBE_COLUMNS_SQL = f"WITH p AS ({E.PROCESSED_CTE})\n" + "\nUNION ALL\n".join
     for c in DESCRIBE_COLUMNS
 )
 
+#: Tables of race results whose text columns are summarized.
+TEXT_TABLES = ("circuits", "constructors", "finish_status", "drivers", "races", "race_results", "pit_stops")
+
+
+def describe_text_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of every text column of the results tables, repeated deliveries counted once."""
+    t = _t(spark, root, *TEXT_TABLES)
+    parts = []
+    for name, df in t.items():
+        rows = once(df, name) if name in COPY_KEYS else df.dropDuplicates()
+        parts.append(P.describe_text(rows).select(F.lit(name).alias("table_name"), "*"))
+    return union_all(*parts)
+
+
+def _text_columns_sql() -> str:
+    columns = [(t, f.name) for t in TEXT_TABLES for f in SCHEMAS[t].fields if f.dataType.simpleString() == "string"]
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS count, count(DISTINCT {c}) AS distinct_values,
+  (SELECT {c} FROM (SELECT DISTINCT * FROM {t}) WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) AS freq
+FROM (SELECT DISTINCT * FROM {t})"""
+        for t, c in columns
+    )
+
+
+DESCRIBE_TEXT_COLUMNS_SQL = _text_columns_sql()
+
+
 CORRELATION_COLUMNS = [
     "grid", "positionOrder", "points", "laps", "pit_stop_count", "total_pit_time", "temperature",
     "rainfall", "Quali_Race_Delta", "Driver_Consistency", "Constructor_Form", "Avg_Stint_Length",

@@ -58,11 +58,6 @@ def format_predictions(preds: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
-def scenario_table(spark: SparkSession, rows, schema: str = "scenario_id long, temperature double, rainfall double, is_wet int") -> DataFrame:
-    """A table of future-race scenarios (or requests) from a list of rows."""
-    return spark.createDataFrame(rows, schema)
-
-
 # --------------------------------------------------------------------------
 # Aligning partial requests to the win model's inputs
 # --------------------------------------------------------------------------

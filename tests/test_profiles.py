@@ -2,6 +2,7 @@
 
 import pytest
 
+from pitwall.operators.profiling import describe_text
 from pitwall.plans import profiles as P
 from tests.oracle import assert_same
 
@@ -15,6 +16,7 @@ CASES = [
     (P.recent_pit_profile_job, P.RECENT_PIT_PROFILE_SQL),
     (P.null_profile_job, P.NULL_PROFILE_SQL),
     (P.describe_columns_job, P.DESCRIBE_COLUMNS_SQL),
+    (P.describe_text_columns_job, P.DESCRIBE_TEXT_COLUMNS_SQL),
     (P.correlation_matrix_job, P.CORRELATION_MATRIX_SQL),
     (P.value_counts_job, P.VALUE_COUNTS_SQL),
     (P.box_stats_job, P.BOX_STATS_SQL),
@@ -40,3 +42,11 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_text_summary_of_odd_columns(spark):
+    """A column of ties, one without values, and text that differs only in spaces and accents."""
+    rows = [("b", None, "e"), ("a", None, "é"), ("b", None, "e "), ("a", None, "e"), (None, None, "")]
+    found = describe_text(spark.createDataFrame(rows, "x string, y string, z string")).collect()
+    assert sorted(map(tuple, found)) == [("x", 4, 2, "a", 2), ("y", 0, 0, None, None), ("z", 5, 4, "e", 2)]
+    assert describe_text(spark.range(2)).count() == 0

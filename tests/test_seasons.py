@@ -9,6 +9,9 @@ CASES = [
     (S.driver_standings_job, S.DRIVER_STANDINGS_SQL),
     (S.constructor_standings_job, S.CONSTRUCTOR_STANDINGS_SQL),
     (S.stint_pace_job, S.STINT_PACE_SQL),
+    (S.standings_after_round_job, S.STANDINGS_AFTER_ROUND_SQL),
+    (S.teammate_comparison_job, S.TEAMMATE_COMPARISON_SQL),
+    (S.grid_influence_job, S.GRID_INFLUENCE_SQL),
 ]
 
 
