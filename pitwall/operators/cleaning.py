@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.columns import nan_to_null, parse_double
+from pitwall.operators.quantiles import exact_medians
 
 
 def dedupe(df: DataFrame) -> DataFrame:
@@ -109,15 +110,16 @@ def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def column_stats(df: DataFrame, cols: Iterable[str], stat: str = "median") -> dict[str, float | None]:
-    """Fit one whole-table statistic per column in a single aggregation.
+    """Fit one whole-table statistic per column, for all columns together.
 
     ``median`` is the exact interpolated median; ``mean`` the arithmetic mean.
     NaN counts as missing. Only the fitted numbers reach the driver.
     """
     cols = list(cols)
-    fn = {"median": F.median, "mean": F.avg}[stat]
-    row = df.agg(*[fn(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]).first()
-    return {c: (None if row is None else row[c]) for c in cols}
+    if stat == "median":
+        return exact_medians(df, cols)
+    row = df.agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]).first()
+    return {c: row[c] for c in cols}
 
 
 def impute(df: DataFrame, cols: Iterable[str], stat: str = "median", stats: Mapping[str, float | None] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null
+from pitwall.operators.quantiles import exact_quantiles
 
 
 #: Columns of a text summary after the column's name, and their types.
@@ -45,17 +46,14 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column."""
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = nan_to_null(F.col(c).cast("double"))
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"), F.percentile(x, 0.25).alias(f"a{i}"), F.percentile(x, 0.5).alias(f"b{i}"),
-            F.percentile(x, 0.75).alias(f"c{i}"), F.max(x).alias(f"hi{i}"),
-        ]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     rows = [
-        (c, [F.col(f"{p}{i}") for p in ("n", "m", "s", "lo", "a", "b", "c", "hi")])
+        (c, [*[F.col(f"{p}{i}") for p in ("n", "m", "s", "lo")], *[F.lit(q).cast("double") for q in quartiles[c]], F.col(f"hi{i}")])
         for i, c in enumerate(cols)
     ]
     return wide.select(_stack(rows, ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]))

@@ -31,16 +31,38 @@ def rolling_std(keys, order, col, n: int = 5) -> Column:
     return F.stddev_samp(F.col(col).cast("double")).over(_w(keys, order).rowsBetween(1 - n, 0))
 
 
-def partition_mean(keys, col) -> Column:
-    """Mean of a column over each whole group, on every row of the group."""
-    return F.avg(F.col(col)).over(Window.partitionBy(*keys))
-
-
 def prior_mean(keys, order, col) -> Column:
     """Mean over all earlier rows of the group; NULL on the first."""
     return F.avg(F.col(col)).over(_w(keys, order).rowsBetween(Window.unboundedPreceding, -1))
 
 
+def mean_so_far(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], col: str, out: str, current: bool = False) -> DataFrame:
+    """Add the mean over all earlier rows of the key (and the current one), for keys of any size.
+
+    ``chunk`` names a column monotone in ``order``, such as the season. Rows are
+    summed within their (key, chunk), and the totals of earlier chunks are
+    carried forward, so one key's rows are spread over many tasks. NULL where
+    there are no earlier values.
+    """
+    part = [*keys, chunk]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*part).agg(F.sum(col).alias("_sum"), F.count(col).alias("_count"))
+    carried = totals.select(*part, F.sum("_sum").over(before).alias("_sum"), F.sum("_count").over(before).alias("_count"))
+
+    def total(own: Column, earlier: str) -> Column:
+        return F.coalesce(own, F.lit(0)) + F.coalesce(F.col(earlier), F.lit(0))
+
+    rows = df.withColumns({"_own_sum": F.sum(col).over(so_far), "_own_count": F.count(col).over(so_far)}).join(carried, part, "left")
+    mean = F.try_divide(total(F.col("_own_sum"), "_sum"), total(F.col("_own_count"), "_count"))
+    return rows.select(*df.columns, mean.alias(out))
+
+
+def partition_mean(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """Add the mean over each whole group, from totals that are combined before the shuffle."""
+    return df.join(df.groupBy(*keys).agg(F.avg(col).alias(out)), list(keys), "left").select(*df.columns, out)
+
+
 def all_but_last_mean(keys, order, col) -> Column:
     """Mean of the group's values without its last row, the same on every row of
     the group; NULL for a one-row group. (Each value is shifted one row down in
@@ -49,11 +71,6 @@ def all_but_last_mean(keys, order, col) -> Column:
     return F.avg(shifted).over(Window.partitionBy(*keys))
 
 
-def running_mean(keys, order, col) -> Column:
-    """Mean over all earlier rows and the current row."""
-    return F.avg(F.col(col)).over(_w(keys, order).rowsBetween(Window.unboundedPreceding, 0))
-
-
 def next_value(keys, order, col) -> Column:
     """The value of the next row of the group (NULL on the last)."""
     return F.lead(F.col(col)).over(_w(keys, order))

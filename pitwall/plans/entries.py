@@ -399,7 +399,7 @@ def form_features(t: dict[str, DataFrame], since: int = 2018) -> DataFrame:
     e = W.split_window(_form_entries(t, since), ["driverId"], ENTRY_ORDER, "year", {
         "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-3, -1)), "back"),
     }, before=3)
-    e = e.withColumn("track_avg_position", W.prior_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"))
+    e = W.mean_so_far(e, ["driverId", "circuitId"], "year", ENTRY_ORDER, "positionOrder", "track_avg_position")
     team = _team_race_form(e, -3, -1)
     progress = season_progress(t["races"].where(F.col("year") >= since))
     out = e.join(team, ["constructorId", "raceId"], "left").join(progress, "raceId", "left")
@@ -451,10 +451,8 @@ def form_features_unlagged(t: dict[str, DataFrame], since: int = 2018) -> DataFr
     e = W.split_window(_form_entries(t, since), ["driverId"], ENTRY_ORDER, "year", {
         "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-2, 0)), "back"),
     }, before=2)
-    e = e.withColumns({
-        "track_avg_position": W.partition_mean(["driverId", "circuitId"], "positionOrder"),
-        "team_rolling_avg": W.rolling_mean(["constructorId", "year"], ENTRY_ORDER, "positionOrder", 3),
-    })
+    e = W.partition_mean(e, ["driverId", "circuitId"], "positionOrder", "track_avg_position")
+    e = e.withColumn("team_rolling_avg", W.rolling_mean(["constructorId", "year"], ENTRY_ORDER, "positionOrder", 3))
     progress = season_progress(t["races"].where(F.col("year") >= since))
     return e.join(progress, "raceId", "left").select(
         "resultId", "rolling_3race_avg", "track_avg_position", "team_rolling_avg", "season_progress", "positionOrder"
@@ -490,7 +488,7 @@ def next_race_features(t: dict[str, DataFrame]) -> DataFrame:
         "next_position": (lambda w: F.lead("positionOrder").over(w), "ahead"),
         "rolling_3race_avg": (lambda w: F.avg("positionOrder").over(w.rowsBetween(-2, 0)), "back"),
     }, before=2, after=1)
-    e = e.withColumn("track_avg_position", W.running_mean(["driverId", "circuitId"], ENTRY_ORDER, "positionOrder"))
+    e = W.mean_so_far(e, ["driverId", "circuitId"], "year", ENTRY_ORDER, "positionOrder", "track_avg_position", current=True)
     team = _team_race_form(e, -2, 0)
     progress = season_progress(t["races"])
     out = e.join(team, ["constructorId", "raceId"], "left").join(progress, "raceId", "left")

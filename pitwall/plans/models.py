@@ -360,11 +360,12 @@ def train_position_regressor(spark: SparkSession, root: str, rounds: int = 200)
     rows = _position_rows(t).withColumn("is_valid", F.col("split") == "valid").persist()
     try:
         fit_rows = rows.where(F.col("split") != "test")
-        # A leaf averages at least ten results; boosting stops once a round
-        # improves the validation error by less than 0.1%.
+        # A leaf averages at least ten results, and a split chooses among a third of
+        # the inputs, which errs least on the validation races. Boosting stops once a
+        # round improves their error by less than 0.1%.
         gbt = GBTRegressor(
             featuresCol="features", labelCol="positionOrder", maxIter=rounds, maxDepth=5, stepSize=0.1,
-            lossType="squared", minInstancesPerNode=10, validationTol=0.001, seed=SEED,
+            lossType="squared", minInstancesPerNode=10, featureSubsetStrategy="onethird", validationTol=0.001, seed=SEED,
         )
         if fit_rows.where("is_valid").limit(1).count() > 0:
             gbt.setValidationIndicatorCol("is_valid")

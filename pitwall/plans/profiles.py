@@ -518,11 +518,10 @@ DEFAULT_TEXT_COLUMNS = ["driverRef", "constructorName", "raceName"]
 def column_defaults(df: DataFrame, numeric=DEFAULT_NUMERIC_COLUMNS, text=DEFAULT_TEXT_COLUMNS) -> DataFrame:
     """Default per feature column: exact median for numbers, most frequent text (ties to
     the smallest by code point, '' when none) for text."""
-    nums = df.agg(*[F.median(C.nan_to_null(F.col(c).cast("double"))).alias(c) for c in numeric])
-    num_rows = nums.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("numeric_default"), F.lit(None).cast("string").alias("text_default"))
-        for c in numeric
-    ])))
+    medians = column_stats(df, numeric, "median")
+    num_rows = df.sparkSession.createDataFrame(
+        [(c, medians[c], None) for c in numeric], "column_name string, numeric_default double, text_default string"
+    )
     if not text:
         return num_rows
     long = df.select(F.inline(F.array(*[

@@ -46,11 +46,12 @@ def test_predicted_winners_come_from_test_rows(spark, sf001, comparison):
         assert r.driverId in test_drivers and r.predicted_wins >= 1
 
 
-def test_position_regressor_beats_mean(spark, sf01):
-    # The smaller datasets hold a handful of races since 2018, too few to learn from.
-    r = M.train_position_regressor_job(spark, sf01).first()
+@pytest.mark.parametrize("which", ["sf001", "sf01"])
+def test_position_regressor_beats_mean(spark, request, which):
+    root = request.getfixturevalue(which)
+    r = M.train_position_regressor_job(spark, root).first()
     assert r.test_rows > 0 and r.mae >= 0 and r.mse >= r.mae ** 2 - 1e-9
-    t = M.read_tables(spark, sf01, ["race_results", "races", "drivers", "constructors", "circuits", "weather"])
+    t = M.read_tables(spark, root, ["race_results", "races", "drivers", "constructors", "circuits", "weather"])
     rows = M._position_rows(t)
     mean = rows.where(F.col("split") != "test").agg(F.avg("positionOrder")).first()[0]
     base = rows.where(F.col("split") == "test").agg(F.avg(F.abs(F.col("positionOrder") - F.lit(mean)))).first()[0]

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.windows import split_window
+from pitwall.operators.windows import mean_so_far, partition_mean, split_window
 
 
 def _rows():
@@ -38,3 +38,17 @@ def test_split_window_matches_plain_window(spark):
     for k in e:
         for a, b in zip(g[k], e[k]):
             assert (a is None and b is None) or abs(a - b) < 1e-9, (k, g[k], e[k])
+
+
+def test_means_of_hot_keys_match_plain_windows(spark):
+    """One driver holds most rows; missing values count in neither form."""
+    df = spark.createDataFrame(_rows(), "resultId long, driverId long, year long, seq long, pos long")
+    df = df.withColumn("pos", F.when(F.col("resultId") % 11 != 0, F.col("pos")))
+    order = ["seq", "resultId"]
+    plain = Window.partitionBy("driverId").orderBy(*order)
+    for current in (False, True):
+        got = mean_so_far(df, ["driverId"], "year", order, "pos", "mean", current=current)
+        want = df.withColumn("mean", F.avg("pos").over(plain.rowsBetween(Window.unboundedPreceding, 0 if current else -1)))
+        assert got.columns == want.columns and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    whole = df.withColumn("mean", F.avg("pos").over(Window.partitionBy("driverId")))
+    assert {r.resultId: r.mean for r in partition_mean(df, ["driverId"], "pos", "mean").collect()} == {r.resultId: r.mean for r in whole.collect()}
