@@ -99,10 +99,10 @@ def _equal_strings(pieces: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
 def find(documents: DataFrame) -> DataFrame:
     """Spans of bytes that also start in a document with a smaller id, packed by ranges of ids.
 
-    A span is its start times 256 plus its length.
+    A span is its start times 256 plus its length. The texts are dealt out with all
+    columns of ``documents``, so that a later step on the same table can use that shuffle again.
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select(KEY, "text")
 
     def cut(batch, places):
         data, texts = utf8(batch.column("text"))
@@ -158,9 +158,9 @@ def find(documents: DataFrame) -> DataFrame:
         found = who[occurrence[a]], (inner[occurrence[a]].astype(np.int64) + at[a]) << 8 | (b - a + WIDTH - 1)
         return pa.Table.from_batches([packed_repeats(*found, np.uint64)])
 
-    again = repeated_places(rows, anchors, first_too=True)
+    again = repeated_places(documents, anchors, first_too=True)
     schema = "bucket int, pieces binary, lots binary, lengths binary, ids binary, starts binary"
-    return with_repeats(rows, again, cut, schema).groupBy("bucket").applyInArrow(compare, FOUND)
+    return with_repeats(documents, again, cut, schema).groupBy("bucket").applyInArrow(compare, FOUND)
 
 
 def digests(documents: DataFrame) -> DataFrame:
