@@ -8,7 +8,8 @@ are ranked within their bucket plus its offset. Every step is partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +70,38 @@ def global_rank(
     )
 
 
+def largest_hashes(df: DataFrame, key: str, hashed: Column, share: Callable[[int], int], by: str | None = None) -> Column:
+    """A condition that holds for exactly ``share(n)`` of the n rows (of each ``by`` group, of which
+    there are few): those with the largest hashes, ties by larger key.
+
+    Rows are counted by the leading 16 of the hash's 32 bits, and only those that
+    share the cut's leading bits are put in order. Nothing else is shuffled.
+    """
+    rows = df.select(hashed.alias("_h"), F.col(key).alias("_key"), (F.lit(0) if by is None else F.col(by)).alias("_by"))
+    top = F.shiftright("_h", 16)
+    counts: dict = {}
+    for r in rows.groupBy("_by", top.alias("top")).count().collect():
+        counts.setdefault(r["_by"], {})[r["top"]] = r["count"]
+    chosen, cuts = F.lit(False), []
+    for group, sizes in counts.items():
+        left = share(sum(sizes.values()))
+        for bits in sorted(sizes, reverse=True):
+            if left <= sizes[bits]:
+                cuts.append((group, bits, left))
+                break
+            left -= sizes[bits]
+    near = [F.col("_by").eqNullSafe(F.lit(group)) & (top == bits) for group, bits, left in cuts if left]
+    if not near:
+        return chosen
+    place = F.row_number().over(Window.partitionBy("_by").orderBy(F.col("_h").desc(), F.col("_key").desc()))
+    ranked = rows.where(reduce(Column.__or__, near)).withColumn("_place", place)
+    wanted = reduce(Column.__or__, [F.col("_by").eqNullSafe(F.lit(group)) & (F.col("_place") == left) for group, _, left in cuts])
+    for last in ranked.where(wanted).collect():
+        reached = (hashed > last["_h"]) | ((hashed == last["_h"]) & (F.col(key) >= F.lit(last["_key"])))
+        chosen = chosen | (reached if by is None else F.col(by).eqNullSafe(F.lit(last["_by"])) & reached)
+    return chosen
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,

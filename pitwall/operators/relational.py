@@ -71,13 +71,14 @@ def active_drivers(results: DataFrame, races: DataFrame, drivers: DataFrame) ->
 
     When no result joins a race, every known driver is active with 0 entries.
     """
-    res = results.dropDuplicates()
-    latest = latest_season(res, races).first()["latest_year"]
+    latest = latest_season(results, races).first()["latest_year"]
     refs = drivers.select("driverId", "driverRef").dropDuplicates(["driverId"])
     if latest is None:
         return refs.select("driverId", "driverRef", F.lit(0).cast("long").alias("entries"))
     season = races.where(F.col("year") == latest).select("raceId")
-    counted = res.join(season, "raceId", "left_semi").groupBy("driverId").agg(F.count(F.lit(1)).alias("entries"))
+    # Only the latest season's results are compared for repeated deliveries.
+    entered = results.join(season, "raceId", "left_semi").dropDuplicates()
+    counted = entered.groupBy("driverId").agg(F.count(F.lit(1)).alias("entries"))
     return counted.join(refs, "driverId", "left").select("driverId", "driverRef", "entries")
 
 

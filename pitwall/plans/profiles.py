@@ -310,7 +310,11 @@ def correlation_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return P.correlation_matrix(_history(spark, root), CORRELATION_COLUMNS)
 
 
-def _correlation_sql() -> str:
+def _correlation_sql(filled: bool = False) -> str:
+    history = E.FEATURE_HISTORY_CTE
+    if filled:
+        gaps = ", ".join(f"coalesce({c}::DOUBLE, median({c}::DOUBLE) OVER ()) AS {c}" for c in CORRELATION_COLUMNS)
+        history = f"SELECT {gaps} FROM ({history})"
     parts = []
     for a in CORRELATION_COLUMNS:
         for b in CORRELATION_COLUMNS:
@@ -321,12 +325,20 @@ def _correlation_sql() -> str:
                 f"CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN "
                 f"greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END AS r FROM h"
             )
-    return f"WITH h AS ({E.FEATURE_HISTORY_CTE})\n" + "\nUNION ALL\n".join(parts)
+    return f"WITH h AS ({history})\n" + "\nUNION ALL\n".join(parts)
 
 
 CORRELATION_MATRIX_SQL = _correlation_sql()
 
 
+def filled_correlation_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations after gaps are filled with each column's median, so every pair covers all entries."""
+    return P.correlation_matrix(impute(_history(spark, root), CORRELATION_COLUMNS, "median"), CORRELATION_COLUMNS)
+
+
+FILLED_CORRELATION_MATRIX_SQL = _correlation_sql(filled=True)
+
+
 def value_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of each finishing-position text, most frequent first."""
     r = once(_t(spark, root, "race_results")["race_results"], "race_results", ["positionText"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null, unit_hash
-from pitwall.operators.ordering import global_rank, hash_bucket, number_by_date, quantile_bucket
+from pitwall.operators.ordering import global_rank, hash_bucket, largest_hashes, number_by_date, quantile_bucket
 from pitwall.plans import entries as E
 from pitwall.sources.tables import once, read_tables
 from pitwall.store import materialize
@@ -42,13 +42,8 @@ HASH_SQL = "('0x' || substr(md5('42:' || {k}::VARCHAR), 1, 8))::UBIGINT"
 
 def split_train_test(df: DataFrame, key: str = "resultId", test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Label rows 'test' (the ceil(share n) largest hashes, ties by larger key) or 'train'."""
-    n = df.count()
-    k = _ceil_share(test_share, n)
-    h = unit_hash(key, seed)
-    ranked = global_rank(
-        df.withColumn("_h", h), [F.col("_h").desc(), F.col(key).desc()], hash_bucket(F.col("_h"), 8, True), "_rank"
-    )
-    return ranked.withColumn("split", F.when(F.col("_rank") <= k, "test").otherwise("train")).drop("_h", "_rank")
+    test = largest_hashes(df, key, unit_hash(key, seed), lambda n: _ceil_share(test_share, n))
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def split_train_test_job(spark: SparkSession, root: str) -> DataFrame:
@@ -68,15 +63,8 @@ SPLIT_TRAIN_TEST_SQL = f"SELECT resultId, split FROM ({SPLIT_CTE})"
 
 def stratified_split(df: DataFrame, label: str = "win", key: str = "resultId", test_share: float = 0.33, seed: int = SEED) -> DataFrame:
     """Split within each class so that classes keep their shares in both sets."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    cut = F.lit(None).cast("long")
-    for cls, n in counts.items():
-        cut = F.when(F.col(label) == F.lit(cls), F.lit(_ceil_share(test_share, n))).otherwise(cut)
-    h = unit_hash(key, seed)
-    ranked = global_rank(
-        df.withColumn("_h", h), [F.col("_h").desc(), F.col(key).desc()], hash_bucket(F.col("_h"), 8, True), "_rank", by=[label]
-    )
-    return ranked.withColumn("split", F.when(F.col("_rank") <= cut, "test").otherwise("train")).drop("_h", "_rank")
+    test = largest_hashes(df, key, unit_hash(key, seed), lambda n: _ceil_share(test_share, n), by=label)
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
 def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:

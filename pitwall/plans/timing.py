@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null
 from pitwall.sources.tables import SCHEMAS, once, read_table, write_table
-from pitwall.store import output_path
+from pitwall.store import materialize, output_path
 
 SESSION_KEY = ["year", "event", "session"]
 DRIVER_KEY = ["year", "event", "session", "Driver"]
+#: Laps that may be sent to every task: some 50 MB.
+BROADCAST_LAPS = 200_000
+
 
 def minute_index(ts: Column) -> Column:
     """Whole minutes since 1970-01-01 of a zone-free timestamp (no time-zone shifts)."""
@@ -159,10 +162,18 @@ def telemetry_by_minute(telemetry: DataFrame, cols) -> DataFrame:
 
 
 def fastest_lap_telemetry(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Telemetry samples within each driver's fastest lap of every session."""
-    best = fastest_laps(laps).select(*DRIVER_KEY, "lap_number", "lap_start", "lap_end")
-    tel = telemetry_by_minute(telemetry, ["Speed", "Throttle", "Brake", "nGear"])
-    return samples_in_laps(tel, best).select(*DRIVER_KEY, "lap_number", "t", "Speed", "Throttle", "Brake", "nGear")
+    """Telemetry samples within each driver's fastest lap of every session.
+
+    Up to BROADCAST_LAPS fastest laps go to every task, which drop all other
+    samples where they are read. With more laps the samples are shuffled to them.
+    """
+    best = materialize(fastest_laps(laps).select(*DRIVER_KEY, "lap_number", "lap_start", "lap_end"))
+    cols = ["Speed", "Throttle", "Brake", "nGear"]
+    if best.count() <= BROADCAST_LAPS:
+        samples = once(samples_in_laps(telemetry.select(*DRIVER_KEY, "t", *cols), F.broadcast(best)), "telemetry")
+    else:
+        samples = samples_in_laps(telemetry_by_minute(telemetry, cols), best)
+    return samples.select(*DRIVER_KEY, "lap_number", "t", *cols)
 
 
 def fastest_lap_telemetry_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ CASES = [
     (P.describe_columns_job, P.DESCRIBE_COLUMNS_SQL),
     (P.describe_text_columns_job, P.DESCRIBE_TEXT_COLUMNS_SQL),
     (P.correlation_matrix_job, P.CORRELATION_MATRIX_SQL),
+    (P.filled_correlation_matrix_job, P.FILLED_CORRELATION_MATRIX_SQL),
     (P.value_counts_job, P.VALUE_COUNTS_SQL),
     (P.box_stats_job, P.BOX_STATS_SQL),
     (P.histogram_job, P.HISTOGRAM_SQL),
