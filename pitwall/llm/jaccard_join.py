@@ -258,7 +258,7 @@ def groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of each group, with all their columns."""
+    """The documents with the smallest id of each group, with all their columns, whatever their names."""
     rows, _ = numbered(documents)
-    _, grouped = link(rows, width, percent)
-    return rows.join(grouped.select("node"), F.col(KEY) == F.col("node"), "left_anti").drop(KEY)
+    copies = link(rows, width, percent)[1].select("node")
+    return rows.join(copies, rows[KEY] == copies["node"], "left_anti").drop(KEY)

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import blocks
+from pitwall.store import materialize
 
-#: Longer documents (in characters) are scored, but not used for fitting.
-LONGEST_FITTED = 50_000
+#: Characters of text that a label's sample may have before its last document.
+FITTED_CHARS = 1 << 24
 SLICES = 256
+#: Ids that may be sent to every task: some 50 MB.
+BROADCAST_IDS = 2_000_000
 #: Logits are counted in bins, so many for each unit.
 BINS = 64
 
@@ -35,27 +38,38 @@ def known_labels(labels: DataFrame, label: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is among ``ids``.
+
+    Up to BROADCAST_IDS ids go to every task; only beyond that are the texts shuffled.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return documents.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_label: int, columns: tuple = ()) -> pa.Table:
     """Texts to learn from: at most ``per_label`` documents for each value of ``label``.
 
-    Which documents are taken depends on a hash of their ids alone. ``weight``
-    is the number of labelled documents that each row stands for. Null labels
-    and held-out documents are left out. Returns ``text, label, weight`` and
-    the given further columns of ``documents``.
+    Which documents are taken depends on a hash of their ids alone. A label's
+    sample ends with the document that brings its texts to FITTED_CHARS
+    characters, so documents of any length are learned from. Null labels, empty
+    texts and held-out documents are left out. Returns ``text, label`` and the
+    given further columns of ``documents``.
     """
-    known = known_labels(labels, label)
-    totals = known.groupBy("label").agg(F.count("*").alias("total"))
+    chosen = known_labels(labels, label).withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(SLICES)))
     # Choosing within slices first bounds what one task sees of a label to SLICES * per_label rows.
-    chosen = known.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(SLICES)))
     for group in (["label", "slice"], ["label"]):
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    chosen = chosen.join(totals, "label").select(
-        F.col("doc_id").alias("_id"), "label", (F.col("total") / F.least("total", F.lit(per_label))).alias("weight")
-    )
     # At most per_label rows for each label, so this side always fits a task.
-    texts = documents.where(F.length("text").between(1, LONGEST_FITTED)).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = texts.select("text", "label", "weight", F.xxhash64("doc_id").alias("order"), *columns).toArrow()
+    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("_id"), F.col("label").alias("_label"), F.col("place").alias("_place")))
+    own = documents.select("text", *{"doc_id", *columns}).where(F.length("text") > 0)
+    texts = materialize(own.join(chosen, F.col("doc_id") == F.col("_id")))
+    before = Window.partitionBy("_label").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = texts.groupBy("_label", "_place").agg(F.sum(F.length("text")).alias("size"))
+    fitting = sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).where(F.col("before") < FITTED_CHARS)
+    rows = texts.join(F.broadcast(fitting.select("_label", "_place")), ["_label", "_place"], "left_semi")
+    rows = rows.select("text", F.col("_label").alias("label"), F.xxhash64("doc_id").alias("order"), *columns).toArrow()
     return rows.sort_by([("order", "ascending"), ("text", "ascending")]).drop_columns(["order"])
 
 

@@ -30,8 +30,8 @@ def odd_texts() -> list:
 @pytest.fixture(scope="session")
 def documents(spark, odd_texts):
     """The texts with a clash of names: columns that operators use for their own results."""
-    rows = [(i, t, "x", 0.5) for i, t in odd_texts]
-    return spark.createDataFrame(rows, "doc_id long, text string, component string, score double").repartition(3)
+    rows = [(i, t, "x", 0.5, 1, 2) for i, t in odd_texts]
+    return spark.createDataFrame(rows, "doc_id long, text string, component string, score double, node int, label int").repartition(3)
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from pitwall.llm import domain, language_id, quality, toxicity
+from pitwall.llm import domain, labels, language_id, quality, toxicity
+from pitwall.llm.labels import labelled_sample
 from tests.llm.conftest import prose
 
 
@@ -32,9 +33,9 @@ def corpus(spark):
 
 @pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_documents(corpus, module, label):
-    documents, labels = corpus.drop("toxic", "quality"), corpus.select("doc_id", "toxic", "quality")
-    model = module.fit(documents, labels)
-    truth = {r.doc_id: r[label] for r in labels.collect()}
+    documents, known = corpus.drop("toxic", "quality"), corpus.select("doc_id", "toxic", "quality")
+    model = module.fit(documents, known)
+    truth = {r.doc_id: r[label] for r in known.collect()}
     found = module.score(documents, model).collect()
     assert len(found) == 800 and all(r.held_out == is_held_out(r.doc_id) and 0 <= r.score <= 1 for r in found)
     assert np.mean([r.predicted == truth[r.doc_id] for r in found if r.held_out]) > 0.93
@@ -50,6 +51,18 @@ def test_thresholds_use_all_labelled_documents(corpus, monkeypatch, module, labe
     assert counted[0] == known - 80  # the model learned from 80 of its 100
 
 
+def test_samples_hold_long_documents(spark, monkeypatch):
+    """Made-up documents with columns named like the sample's own; one is very long."""
+    rows = [(i, "word " * (40_000 if i == 7 else 20), i % 2, "x", 0.5, 3) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, label string, weight double, place int")
+    sample = labelled_sample(documents, documents.select("doc_id", "toxic"), "toxic", 100)
+    known = [i for i in range(60) if not is_held_out(i)]
+    assert 7 in known and sample.num_rows == len(known) and max(map(len, sample.column("text").to_pylist())) == 200_000
+    assert toxicity.score(documents, toxicity.fit(documents.withColumn("lang", documents["label"]), documents.select("doc_id", "toxic"))).count() == 60
+    monkeypatch.setattr(labels, "FITTED_CHARS", 250)
+    assert labelled_sample(documents.where("doc_id != 7"), documents.select("doc_id", "toxic"), "toxic", 100).num_rows == 6
+
+
 def test_languages_of_held_out_documents(corpus, documents):
     model = language_id.fit(corpus)
     truth = {r.doc_id: r.lang for r in corpus.select("doc_id", "lang").collect()}
@@ -96,13 +109,13 @@ def test_every_word_pair_has_its_own_count(spark):
 
 
 def test_odd_rows_and_nothing_to_learn_from(corpus, documents, nothing):
-    labels = corpus.select("doc_id", "toxic", "quality")
+    known_labels = corpus.select("doc_id", "toxic", "quality")
     plain = documents.withColumn("lang", documents["component"]).withColumn("n_chars", documents["doc_id"])
     for module in (toxicity, quality):
-        for known in (labels, labels.limit(0)):
+        for known in (known_labels, known_labels.limit(0)):
             model = module.fit(plain, known)
             assert module.score(plain, model).count() == documents.count()
-    kept = toxicity.drop_toxic(documents, toxicity.fit(corpus, labels))
+    kept = toxicity.drop_toxic(documents, toxicity.fit(corpus, known_labels))
     assert kept.columns == documents.columns and {4, 5, 6} <= {r.doc_id for r in kept.collect()}
     assert language_id.predict(documents, language_id.fit(corpus.limit(0))).where("lang_pred != 'und'").isEmpty()
     assert domain.score(documents, domain.fit(nothing, nothing)).count() == documents.count()
