@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.llm import (
     bpe, decontamination, domain, filter_audit, fingerprints, jaccard_join, language_id, main_text, quality, repeated_bytes, repeated_windows, toxicity,
 )
-from pitwall.llm.labels import held_out
+from pitwall.llm.labels import held_out, with_ids
 from pitwall.store import shared_root
 
 
@@ -58,7 +58,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to all documents."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
-    return domain.score(documents, domain.fit(documents.join(good, "doc_id", "left_semi"), documents))
+    return domain.score(documents, domain.fit(with_ids(documents, good), documents))
 
 
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
