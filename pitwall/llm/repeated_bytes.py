@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitwall.llm.counts import restore, squeeze
 from pitwall.llm.keys import numbered
 from pitwall.llm.repeats import FOUND, KEY, id_numbers, pack, packed_repeats, repeated_places, unpack, with_repeats
 from pitwall.llm.words import blocks, equal_runs, gather_runs, hash_runs, mix, rolling, utf8
@@ -118,7 +119,7 @@ def find(documents: DataFrame) -> DataFrame:
         parts = [order[a:b] for a, b in zip(*equal_runs(bucket[order]), strict=True)]
         return pa.RecordBatch.from_pydict({
             "bucket": pa.array([int(bucket[x[0]]) for x in parts], pa.int32()),
-            "pieces": pa.array([gather_runs(data, starts[x], lengths[x]).tobytes() for x in parts], pa.binary()),
+            "pieces": pa.array([squeeze(gather_runs(data, starts[x], lengths[x]).tobytes()) for x in parts], pa.binary()),
             "lots": pa.array([lot[x].tobytes() for x in parts], pa.binary()),
             "lengths": pa.array([lengths[x].astype(np.uint8).tobytes() for x in parts], pa.binary()),
             "ids": pa.array([pack(ids[x]) for x in parts], pa.binary()),
@@ -127,7 +128,7 @@ def find(documents: DataFrame) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         texts, lots, sizes, ids, inner = (table.column(i).to_pylist() for i in (1, 2, 3, 4, 5))
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        data = np.concatenate([restore(text, int(np.frombuffer(size, np.uint8).sum(dtype=np.int64)), np.uint8) for text, size in zip(texts, sizes, strict=True)])
         lengths = np.frombuffer(b"".join(sizes), np.uint8).astype(np.int64)
         who, inner = np.concatenate([unpack(x, np.int64) for x in ids]), np.concatenate([unpack(x, np.uint32) for x in inner])
         starts = np.cumsum(lengths) - lengths
