@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:
-    """Edges ``a > b``, each pointing closer to the smallest node of its component."""
+    """Edges ``a > b``, some perhaps repeated, each pointing closer to the smallest node of its component."""
     near = edges.select(F.col("a").alias("node"), F.col("b").alias("next"))
     if larger:
         near = near.union(edges.select("b", "a"))
@@ -22,7 +22,7 @@ def _contract(edges: DataFrame, larger: bool) -> DataFrame:
         moved = moved.where(F.col("next") > F.col("node")).select(F.col("next").alias("a"), F.col("least").alias("b"))
     else:
         moved = moved.select(F.col("next").alias("a"), F.col("least").alias("b")).union(least.select("node", "least"))
-    return moved.where("a > b").distinct()
+    return moved.where("a > b")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     before = state(edges)
     while before[0]:
-        edges = _contract(_contract(edges, True), False).checkpoint()
+        edges = _contract(_contract(edges, True), False).distinct().checkpoint()
         after = state(edges)
         if after == before:
             break

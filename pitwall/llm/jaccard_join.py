@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
-from pitwall.llm.keys import numbered
+from pitwall.llm.keys import numbered, sent_to_all
 from pitwall.llm.repeats import KEY, LAST, id_numbers, pack, unpack
 from pitwall.llm.signature_tree import SignatureTree
 from pitwall.llm.words import NOT_SPACE, blocks, equal_runs, find_runs, hash_runs, mix, rolling
@@ -204,8 +204,9 @@ def link(documents: DataFrame, width: int = 5, percent: int = 80) -> tuple[DataF
     met = _meetings(documents, width, percent).checkpoint()
     near = components(met.where(F.col("kind") == MEETING).select("a", "b"))
     members = near.union(near.select("component", "component").distinct())
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
-    members = members.join(sizes, "component")
+    # Only groups that are cut have their size looked up, so none is brought together for it.
+    cut = members.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("parts")).where("parts > 1")
+    members = members.join(sent_to_all(cut), "component", "left").fillna(1, ["parts"])
     texts = documents.select(F.col(KEY).alias("node"), "text").join(members, "node").select(F.col("node").alias("doc_id"), "text", "component", "parts")
     tasks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Small groups share tasks. Large ones are cut, and every part also gets the same few documents.
@@ -232,9 +233,9 @@ def _compare_rest(texts: DataFrame, large: DataFrame, grouped: DataFrame, width:
     own = large.join(grouped.select("node", F.col("component").alias("linked")), "node", "left")
     own = own.select("node", "component", "parts", F.coalesce("linked", "node").alias("linked"))
     counts = own.groupBy("component", "linked").agg(F.count("*").alias("n"))
-    main = counts.groupBy("component").agg(F.max_by("linked", F.struct("n", "linked")).alias("main"))
+    main = sent_to_all(counts.groupBy("component").agg(F.max_by("linked", F.struct("n", "linked")).alias("main")))
     rest = own.join(main, "component").where("linked != main")
-    blocks_of = rest.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("rests"))
+    blocks_of = sent_to_all(rest.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("rests")))
     texts = texts.join(blocks_of, "component").join(rest.select(F.col("node").alias("doc_id"), F.lit(True).alias("left")), "doc_id", "left")
     every = lambda column: F.sequence(F.lit(0).cast("long"), F.col(column) - 1)
     part, block = F.pmod(F.xxhash64("doc_id"), "parts"), F.pmod(F.xxhash64("doc_id"), "rests")

@@ -10,6 +10,16 @@ from pitwall.operators.ordering import global_rank, quantile_bucket
 from pitwall.store import materialize
 
 
+#: Rows of a few numbers that may be sent to every task: some 50 MB.
+FEW = 1_000_000
+
+
+def sent_to_all(rows: DataFrame) -> DataFrame:
+    """The same rows, stored, and marked for a join in every task if there are at most FEW."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
 def numbered(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Add KEY, a number that only rows with the same id and text share.
 
