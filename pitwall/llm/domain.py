@@ -9,7 +9,8 @@ under the background model: the lower, the closer it is to the target.
 
 Every word and word pair has a count of its own, in a table that stays
 distributed. Documents are scored in blocks, which get the counts of their
-distinct words and pairs from it.
+distinct words and pairs from it. Only pairs of vocabulary words matter, so tasks
+get a bitmap of fixed size that tells most other words apart and leave out their pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pitwall.store import materialize
 
 #: Bytes of text that are scored together; larger blocks repeat fewer word pairs.
 TOGETHER = 1 << 22
+#: The bitmap of vocabulary words has 2 ** BITMAP_BITS bits: 8 MB.
+BITMAP_BITS = 26
 #: Weight of a word's overall share against what follows the word before it.
 SMOOTHING = 20.0
 
@@ -38,14 +41,40 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(runs.data, runs.starts, runs.lengths) & ~np.uint64(1), runs.offsets
 
 
-def pair_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The odd hash of each word with the one before; 1 for the first of a text."""
+def pair_hashes(words: np.ndarray, offsets: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """The odd hash of each word with the one before; 1 for the first of a text, and where a word is not in the bitmap."""
     pairs = np.ones(words.size, np.uint64)
-    pairs[1:] = mix(words[:-1] * np.uint64(3) ^ words[1:]) | np.uint64(1)
+    at = words >> np.uint64(64 - BITMAP_BITS)
+    known = bitmap[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 > 0
+    both = 1 + np.flatnonzero(known[1:] & known[:-1])
+    pairs[both] = mix(words[both - 1] * np.uint64(3) ^ words[both]) | np.uint64(1)
     pairs[offsets[:-1][np.diff(offsets) > 0]] = 1
     return pairs
 
 
+def vocabulary_bitmap(target: DataFrame, buckets: int) -> np.ndarray:
+    """A bit for the leading bits of each word's hash, set for all words that the target has more than once."""
+
+    def mark(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = hashes_of(row["hashes"], row["n"])[restore(row["target"], row["n"], np.int64) > 1]
+                at = np.unique(words >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                if at.size:
+                    # A range of hashes has its own stretch of the bitmap.
+                    start = int(at[0]) >> 3
+                    bits = np.zeros(int(at[-1]) + 1 - 8 * start, bool)
+                    bits[at - 8 * start] = True
+                    yield pa.RecordBatch.from_pydict({"start": [start], "bits": [np.packbits(bits).tobytes()]})
+
+    counted = count_items(target, target.limit(0), lambda column: word_hashes(column)[0], buckets)
+    bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
+    # All stretches together are about as long as the bitmap.
+    for row in counted.mapInArrow(mark, "start long, bits binary").collect():
+        bitmap[row.start : row.start + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+    return bitmap
+
+
 @dataclass
 class Counts:
     scale: float  # of the counts, to the target's size
@@ -71,6 +100,7 @@ class Counts:
 class Models:
     table: DataFrame  # of the counts of all words and pairs
     buckets: int
+    bitmap: np.ndarray  # of the vocabulary
     target: Counts
     background: Counts
 
@@ -80,7 +110,7 @@ def fit(target: DataFrame, background: DataFrame) -> Models:
 
     def hashed(column):
         words, offsets = word_hashes(column)
-        pairs = pair_hashes(words, offsets)
+        pairs = pair_hashes(words, offsets, bitmap)
         return np.concatenate([words, pairs[pairs != 1]])
 
     def sums(batches):
@@ -93,21 +123,22 @@ def fit(target: DataFrame, background: DataFrame) -> Models:
                 yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], names)
 
     buckets = 2 * int(background.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bitmap = vocabulary_bitmap(target, buckets)
     table = count_items(target, background, hashed, buckets)
     names = ["known", "target", "background", "rare", "other"]
     totals = table.mapInArrow(sums, ", ".join(f"{name} long" for name in names)).agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in names))
     known, wanted, every, rare, other = totals.first()
     size = max(1, wanted)
     models = (Counts(size / max(1, total), size, known, rest * size / max(1, total)) for total, rest in ((wanted, rare), (every, other)))
-    return Models(table, buckets, *models)
+    return Models(table, buckets, bitmap, *models)
 
 
-def _read(row: dict) -> tuple[np.ndarray, ...]:
+def _read(row: dict, bitmap: np.ndarray) -> tuple[np.ndarray, ...]:
     """A block's distinct words, which of them each word is, and where its texts begin; then the same of its pairs."""
     words = hashes_of(row["words"], row["n_distinct"])
     offsets = np.append(0, np.cumsum(np.array(row["sizes"], np.int64)))
     which = restore(row["which"], int(offsets[-1]), np.uint32)
-    return words, which, offsets, *np.unique(pair_hashes(words[which], offsets), return_inverse=True)
+    return words, which, offsets, *np.unique(pair_hashes(words[which], offsets, bitmap), return_inverse=True)
 
 
 def score(documents: DataFrame, models: Models) -> DataFrame:
@@ -130,11 +161,11 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
             yield pa.RecordBatch.from_pydict(made)
 
     def items(row):
-        words, _, _, pairs, _ = _read(row)
+        words, _, _, pairs, _ = _read(row, bitmap)
         return np.sort(np.concatenate([words, pairs]), kind="stable")
 
     def join(own: pa.Table, found: pa.Table) -> pa.Table:
-        words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0])
+        words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0], bitmap)
         order = np.argsort(np.concatenate([words, pairs]), kind="stable")
         rows = found.sort_by("bucket").to_pylist()
         counts = np.zeros((2, order.size), np.int64)
@@ -151,7 +182,7 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
         ids = own.column("ids").combine_chunks().flatten()
         return pa.table([ids, *map(pa.array, (size, *means, means[0] - means[1]))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    both = models.target, models.background
+    both, bitmap = (models.target, models.background), models.bitmap
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
     texts = rows.mapInArrow(read, f"ids array<{kind}>, sizes array<long>, n_distinct int, words binary, which binary")
