@@ -1,4 +1,4 @@
-"""Races as their laps tell them: pace of every entry, running order and tyre strategies.
+"""Races as their laps tell them: pace of every entry, running order, tyre strategies and pace in the rain.
 
 A race's laps carry its season and name, and a driver's carry the car number.
 Laps are reduced to one row per car and race before they meet the results.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import nan_to_null
+from pitwall.functions.columns import nan_to_null, parse_duration_seconds
 from pitwall.plans.timing import seconds_between
 from pitwall.sources.tables import once, read_tables, store_and_read
 from pitwall.store import output_path
@@ -166,3 +166,67 @@ FROM (SELECT DISTINCT * FROM race_results) r JOIN races ra ON ra.raceId = r.race
 JOIN c ON c.year = ra.year AND c.event = ra.name AND c.DriverNumber = r.number::VARCHAR
 GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# Pace in the rain
+# --------------------------------------------------------------------------
+
+
+def laps_with_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every race lap with whether it rained when it began; NULL before the first sample.
+
+    Sample times count from the session's first lap. Laps and samples of a
+    session are put in one order, and each lap takes the latest sample before it.
+    """
+    race = once(laps.where(F.col("session") == "R"), "laps", ["DriverNumber", "lap_time", "lap_start"])
+    begins = race.groupBy(*RACE).agg(F.min("lap_start").alias("_begin"))
+    race = race.join(begins, RACE).select(
+        *RACE, "Driver", "DriverNumber", "lap_number", nan_to_null("lap_time").alias("lap_time"),
+        F.timestamp_diff("MICROSECOND", F.col("_begin"), F.col("lap_start")).alias("_at"), F.lit(None).cast("boolean").alias("_rain"),
+    )
+    samples = weather.where((F.col("session") == "R") & F.col("Rainfall").isNotNull())
+    taken = F.round(parse_duration_seconds("Time") * 1e6).cast("long")
+    samples = samples.groupBy(F.col("Year").alias("year"), "event", taken.alias("_at")).agg(F.max("Rainfall").alias("_rain")).where("_at IS NOT NULL")
+    # A sample at the very start of a lap comes before it.
+    order = Window.partitionBy(*RACE).orderBy("_at", F.col("_rain").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    together = race.unionByName(samples, allowMissingColumns=True)
+    known = together.withColumn("rain", F.last("_rain", ignorenulls=True).over(order))
+    return known.where(F.col("lap_number").isNotNull()).drop("_at", "_rain")
+
+
+def rain_pace(weather_laps: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's mean lap time on wet and dry laps, as a share of the field's median on the same lap."""
+    entries = attach_to_results(weather_laps, results, races, [], "inner").where(F.col("lap_time").isNotNull() & F.col("rain").isNotNull())
+    # One lap of one race: at most a field of cars.
+    field = entries.groupBy("raceId", "lap_number").agg(F.median("lap_time").alias("_median"))
+    paced = entries.join(field, ["raceId", "lap_number"]).withColumn("pace", F.col("lap_time") / F.col("_median"))
+    wet = F.col("rain")
+    return paced.groupBy("driverId").agg(
+        F.count_if(wet).alias("rain_laps"), F.count_if(~wet).alias("dry_laps"), F.avg(F.when(wet, F.col("pace"))).alias("rain_pace"),
+        F.avg(F.when(~wet, F.col("pace"))).alias("dry_pace"),
+    )
+
+
+def rain_pace_job(spark: SparkSession, root: str) -> DataFrame:
+    """Who is fast in the rain; every race lap is stored with its weather."""
+    t = read_tables(spark, root, ["laps", "weather", "race_results", "races"])
+    stored = store_and_read(spark, laps_with_weather(t["laps"], t["weather"]), output_path(spark, root, "race_laps_with_weather"))
+    return rain_pace(stored, t["race_results"], t["races"])
+
+
+RAIN_PACE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM laps WHERE session = 'R'),
+b AS (SELECT year, event, min(lap_start) AS begin FROM l GROUP BY ALL),
+w AS (SELECT Year AS year, event, epoch_us(Time::INTERVAL) AS at, bool_or(Rainfall) AS rain
+  FROM weather WHERE session = 'R' GROUP BY ALL),
+k AS (SELECT l.*, epoch_us(l.lap_start) - epoch_us(b.begin) AS at FROM l JOIN b ON b.year = l.year AND b.event = l.event),
+j AS (SELECT k.*, w.rain FROM k ASOF JOIN w ON w.year = k.year AND w.event = k.event AND k.at >= w.at),
+e AS (SELECT r.raceId, r.driverId, j.lap_number, j.lap_time, j.rain FROM (SELECT DISTINCT * FROM race_results) r
+  JOIN races ra ON ra.raceId = r.raceId JOIN j ON j.year = ra.year AND j.event = ra.name AND j.DriverNumber = r.number::VARCHAR
+  WHERE j.lap_time IS NOT NULL AND j.rain IS NOT NULL),
+p AS (SELECT *, lap_time / median(lap_time) OVER (PARTITION BY raceId, lap_number) AS pace FROM e)
+SELECT driverId, count(*) FILTER (WHERE rain) AS rain_laps, count(*) FILTER (WHERE NOT rain) AS dry_laps,
+  avg(pace) FILTER (WHERE rain) AS rain_pace, avg(pace) FILTER (WHERE NOT rain) AS dry_pace
+FROM p GROUP BY driverId
+"""

@@ -221,6 +221,46 @@ GROUP BY l.year, l.event, l.session, l.Driver, l.lap_number
 """
 
 
+# --------------------------------------------------------------------------
+# Speed along the lap
+# --------------------------------------------------------------------------
+
+LAP_SEGMENTS = 10
+
+
+def lap_segment_speed(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Each driver's speed in every tenth of the lap's time, over a session's laps,
+    and how much the session's fastest driver there is faster."""
+    lp = once(laps, "laps", ["lap_start", "lap_end"])
+    samples = samples_in_laps(telemetry_by_minute(telemetry, ["Speed"]), lp).where(nan_to_null("Speed").isNotNull())
+
+    def micros(start: str, end: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+
+    segment = F.floor(LAP_SEGMENTS * micros("lap_start", "t") / micros("lap_start", "lap_end")).cast("int")
+    driver = samples.groupBy(*DRIVER_KEY, segment.alias("segment")).agg(
+        F.count(F.lit(1)).alias("samples"), F.countDistinct("lap_number").alias("laps"), F.avg("Speed").alias("mean_speed"), F.min("Speed").alias("min_speed")
+    )
+    fastest = F.max("mean_speed").over(Window.partitionBy(*SESSION_KEY, "segment"))
+    return driver.withColumn("speed_deficit", fastest - F.col("mean_speed"))
+
+
+def lap_segment_speed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where on the lap each driver loses speed."""
+    return lap_segment_speed(read_table(spark, root, "laps"), read_table(spark, root, "telemetry"))
+
+
+LAP_SEGMENT_SPEED_SQL = """
+WITH l AS (SELECT DISTINCT * FROM laps), s AS (SELECT * FROM (SELECT DISTINCT * FROM telemetry) WHERE isfinite(Speed)),
+g AS (SELECT s.year, s.event, s.session, s.Driver,
+  (10 * (epoch_us(s.t) - epoch_us(l.lap_start)) // (epoch_us(l.lap_end) - epoch_us(l.lap_start)))::INTEGER AS segment,
+  count(*) AS samples, count(DISTINCT l.lap_number) AS laps, avg(s.Speed) AS mean_speed, min(s.Speed) AS min_speed
+  FROM s JOIN l ON s.year = l.year AND s.event = l.event AND s.session = l.session AND s.Driver = l.Driver
+    AND s.t >= l.lap_start AND s.t < l.lap_end GROUP BY ALL)
+SELECT *, max(mean_speed) OVER (PARTITION BY year, event, session, segment) - mean_speed AS speed_deficit FROM g
+"""
+
+
 # --------------------------------------------------------------------------
 # Delivery delay
 # --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ CASES = [
     (R.timed_pace_features_job, R.TIMED_PACE_FEATURES_SQL),
     (R.race_running_order_job, R.RACE_RUNNING_ORDER_SQL),
     (R.tyre_strategies_job, R.TYRE_STRATEGIES_SQL),
+    (R.rain_pace_job, R.RAIN_PACE_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (T.fastest_laps_job, T.FASTEST_LAPS_SQL),
     (T.fastest_lap_telemetry_job, T.FASTEST_LAP_TELEMETRY_SQL),
     (T.lap_telemetry_summary_job, T.LAP_TELEMETRY_SUMMARY_SQL),
+    (T.lap_segment_speed_job, T.LAP_SEGMENT_SPEED_SQL),
     (T.late_telemetry_job, T.LATE_TELEMETRY_SQL),
 ]
 
