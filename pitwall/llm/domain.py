@@ -8,8 +8,9 @@ document's score is its mean loss per word under the target model less that
 under the background model: the lower, the closer it is to the target.
 
 Every word and word pair has a count of its own, in a table that stays
-distributed. Documents are scored in blocks, which get the counts of their
-distinct words and pairs from it.
+distributed. Pairs are told apart by hashes that are longer the more text there is:
+about one in a million shares its count with another one. Documents are scored in
+blocks, which get the counts of their distinct words and pairs from the table.
 """
 
 from __future__ import annotations
@@ -38,10 +39,16 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(runs.data, runs.starts, runs.lengths) & ~np.uint64(1), runs.offsets
 
 
-def pair_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def leading_bits(size: int) -> np.uint64:
+    """A mask of the bytes of a pair's hash that matter in ``size`` bytes of text; the others need not be sent."""
+    bits = min(64, -(-(size.bit_length() + 18) // 8) * 8)
+    return np.uint64((1 << 64) - (1 << 64 - bits))
+
+
+def pair_hashes(words: np.ndarray, offsets: np.ndarray, mask: np.uint64) -> np.ndarray:
     """The odd hash of each word with the one before; 1 for the first of a text."""
     pairs = np.ones(words.size, np.uint64)
-    pairs[1:] = mix(words[:-1] * np.uint64(3) ^ words[1:]) | np.uint64(1)
+    pairs[1:] = mix(words[:-1] * np.uint64(3) ^ words[1:]) & mask | np.uint64(1)
     pairs[offsets[:-1][np.diff(offsets) > 0]] = 1
     return pairs
 
@@ -71,6 +78,7 @@ class Counts:
 class Models:
     table: DataFrame  # of the counts of all words and pairs
     buckets: int
+    mask: np.uint64  # of the pairs' hashes
     target: Counts
     background: Counts
 
@@ -80,7 +88,7 @@ def fit(target: DataFrame, background: DataFrame) -> Models:
 
     def hashed(column):
         words, offsets = word_hashes(column)
-        pairs = pair_hashes(words, offsets)
+        pairs = pair_hashes(words, offsets, mask)
         return np.concatenate([words, pairs[pairs != 1]])
 
     def sums(batches):
@@ -93,21 +101,22 @@ def fit(target: DataFrame, background: DataFrame) -> Models:
                 yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], names)
 
     buckets = 2 * int(background.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mask = leading_bits(background.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
     table = count_items(target, background, hashed, buckets)
     names = ["known", "target", "background", "rare", "other"]
     totals = table.mapInArrow(sums, ", ".join(f"{name} long" for name in names)).agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in names))
     known, wanted, every, rare, other = totals.first()
     size = max(1, wanted)
     models = (Counts(size / max(1, total), size, known, rest * size / max(1, total)) for total, rest in ((wanted, rare), (every, other)))
-    return Models(table, buckets, *models)
+    return Models(table, buckets, mask, *models)
 
 
-def _read(row: dict) -> tuple[np.ndarray, ...]:
+def _read(row: dict, mask: np.uint64) -> tuple[np.ndarray, ...]:
     """A block's distinct words, which of them each word is, and where its texts begin; then the same of its pairs."""
     words = hashes_of(row["words"], row["n_distinct"])
     offsets = np.append(0, np.cumsum(np.array(row["sizes"], np.int64)))
     which = restore(row["which"], int(offsets[-1]), np.uint32)
-    return words, which, offsets, *np.unique(pair_hashes(words[which], offsets), return_inverse=True)
+    return words, which, offsets, *np.unique(pair_hashes(words[which], offsets, mask), return_inverse=True)
 
 
 def score(documents: DataFrame, models: Models) -> DataFrame:
@@ -130,11 +139,11 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
             yield pa.RecordBatch.from_pydict(made)
 
     def items(row):
-        words, _, _, pairs, _ = _read(row)
+        words, _, _, pairs, _ = _read(row, mask)
         return np.sort(np.concatenate([words, pairs]), kind="stable")
 
     def join(own: pa.Table, found: pa.Table) -> pa.Table:
-        words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0])
+        words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0], mask)
         order = np.argsort(np.concatenate([words, pairs]), kind="stable")
         rows = found.sort_by("bucket").to_pylist()
         counts = np.zeros((2, order.size), np.int64)
@@ -151,7 +160,7 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
         ids = own.column("ids").combine_chunks().flatten()
         return pa.table([ids, *map(pa.array, (size, *means, means[0] - means[1]))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    both = models.target, models.background
+    both, mask = (models.target, models.background), models.mask
     rows = documents.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
     texts = rows.mapInArrow(read, f"ids array<{kind}>, sizes array<long>, n_distinct int, words binary, which binary")
