@@ -9,6 +9,7 @@ that overlap their minute instead of every lap of the session.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ SESSION_KEY = ["year", "event", "session"]
 DRIVER_KEY = ["year", "event", "session", "Driver"]
 #: Laps that may be sent to every task: some 50 MB.
 BROADCAST_LAPS = 200_000
+#: Telemetry samples that one task puts in order: some 200 MB of memory.
+SAMPLES_PER_TASK = 500_000
 
 
 def minute_index(ts: Column) -> Column:
@@ -153,6 +156,17 @@ def samples_in_laps(samples: DataFrame, laps: DataFrame, keys: Sequence[str] = D
     return joined.where((F.col("t") >= F.col("lap_start")) & (F.col("t") < F.col("lap_end"))).drop("_m")
 
 
+def telemetry_once(telemetry: DataFrame, cols, by: Sequence[str]) -> DataFrame:
+    """Telemetry once per delivery, clustered by ``by``.
+
+    A task's memory grows with its share of the samples, so tables too large for
+    the session's number of shuffle partitions are dealt out over more of them.
+    """
+    needed = math.ceil(telemetry.count() / SAMPLES_PER_TASK)
+    usual = int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return once(telemetry, "telemetry", cols, by=by, partitions=needed if needed > usual else None)
+
+
 def telemetry_by_minute(telemetry: DataFrame, cols) -> DataFrame:
     """Telemetry once per delivery with its minute index, clustered by
     (driver, session, minute): the de-duplication and the join to laps share
@@ -268,7 +282,7 @@ SELECT *, max(mean_speed) OVER (PARTITION BY year, event, session, segment) - me
 def late_telemetry(telemetry: DataFrame, late_after_seconds: float = 60.0) -> DataFrame:
     """Per session: samples, samples delivered more than a minute late, the largest
     delay, and samples delivered before an earlier-taken sample of the same driver."""
-    tel = once(telemetry, "telemetry", ["received_at"], by=DRIVER_KEY)
+    tel = telemetry_once(telemetry, ["received_at"], by=DRIVER_KEY)
     delay = seconds_between(F.col("t"), F.col("received_at"))
     earlier = Window.partitionBy(*DRIVER_KEY).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     tel = tel.withColumns({"_delay": delay, "_prev_max": F.max("received_at").over(earlier)})

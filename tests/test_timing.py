@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.plans import timing as T
 from tests.oracle import assert_same, duck
@@ -90,3 +91,26 @@ def test_stored_telemetry_sessions_read_back(spark, sf001, tmp_path):
     want = tel.where((tel.year == first.year) & (tel.event == first.event) & (tel.session == first.session)).dropDuplicates()
     assert got.columns == tel.columns
     assert got.count() == want.count() > 0
+
+
+def _telemetry(spark, samples):
+    """One driver's samples, one a second, each delivered half a second later; every tenth is delivered twice."""
+    t = F.timestamp_add("SECOND", F.col("id").cast("int"), F.lit("2023-03-05 15:00:00").cast("timestamp_ntz"))
+    rows = spark.range(samples).select(
+        "id", F.lit(2023).cast("long").alias("year"), F.lit("Grand Prix").alias("event"), F.concat(F.lit("S"), F.col("id") % 40).alias("session"),
+        F.lit("VER").alias("Driver"), t.alias("t"), F.timestamp_add("MICROSECOND", F.lit(500_000), t).alias("received_at"), F.lit(200.0).alias("Speed"),
+    )
+    return rows.union(rows.where("id % 10 = 0")).drop("id")
+
+
+def _largest_share(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_delay_tasks_stay_small_on_large_telemetry(spark, monkeypatch):
+    monkeypatch.setattr(T, "SAMPLES_PER_TASK", 50)
+    telemetry = _telemetry(spark, 4000)
+    assert _largest_share(T.telemetry_once(telemetry, ["received_at"], T.DRIVER_KEY)) <= 500
+    rows = T.late_telemetry(telemetry).collect()
+    assert len(rows) == 40
+    assert {(r.samples, r.late_samples, r.max_delay_seconds, r.out_of_order) for r in rows} == {(100, 0, 0.5, 0)}
