@@ -172,7 +172,7 @@ def telemetry_by_minute(telemetry: DataFrame, cols) -> DataFrame:
     (driver, session, minute): the de-duplication and the join to laps share
     one shuffle, and a driver's samples spread over their minutes."""
     with_minute = telemetry.withColumn("_m", minute_index(F.col("t")))
-    return once(with_minute, "telemetry", cols, by=[*DRIVER_KEY, "_m"])
+    return telemetry_once(with_minute, cols, by=[*DRIVER_KEY, "_m"])
 
 
 def fastest_lap_telemetry(laps: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -114,3 +114,10 @@ def test_delay_tasks_stay_small_on_large_telemetry(spark, monkeypatch):
     rows = T.late_telemetry(telemetry).collect()
     assert len(rows) == 40
     assert {(r.samples, r.late_samples, r.max_delay_seconds, r.out_of_order) for r in rows} == {(100, 0, 0.5, 0)}
+
+
+def test_samples_of_laps_spread_with_the_telemetry(spark, monkeypatch):
+    monkeypatch.setattr(T, "SAMPLES_PER_TASK", 50)
+    samples = T.telemetry_by_minute(_telemetry(spark, 4000), ["Speed"])
+    assert samples.count() == 4000
+    assert _largest_share(samples) <= 200
