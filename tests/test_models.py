@@ -108,3 +108,21 @@ def test_unseen_category_encodes_as_zeros(spark):
     model = Pipeline(stages=M.feature_stages(["x"], ["team"], scale=False)).fit(train)
     vecs = [list(r.features.toArray()) for r in model.transform(apply).collect()]
     assert vecs == [[1.0, 0.0, 0.0, 1.0], [1.0, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0]]
+
+
+def test_common_feature_steps_are_fitted_once(spark, monkeypatch):
+    import functools
+
+    from pitwall.operators.ml_steps import MedianImputer
+
+    fits, fit = [], MedianImputer._fit
+    monkeypatch.setattr(MedianImputer, "_fit", lambda self, rows: fits.append(self.uid) or fit(self, rows))
+    monkeypatch.setattr(M, "win_classifiers", functools.partial(M.win_classifiers, trees=3, boost_rounds=2))
+    features = [((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(M.E.WIN_FEATURES)]
+    train = M.with_class_weights(spark.range(200).select("id", *features, (F.col("id") % 5 == 0).cast("int").alias("win")).persist())
+    together = M.fit_win_classifiers(train)
+    assert len(fits) == 1
+    for name, pipeline in M.win_classifiers(train).items():
+        alone = M.positive_probability(pipeline.fit(train).transform(train)).select("id", "win_probability")
+        both = M.positive_probability(together[name].transform(train)).select("id", F.col("win_probability").alias("p")).join(alone, "id")
+        assert both.where(F.abs(F.col("p") - F.col("win_probability")) < 1e-9).count() == 200
