@@ -126,3 +126,37 @@ def test_common_feature_steps_are_fitted_once(spark, monkeypatch):
         alone = M.positive_probability(pipeline.fit(train).transform(train)).select("id", "win_probability")
         both = M.positive_probability(together[name].transform(train)).select("id", F.col("win_probability").alias("p")).join(alone, "id")
         assert both.where(F.abs(F.col("p") - F.col("win_probability")) < 1e-9).count() == 200
+
+
+@pytest.fixture(scope="module")
+def entries_of_many_drivers(spark):
+    """Made-up entries of 300 drivers, each of whom finishes around a place of their own."""
+    driver, race = F.col("id") % 300, F.floor(F.col("id") / 300)
+    numbers = [((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(M.NEXT_NUMERIC)]
+    place = (driver * 7 % 20 + race % 2 + 1).cast("double")
+    return spark.range(3000).select(driver.alias("driverId"), race.alias("raceId"), (driver % 10).alias("constructorId"),
+                                    (race % 4).alias("circuitId"), *numbers, place.alias("next_position")).persist()
+
+
+def test_forest_input_does_not_widen_with_drivers(entries_of_many_drivers):
+    rows = entries_of_many_drivers
+    widths, codes = set(), set()
+    for drivers in (20, 300):
+        model = M.fit_next_position(rows.where(F.col("driverId") < drivers), trees=2, depth=3)
+        found = model.transform(rows.where(F.col("driverId") < drivers)).select("driverId", "driver_features").distinct().collect()
+        widths.add(model.stages[-1].numFeatures)
+        codes = {(r.driverId, tuple(r.driver_features.toArray()[-M.CODE_DIGITS:])) for r in found}
+    assert widths == {len(M.NEXT_NUMERIC) + 10 + 4 + 1 + M.CODE_DIGITS}
+    assert len(codes) == len({code for _, code in codes}) == 300
+
+
+def test_driver_means_leave_out_the_row_s_own_part(spark):
+    from pitwall.operators.ml_steps import CategoryMean, CategoryMeanModel
+
+    rows = spark.createDataFrame([(0.0, 0, 1.0), (0.0, 1, 4.0), (0.0, 1, 7.0), (1.0, 0, 8.0)], "i double, fold int, y double")
+    model = CategoryMean(inputCol="i", outputCol="mean", labelCol="y", foldCol="fold", folds=2, smoothing=1.0).fit(rows)
+    assert [r["mean"] for r in model.transform(rows).orderBy("y").collect()] == pytest.approx([16 / 3, 3.0, 3.0, 5.0])
+    path = M.output_path(spark, "means", "category_mean")
+    model.write().overwrite().save(path)
+    scored = CategoryMeanModel.load(path).transform(spark.createDataFrame([(0.0,), (1.0,), (2.0,)], "i double"))
+    assert [r["mean"] for r in scored.orderBy("i").collect()] == pytest.approx([17 / 4, 6.5, 5.0])
