@@ -150,6 +150,26 @@ def test_forest_input_does_not_widen_with_drivers(entries_of_many_drivers):
     assert len(codes) == len({code for _, code in codes}) == 300
 
 
+def test_validation_folds_are_fitted_together_in_few_tasks(spark, entries_of_many_drivers, monkeypatch):
+    import threading
+
+    races = spark.range(10).select(F.col("id").alias("raceId"), F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    together, fit, tasks = threading.Barrier(4), M.fit_next_position, []
+
+    def wait_and_fit(train):
+        together.wait(timeout=60)
+        tasks.append(train.rdd.getNumPartitions())
+        return fit(train, trees=2, depth=2)
+
+    monkeypatch.setattr(M, "_next_rows", lambda *_: (entries_of_many_drivers.repartition(4), races))
+    monkeypatch.setattr(M, "fit_next_position", wait_and_fit)
+    rows = M.walk_forward_validate(spark, "made-up", folds=4).collect()
+    assert [(r.fold, r.train_races, r.test_races, r.train_rows, r.test_rows) for r in rows] == [
+        (i, 2 + 2 * i, 2, 600 + 600 * i, 600) for i in range(4)
+    ]
+    assert tasks == [1, 1, 1, 1]
+
+
 def test_driver_means_leave_out_the_row_s_own_part(spark):
     from pitwall.operators.ml_steps import CategoryMean, CategoryMeanModel
 
