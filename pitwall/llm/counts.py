@@ -8,7 +8,7 @@ numbers are sent as compressed columns of bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pitwall.store import materialize
 #: Counted items that a task holds before it sends them, about.
 HELD = 3 << 20
 TABLE = "bucket int, n int, hashes binary, target binary, background binary"
+ANSWERS = "block long, bucket int, n int, target binary, background binary"
 
 
 def squeeze(data: bytes) -> bytes:
@@ -57,11 +58,8 @@ def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return hashes[begins], np.add.reduceat(counts[order], begins) if begins.size else counts
 
 
-def count_items(target: DataFrame, background: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
-    """How often each item occurs in the texts of both tables: a row of TABLE for each range.
-
-    ``hashed(column)`` returns the hashes of all items in a column of texts.
-    """
+def partial_counts(table: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
+    """How often each item occurs in the texts that a task has held together: ``bucket, n, hashes, counts``."""
 
     def count(batches):
         def send():
@@ -77,26 +75,42 @@ def count_items(target: DataFrame, background: DataFrame, hashed: Callable, buck
                 held = []
         yield send()
 
+    sent = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+    return table.select("text").mapInArrow(count, "bucket int, n int, hashes binary, counts binary")
+
+
+def counted(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts that a row holds."""
+    return hashes_of(row["hashes"], row["n"]), restore(row["counts"], row["n"], np.int64)
+
+
+def count_items(target: DataFrame, background: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
+    """How often each item occurs in the texts of both tables: a row of TABLE for each range.
+
+    ``hashed(column)`` returns the hashes of all items in a column of texts.
+    """
+
     def total(table: pa.Table) -> pa.Table:
         parts: dict[bool, list] = {True: [], False: []}
         for row in table.to_pylist():
-            parts[row["wanted"]].append((hashes_of(row["hashes"], row["n"]), restore(row["counts"], row["n"], np.int64)))
+            parts[row["wanted"]].append(counted(row))
         both = add_up(parts[True]), add_up(parts[False])
         every = np.union1d(both[0][0], both[1][0])
-        columns = np.zeros((2, every.size), np.int64)
-        for column, (hashes, counts) in zip(columns, both, strict=True):
-            column[np.searchsorted(every, hashes)] = counts
+        columns = [counts_at(every, *own) for own in both]
         made = {"bucket": table.column("bucket")[:1], "n": pa.array([every.size], pa.int32()), "hashes": [squeeze_hashes(every)]}
         return pa.table(made | {name: [squeeze(pack(x))] for name, x in zip(("target", "background"), columns, strict=True)})
 
-    sent = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
-    rows = [
-        table.select("text").mapInArrow(count, "bucket int, n int, hashes binary, counts binary").withColumn("wanted", F.lit(wanted))
-        for table, wanted in ((target, True), (background, False))
-    ]
+    rows = [partial_counts(table, hashed, buckets).withColumn("wanted", F.lit(wanted)) for table, wanted in ((target, True), (background, False))]
     return materialize(rows[0].union(rows[1]).groupBy("bucket").applyInArrow(total, TABLE))
 
 
+def counts_at(wanted: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of the wanted hashes, 0 for those that are not among the rising ``hashes``."""
+    at = np.searchsorted(hashes, wanted)
+    found = np.append(hashes, np.uint64(0))[at] == wanted
+    return np.where(found & (at < hashes.size), np.append(counts, 0)[at], 0)
+
+
 def look_up(texts: DataFrame, items: Callable, table: DataFrame, buckets: int) -> DataFrame:
     """The counts of the items of each block: ``block, bucket, n, target, background``.
 
@@ -112,21 +126,52 @@ def look_up(texts: DataFrame, items: Callable, table: DataFrame, buckets: int) -
                 yield pa.RecordBatch.from_pylist([dict(zip(asked.names, x, strict=True)) for x in found], asked)
 
     def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, counts = np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 2
+        both = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
         for row in known.to_pylist():
             hashes = hashes_of(row["hashes"], row["n"])
-            counts = [restore(row[name], row["n"], np.int64) for name in ("target", "background")]
-        counts = [np.append(x, 0) for x in counts]
-        out = []
-        for row in questions.to_pylist():
-            wanted = hashes_of(row.pop("hashes"), row["n"])
-            at = np.searchsorted(hashes, wanted)
-            at[np.append(hashes, np.uint64(0))[at] != wanted] = hashes.size
-            out.append(row | {name: squeeze(pack(x[at])) for name, x in zip(("target", "background"), counts, strict=True)})
-        return pa.Table.from_pylist(out, answered)
+            both = [(hashes, restore(row[name], row["n"], np.int64)) for name in ("target", "background")]
+        return answers(questions.to_pylist(), both)
 
     asked = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary())])
-    answered = pa.schema([*list(asked)[:3], ("target", pa.binary()), ("background", pa.binary())])
     questions = texts.mapInArrow(ask, "block long, bucket int, n int, hashes binary")
-    schema = "block long, bucket int, n int, target binary, background binary"
-    return questions.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, schema)
+    return questions.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, ANSWERS)
+
+
+def answers(questions: list[dict], both: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """A row of ANSWERS for each question, from the hashes and counts of the target and the background."""
+    rows = []
+    for row in questions:
+        wanted = hashes_of(row["hashes"], row["n"])
+        target, background = (squeeze(pack(counts_at(wanted, *own))) for own in both)
+        rows.append({"block": row["block"], "bucket": row["bucket"], "n": row["n"], "target": target, "background": background})
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.Table.from_pylist(rows, pa.schema(list(zip(("block", "bucket", "n", "target", "background"), kinds, strict=True))))
+
+
+def count_and_look_up(texts: DataFrame, items: Callable, target: DataFrame, hashed: Callable, buckets: int) -> DataFrame:
+    """What ``look_up`` returns, where the background is the very texts that ask.
+
+    A block sends its items once, with its own counts of them. They are added up
+    and answered in the same place, so no table of all items is kept or sent.
+    ``items(row)`` returns a block's distinct hashes in rising order and their
+    counts, ``hashed(column)`` the hashes of all items in a column of texts.
+    """
+
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, counts = items(row)
+                found = [
+                    (b, own.stop - own.start, squeeze_hashes(hashes[own]), squeeze(pack(counts[own])), row["block"]) for b, own in ranges(hashes, buckets)
+                ]
+                yield pa.RecordBatch.from_pylist([dict(zip(asked.names, x, strict=True)) for x in found], asked)
+
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        questions = [row for row in rows if row["block"] is not None]
+        return answers(questions, [add_up(map(counted, own)) for own in ([row for row in rows if row["block"] is None], questions)])
+
+    asked = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("block", pa.int64())])
+    questions = texts.mapInArrow(ask, "bucket int, n int, hashes binary, counts binary, block long")
+    wanted = partial_counts(target, hashed, buckets).withColumn("block", F.lit(None).cast("long"))
+    return questions.union(wanted).groupBy("bucket").applyInArrow(answer, ANSWERS)

@@ -7,14 +7,17 @@ counts are scaled to the target's size, so only what the texts say differs. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the closer it is to the target.
 
-Every word and word pair has a count of its own, in a table that stays
+Every word and word pair has a count of its own, and the counts stay
 distributed. Pairs are told apart by hashes that are longer the more text there is:
 about one in a million shares its count with another one. Documents are scored in
-blocks, which get the counts of their distinct words and pairs from the table.
+blocks, which get the counts of their distinct words and pairs. ``fit`` keeps all
+counts in a table, to ``score`` any documents with; ``score_corpus`` scores the
+background's own documents while it counts them, which takes less disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.counts import count_items, hashes_of, look_up, restore, squeeze, squeeze_hashes
+from pitwall.llm.counts import count_and_look_up, count_items, hashes_of, look_up, restore, squeeze, squeeze_hashes
 from pitwall.llm.repeats import pack
 from pitwall.llm.words import LETTERS, blocks, find_runs, hash_runs, mix
 from pitwall.store import materialize
@@ -83,14 +86,29 @@ class Models:
     background: Counts
 
 
-def fit(target: DataFrame, background: DataFrame) -> Models:
-    """Count the texts of both tables, all of them."""
+def hash_size(background: DataFrame) -> np.uint64:
+    """The mask for the pairs of these texts."""
+    return leading_bits(background.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
+
+
+def bucket_count(table: DataFrame) -> int:
+    return 2 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def all_items(mask: np.uint64) -> Callable:
+    """A function that returns the hashes of all words and pairs in a column of texts."""
 
     def hashed(column):
         words, offsets = word_hashes(column)
         pairs = pair_hashes(words, offsets, mask)
         return np.concatenate([words, pairs[pairs != 1]])
 
+    return hashed
+
+
+def totals(table: DataFrame) -> tuple[Counts, Counts]:
+    """What the losses need to know of all words, for the target and the background."""
+
     def sums(batches):
         for batch in batches:
             for row in batch.to_pylist():
@@ -100,15 +118,19 @@ def fit(target: DataFrame, background: DataFrame) -> Models:
                 found = known.sum(), wanted.sum(), every.sum(), wanted[~known].sum(), every[~known].sum()
                 yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], names)
 
-    buckets = 2 * int(background.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mask = leading_bits(background.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
-    table = count_items(target, background, hashed, buckets)
     names = ["known", "target", "background", "rare", "other"]
-    totals = table.mapInArrow(sums, ", ".join(f"{name} long" for name in names)).agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in names))
-    known, wanted, every, rare, other = totals.first()
+    found = table.mapInArrow(sums, ", ".join(f"{name} long" for name in names)).agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in names))
+    known, wanted, every, rare, other = found.first()
     size = max(1, wanted)
-    models = (Counts(size / max(1, total), size, known, rest * size / max(1, total)) for total, rest in ((wanted, rare), (every, other)))
-    return Models(table, buckets, mask, *models)
+    target, background = (Counts(size / max(1, total), size, known, rest * size / max(1, total)) for total, rest in ((wanted, rare), (every, other)))
+    return target, background
+
+
+def fit(target: DataFrame, background: DataFrame) -> Models:
+    """Count the texts of both tables, all of them."""
+    buckets, mask = bucket_count(background), hash_size(background)
+    table = count_items(target, background, all_items(mask), buckets)
+    return Models(table, buckets, mask, *totals(table))
 
 
 def _read(row: dict, mask: np.uint64) -> tuple[np.ndarray, ...]:
@@ -119,11 +141,20 @@ def _read(row: dict, mask: np.uint64) -> tuple[np.ndarray, ...]:
     return words, which, offsets, *np.unique(pair_hashes(words[which], offsets, mask), return_inverse=True)
 
 
-def score(documents: DataFrame, models: Models) -> DataFrame:
-    """``doc_id, n_words, target_loss, background_loss, score`` for every row.
+def block_items(mask: np.uint64) -> Callable:
+    """A function that returns a block's distinct words and pairs in rising order, and how often it has each."""
+
+    def items(row):
+        words, which, _, pairs, pair = _read(row, mask)
+        hashes = np.concatenate([words, pairs])
+        order = np.argsort(hashes, kind="stable")
+        return hashes[order], np.concatenate([np.bincount(which, minlength=words.size), np.bincount(pair, minlength=pairs.size)])[order]
+
+    return items
 
-    Losses are means per word; a text without words has 0 for all.
-    """
+
+def hashed_blocks(documents: DataFrame) -> DataFrame:
+    """The words of all documents, in numbered blocks of whole documents."""
 
     def read(batches):
         for batch in blocks(batches, limit=TOGETHER):
@@ -138,9 +169,15 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
             }
             yield pa.RecordBatch.from_pydict(made)
 
-    def items(row):
-        words, _, _, pairs, _ = _read(row, mask)
-        return np.sort(np.concatenate([words, pairs]), kind="stable")
+    rows = documents.select("doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    texts = rows.mapInArrow(read, f"ids array<{kind}>, sizes array<long>, n_distinct int, words binary, which binary")
+    # Stored, so that the counts come back to the very blocks that asked for them.
+    return materialize(texts.select(F.monotonically_increasing_id().alias("block"), "*"))
+
+
+def mean_losses(texts: DataFrame, counts: DataFrame, both: tuple[Counts, Counts], mask: np.uint64) -> DataFrame:
+    """The result of ``score`` from blocks of documents and the counts of their words and pairs."""
 
     def join(own: pa.Table, found: pa.Table) -> pa.Table:
         words, which, offsets, pairs, pair = _read(own.drop_columns(["ids"]).to_pylist()[0], mask)
@@ -160,12 +197,26 @@ def score(documents: DataFrame, models: Models) -> DataFrame:
         ids = own.column("ids").combine_chunks().flatten()
         return pa.table([ids, *map(pa.array, (size, *means, means[0] - means[1]))], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    both, mask = (models.target, models.background), models.mask
-    rows = documents.select("doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    texts = rows.mapInArrow(read, f"ids array<{kind}>, sizes array<long>, n_distinct int, words binary, which binary")
-    # Stored, so that the counts come back to the very blocks that asked for them.
-    texts = materialize(texts.select(F.monotonically_increasing_id().alias("block"), "*"))
-    counts = look_up(texts.drop("ids"), items, models.table, models.buckets)
+    kind = texts.schema["ids"].dataType.elementType.simpleString()
     schema = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
     return texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(join, schema)
+
+
+def score(documents: DataFrame, models: Models) -> DataFrame:
+    """``doc_id, n_words, target_loss, background_loss, score`` for every row.
+
+    Losses are means per word; a text without words has 0 for all.
+    """
+    items = block_items(models.mask)
+    texts = hashed_blocks(documents)
+    counts = look_up(texts.drop("ids"), lambda row: items(row)[0], models.table, models.buckets)
+    return mean_losses(texts, counts, (models.target, models.background), models.mask)
+
+
+def score_corpus(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """``score`` of all documents by the models of ``target`` and of these documents themselves."""
+    buckets, mask = bucket_count(documents), hash_size(documents)
+    both = totals(count_items(target, documents, lambda column: word_hashes(column)[0], buckets))
+    texts = hashed_blocks(documents)
+    counts = count_and_look_up(texts.drop("ids"), block_items(mask), target, all_items(mask), buckets)
+    return mean_losses(texts, counts, both, mask)

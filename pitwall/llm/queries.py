@@ -58,7 +58,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to all documents."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
-    return domain.score(documents, domain.fit(with_ids(documents, good), documents))
+    return domain.score_corpus(documents, with_ids(documents, good))
 
 
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,14 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from pitwall.llm import domain, labels, language_id, quality, toxicity
+from pitwall.llm import domain, labels, language_id, quality, queries, toxicity
 from pitwall.llm.labels import labelled_sample
+from pitwall.store import shared_root
 from tests.llm.conftest import prose
 
 
@@ -108,6 +110,27 @@ def test_every_word_pair_has_its_own_count(spark):
     assert len(found) == len(texts) and found[151].score == found[151].n_words == 0
 
 
+def stored_bytes(folder: str) -> int:
+    return sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+
+
+def test_scoring_a_corpus_keeps_no_table_of_its_pairs(spark, documents, nothing, tmp_path):
+    """Made-up texts whose word pairs are nearly all different, so that a table of them is larger than the texts' words."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    texts = [(i, " ".join(rng.choices(words, k=3000)), i % 3 == 0) for i in range(150)]
+    spark.createDataFrame(texts, "doc_id long, text string, quality boolean").write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    table.selectExpr("doc_id", "int(quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    before = stored_bytes(shared_root(spark))
+    assert queries.domain_scores(spark, str(tmp_path)).count() == len(texts)
+    assert stored_bytes(shared_root(spark)) - before < 3 * 150 * 3000
+    for corpus, target in ((table, table.where("quality")), (documents, table), (table, documents), (documents, nothing), (nothing, table)):
+        ways = domain.score_corpus(corpus, target), domain.score(corpus, domain.fit(target, corpus))
+        one, other = (sorted(map(repr, way.collect())) for way in ways)
+        assert one == other and len(one) == corpus.count()
+
+
 def test_odd_rows_and_nothing_to_learn_from(corpus, documents, nothing):
     known_labels = corpus.select("doc_id", "toxic", "quality")
     plain = documents.withColumn("lang", documents["component"]).withColumn("n_chars", documents["doc_id"])
