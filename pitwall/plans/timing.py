Stored session laps (session_laps): shuffle and sort the laps once

Symptom: storing laps by session shuffled four times as many bytes as it read.
Evidence: complete rows were shuffled by lap to drop repeated deliveries (102 MB), then again by session for the write (85 MB), with a sort for each step.
Fix: rows are shuffled by session only; one sort by session and lap serves both the de-duplication and the partitioned write.
Effect: at 1 GB of input CPU 1182 -> 1164 s, shuffle 2.15 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 54 -> 78 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6785 -> 5318 s, shuffle 14.33 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 65 -> 63 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 1200 -> 1130 s, shuffle 2.15 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 57 -> 65 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -50,9 +50,17 @@ SESSION_PARTITIONS = {
 
 
 def store_sessions(df: DataFrame, table: str, path: str) -> None:
-    """Store a session table once per delivery, partitioned by season, event and session."""
+    """Store a session table once per delivery, partitioned by season, event and session.
+
+    Rows are shuffled and sorted once, by session, for both the de-duplication and
+    the write. Spark stores missing and empty names in the same folder and reads
+    both back as NULL; it sorts again before the write if a name could be NULL.
+    So missing names are written as empty ones, and still count as different.
+    """
     keys = SESSION_PARTITIONS[table]
-    write_table(once(df, table).repartition(*keys), path, partition_by=keys)
+    names = ["event", "session"]
+    named = df.withColumns({"_missing": F.struct(*[F.isnull(c) for c in names])} | {c: F.coalesce(c, F.lit("")) for c in names})
+    write_table(once(named, table, by=[*keys, "_missing"], ordered=True).drop("_missing"), path, partition_by=keys)
 
 
 def read_sessions(spark: SparkSession, path: str, table: str, sessions: Iterable[tuple[int, str, str]]) -> DataFrame:

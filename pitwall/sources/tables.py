@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -126,7 +127,7 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return code == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def once(df: DataFrame, table: str, cols=None, by=None, partitions: int | None = None) -> DataFrame:
+def once(df: DataFrame, table: str, cols=None, by=None, partitions: int | None = None, ordered: bool = False) -> DataFrame:
     """Rows of a fact table with repeated deliveries counted once.
 
     Projects ``cols`` first (keeping the copy key), so the scan and the
@@ -142,7 +143,13 @@ def once(df: DataFrame, table: str, cols=None, by=None, partitions: int | None =
         # Copies agree on every column, so adding ``by`` to the key changes
         # nothing but lets the de-duplication reuse the partitioning.
         dealt = df.repartition(partitions, *by) if partitions else df.repartition(*by)
-        return dealt.dropDuplicates(list(dict.fromkeys([*by, *key])))
+        key = list(dict.fromkeys([*by, *key]))
+        if ordered:
+            # The first of several structs is found by sorting on the key as given here; dropDuplicates may hash, or reorder the key.
+            rest = [c for c in df.columns if c not in key]
+            first = dealt.groupBy(*key).agg(F.first(F.struct(*rest)).alias("_row"))
+            return first.select(*[c if c in key else F.col(f"_row.{c}") for c in df.columns])
+        return dealt.dropDuplicates(key)
     return df.dropDuplicates(key)
 
 

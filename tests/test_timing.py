@@ -1,12 +1,15 @@
 """Timing-data jobs: SQL checks, brute-force quantile rank checks, partition pruning."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans import timing as T
+from pitwall.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan_text
 
 CASES = [
     (T.session_laps_job, T.SESSION_LAPS_SQL),
@@ -93,6 +96,34 @@ def test_stored_telemetry_sessions_read_back(spark, sf001, tmp_path):
     assert got.count() == want.count() > 0
 
 
+# Made up for the tests: laps of one driver, some without a name of event or session.
+LAPS = [(2023, event, session, "VER", lap) for event in ("Monaco", None) for session in ("Q", "R", None, "") for lap in (1, 2, None)]
+
+
+def _laps(spark, rows):
+    start = F.lit("2023-05-28 15:00:00").cast("timestamp_ntz")
+    laps = spark.createDataFrame(rows, "year long, event string, session string, Driver string, lap_number long")
+    return laps.select(*[F.col(f.name) if f.name in laps.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["laps"]]).withColumn("lap_start", start)
+
+
+def test_stored_sessions_keep_rows_without_names(spark, tmp_path):
+    laps = _laps(spark, LAPS)
+    T.store_session_laps(laps.union(laps), str(tmp_path / "laps"))
+    stored = spark.read.schema(SCHEMAS["laps"]).parquet(str(tmp_path / "laps"))
+    got = stored.select("year", "event", "session", "Driver", "lap_number").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str((y, e, s or None, d, n)) for y, e, s, d, n in LAPS)
+    assert stored.where("lap_start = timestamp_ntz'2023-05-28 15:00:00' AND compound IS NULL").count() == len(LAPS)
+
+
+def test_sessions_are_shuffled_and_sorted_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(T, "write_table", lambda df, path, partition_by: written.append(df))
+    T.store_session_laps(_laps(spark, LAPS), str(tmp_path / "laps"))
+    text = plan_text(written[0].sortWithinPartitions("year", "event", "session"))
+    assert len(re.findall(r"\(\d+\) Exchange\b", text)) == len(re.findall(r"\(\d+\) Sort\b", text)) == 1
+    assert not any(written[0].schema[name].nullable for name in ("event", "session"))
+
+
 def _telemetry(spark, samples):
     """One driver's samples, one a second, each delivered half a second later; every tenth is delivered twice."""
     t = F.timestamp_add("SECOND", F.col("id").cast("int"), F.lit("2023-03-05 15:00:00").cast("timestamp_ntz"))
